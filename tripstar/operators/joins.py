@@ -1,0 +1,56 @@
+"""Joins between the fact and its dimensions.
+
+Catalyst picks the algorithm; with adaptive execution a dimension whose
+shuffled size turns out small is broadcast at runtime. A broadcast is forced
+only through `broadcast_if_small`, which first proves the row count is under
+a bound and otherwise leaves the join to a shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`broadcast(df)` if it holds at most `max_rows` rows, else `df` unchanged.
+
+    The check reads at most max_rows + 1 rows, so it stays cheap on a large input.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_dim(fact: DataFrame, dim: DataFrame, fk: str, pk: str | None = None,
+             role: str | None = None, how: str = "inner") -> DataFrame:
+    """Join a dimension on fact.fk = dim.pk; with `role`, dimension columns get `role_` prefixes.
+
+    Joining the same dimension twice under two roles (start and end station)
+    is two calls with different roles.
+    """
+    pk = pk or fk
+    d = dim
+    if role:
+        d = dim.select(*[F.col(c).alias(f"{role}_{c}") for c in dim.columns])
+        pk = f"{role}_{pk}"
+    if pk != fk:
+        d = d.withColumnRenamed(pk, fk)
+    return fact.join(d, fk, how)
+
+
+def join_either_end(fact: DataFrame, station: DataFrame, start: str = "start_station_id",
+                    end: str = "end_station_id", key: str = "station_id") -> DataFrame:
+    """Rows of `fact` whose start OR end is a station of `station`; a round trip matches once.
+
+    The disjunction becomes an equi-join on the exploded distinct ends, so it
+    plans as a hash or sort-merge join instead of a nested loop.
+    """
+    ends = fact.withColumn(key, F.explode(F.array_distinct(F.array(F.col(start), F.col(end)))))
+    return ends.join(station, key, "inner")
+
+
+def lookup(df: DataFrame, dim: DataFrame, on: str, value: str, alias: str | None = None) -> DataFrame:
+    """Scalar lookup by a unique key: the dimension value, or NULL if nothing matches."""
+    return df.join(dim.select(on, F.col(value).alias(alias or value)), on, "left")
