@@ -10,12 +10,23 @@ live in `tripstar.plans.jobs` and write real tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstar.operators import analyses as A
 from tripstar.operators import clean as C
+from tripstar.operators import dictionary as DI
+from tripstar.operators import refresh as RF
 from tripstar.operators import reports as R
 from tripstar.operators import summaries as M
+from tripstar.operators.checks import constraint_report
+from tripstar.plans import jobs as J
+from tripstar.plans.warehouse import Warehouse
+from tripstar.session import scratch_path
+from tripstar.sources import archives as AR
+from tripstar.sources import export as EX
 from tripstar.operators.dedupe import dedupe_trips as _dedupe
 from tripstar.operators.dedupe import repeated_trip_ids as _repeated
 from tripstar.operators.dims import build_dim_time as _dim_time
@@ -47,6 +58,14 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ raw rows
 
+def read_zipped_csv(spark, data_dir):
+    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives"), "v2")
+
+
+def read_trips_csv_v1(spark, data_dir):
+    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives"), "v1")
+
+
 def preview_raw(spark, data_dir):
     return R.preview(raw_trips(spark, data_dir), 9)
 
@@ -241,3 +260,124 @@ def user_type_share(spark, data_dir):
 
 def holiday_duration(spark, data_dir):
     return A.holiday_duration(star_of(spark, data_dir), calendar(spark, data_dir))
+
+
+# ------------------------------------------------------- changes of a batch
+
+def classify_batch_changes(spark, data_dir):
+    loaded = trips_from_raw(raw_trips(spark, data_dir))
+    batch = trips_from_raw(read_table(spark, data_dir, "ridership_updates"))
+    return RF.classify_trip_changes(loaded, batch)
+
+
+def fact_change_set(spark, data_dir):
+    loaded = trips_from_raw(raw_trips(spark, data_dir))
+    batch = trips_from_raw(read_table(spark, data_dir, "ridership_updates"))
+    return RF.trip_change_set(loaded, batch)
+
+
+# ---------------------------------------------------------- warehouse jobs
+# Each job writes a fresh warehouse under the session's checkpoint folder
+# and returns what it stored, read back.
+
+FIRST_BATCH_AT = dt.datetime(2024, 10, 1)
+UPDATE_BATCH_AT = dt.datetime(2024, 11, 1)
+EXPORT_YEARS = [2019, 2020, 2021, 2022, 2023]
+BACKFILL_YEARS = [2019, 2020, 2021, 2022, 2023, 2024]
+STRICT_YEARS = [2019, 2020, 2021, 2022, 2023]
+
+
+def new_warehouse(spark: SparkSession, layout: str = "v2") -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, "warehouse"), layout)
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    wh = new_warehouse(spark)
+    J.run_batch(wh, raw_trips(spark, data_dir), at=FIRST_BATCH_AT, batch_id="initial")
+    return wh
+
+
+def merged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    wh = loaded_warehouse(spark, data_dir)
+    J.run_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
+    return wh
+
+
+def load_trips(spark, data_dir):
+    return loaded_warehouse(spark, data_dir).read("fact_trip")
+
+
+def merge_update_batch(spark, data_dir):
+    return merged_warehouse(spark, data_dir).read("fact_trip")
+
+
+def backfill_years(spark, data_dir):
+    wh = new_warehouse(spark)
+    J.backfill(wh, raw_trips(spark, data_dir), BACKFILL_YEARS, at=FIRST_BATCH_AT)
+    return wh.read("fact_trip")
+
+
+def load_trips_strict(spark, data_dir):
+    wh = new_warehouse(spark, "v1")
+    J.run_strict(wh, raw_trips(spark, data_dir), STRICT_YEARS, at=FIRST_BATCH_AT)
+    return wh.read("fact_trip").drop("start_year", "start_month")
+
+
+def refresh_summaries_complete(spark, data_dir):
+    wh = loaded_warehouse(spark, data_dir)
+    stored = J.refresh_complete(wh)
+    parts = []
+    for name, df in stored.items():
+        measure = "trips_started" if name == "station_trip" else "trip_count"
+        parts.append(df.agg(F.count(F.lit(1)).alias("groups"), F.sum(measure).cast("long").alias("trips"))
+                     .select(F.lit(name).alias("summary_name"), "groups", "trips"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def refresh_summaries_incremental(spark, data_dir):
+    wh = loaded_warehouse(spark, data_dir)
+    J.refresh_complete(wh, ["time_trip", "station_route"])
+    J.run_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
+    return J.refresh_incremental(wh, "updates")["station_route"]
+
+
+def export_monthly_csv(spark, data_dir):
+    star = star_of(spark, data_dir)
+    fact = star.fact.join(star.dim_user_type.select("user_type_id", "user_type_name"), "user_type_name")
+    out = scratch_path(spark, "export")
+    EX.export_fact_monthly(fact, f"{out}/trips", EXPORT_YEARS)
+    EX.export_time_monthly(star.dim_time, fact, f"{out}/time", EXPORT_YEARS)
+    return EX.read_fact_export(spark, f"{out}/trips")
+
+
+def export_dimensions_csv(spark, data_dir):
+    star = star_of(spark, data_dir)
+    out = scratch_path(spark, "export")
+    EX.export_dimension(star.dim_station.select("station_id", "station_name"), f"{out}/station",
+                        ["station_name", "station_id"])
+    EX.export_dimension(star.dim_bike.select("bike_id", "model"), f"{out}/bike", ["bike_id"])
+    EX.export_dimension(star.dim_user_type, f"{out}/user_type", ["user_type_id"])
+    return EX.read_numbered_csv(spark, f"{out}/station", EX.STATION_EXPORT_SCHEMA)
+
+
+def validate_warehouse(spark, data_dir):
+    return constraint_report(J.load_star_tables(loaded_warehouse(spark, data_dir)))
+
+
+def describe_tables(spark, data_dir):
+    return DI.describe_tables(loaded_warehouse(spark, data_dir))
+
+
+def describe_columns(spark, data_dir):
+    return DI.describe_columns(loaded_warehouse(spark, data_dir))
+
+
+def table_freshness(spark, data_dir):
+    return DI.table_freshness(merged_warehouse(spark, data_dir))
+
+
+def storage_report(spark, data_dir):
+    return DI.storage_report(loaded_warehouse(spark, data_dir))
