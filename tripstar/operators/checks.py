@@ -87,8 +87,13 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
     return out
 
 
-def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per check applied: check, table_name, column_name, violations (0 when clean)."""
+def constraint_report(tables: dict[str, DataFrame],
+                      reference_dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One row per check applied: check, table_name, column_name, violations (0 when clean).
+
+    Fact references are checked against `reference_dims` if given, else
+    against the dimensions among `tables`.
+    """
     spark = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
 
@@ -115,7 +120,7 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit("unique").alias("check"), F.lit(table).alias("table_name"),
                 F.lit(",".join(keys)).alias("column_name"), "violations"))
     if "fact_trip" in tables:
-        for col, bad in check_foreign_keys(tables["fact_trip"], tables).items():
+        for col, bad in check_foreign_keys(tables["fact_trip"], reference_dims or tables).items():
             parts.append(bad.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
                 F.lit("reference").alias("check"), F.lit("fact_trip").alias("table_name"),
                 F.lit(col).alias("column_name"), "violations"))

@@ -70,18 +70,25 @@ def warehouse_star(wh: Warehouse) -> Star:
     )
 
 
-def _changed_rows(old: DataFrame, new: DataFrame, key: str, cols: list[str]) -> int:
-    """Rows of `new` that are absent from `old` or differ in a visible column."""
+def _changed_rows(old: DataFrame, new: DataFrame, key: str, cols: list[str],
+                  visible: list[str] | None = None) -> tuple[int, int]:
+    """Rows of `new` absent from `old` or differing in any of `cols`, and in `visible` columns."""
+    visible = visible if visible is not None else cols
     o = old.select(key, *[F.col(c).alias(f"_o_{c}") for c in cols], F.lit(True).alias("_in"))
     j = new.join(o, key, "left")
-    cond = F.col("_in").isNull()
-    for c in cols:
-        cond = cond | ~F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    return j.filter(cond).count()
 
+    def cond(cs):
+        c = F.col("_in").isNull()
+        for x in cs:
+            c = c | ~F.col(x).eqNullSafe(F.col(f"_o_{x}"))
+        return c
 
-def _gate(tables: dict[str, DataFrame]) -> None:
-    report = constraint_report(tables).filter(F.col("violations") > 0).collect()
+    r = j.agg(F.count_if(cond(cols)).alias("any"), F.count_if(cond(visible)).alias("vis")).first()
+    return int(r["any"]), int(r["vis"])
+
+
+def _gate(tables: dict[str, DataFrame], reference_dims: dict[str, DataFrame] | None = None) -> None:
+    report = constraint_report(tables, reference_dims).filter(F.col("violations") > 0).collect()
     if report:
         raise ConstraintViolation("; ".join(f"{r.check} {r.table_name}.{r.column_name}: {r.violations}"
                                             for r in report))
@@ -134,9 +141,10 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         old = wh.read(name)
         new = wh.stage(loader(trips, old), name)
         key = wh.schemas[name].fieldNames()[0]
-        if _changed_rows(old, new, key, visible):
+        any_change, visible_change = _changed_rows(old, new, key, wh.schemas[name].fieldNames()[1:], visible)
+        if visible_change:
             changed.append(name)
-        if _changed_rows(old, new, key, wh.schemas[name].fieldNames()[1:]):
+        if any_change:
             wh.replace(name, new)
 
     # fact: classify, number new trips, log the change set, rewrite touched months.
@@ -171,12 +179,16 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         month_rows = keep.select(*fact_cols).unionByName(new_rows)
 
         if check:
+            # The rows about to be written (keys, ranges, references); dimension keys are
+            # unique by construction (grouped), the user-type names are checked here.
             _gate({
-                "dim_time": wh.read("dim_time"),
-                "dim_station": wh.read("dim_station").select("station_id", "station_name"),
-                "dim_bike": wh.read("dim_bike").select("bike_id", "model"),
                 "dim_user_type": ut,
                 "fact_trip": new_rows,
+            }, reference_dims={
+                "dim_time": wh.read("dim_time"),
+                "dim_station": wh.read("dim_station"),
+                "dim_bike": wh.read("dim_bike"),
+                "dim_user_type": ut,
             })
         wh.overwrite_months("fact_trip", month_rows, touched)
         changed.append("fact_trip")
@@ -260,7 +272,7 @@ def run_strict_year(wh: Warehouse, raw: DataFrame, at: dt.datetime) -> None:
         changed.append("dim_time")
     old_st = wh.read("dim_station")
     new_st = wh.stage(load_dim_station(staged, old_st), "stations")
-    if _changed_rows(old_st, new_st, "station_id", ["station_name", "name_real", "name_seen", "name_trip"]):
+    if _changed_rows(old_st, new_st, "station_id", ["station_name", "name_real", "name_seen", "name_trip"])[0]:
         wh.replace("dim_station", new_st)
         changed.append("dim_station")
     old_bike = wh.read("dim_bike")

@@ -181,8 +181,11 @@ class Warehouse:
         """Create every missing table empty; record created star tables in the dictionary."""
         created = []
         for name in self.schemas:
-            if not self.exists(self.path(name)):
-                self.write(name, self._empty(name))
+            path = self.path(name)
+            if not self.exists(path):
+                # An empty folder read with the table's schema is an empty table.
+                fs, p = self._fs(path)
+                fs.mkdirs(p)
                 created.append(name)
         new_entries = [n for n in STAR_TABLES if n in created]
         if new_entries:
@@ -190,8 +193,7 @@ class Warehouse:
             top = meta.agg(F.max("table_id")).first()[0] or 0
             rows = [(top + i + 1, n, TABLE_DESCRIPTIONS[n], at, None) for i, n in enumerate(new_entries)]
             add = self.spark.createDataFrame(rows, self.schemas["metadata_table"])
-            self.replace("metadata_table", meta.join(add.select("table_name"), "table_name", "left_anti")
-                         .unionByName(add))
+            self.write("metadata_table", add, mode="append")
         return created
 
     def drop_tables(self, names: list[str]) -> None:
