@@ -22,32 +22,36 @@ LOOSE_MINUTE_SECONDS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2
 ISO_MINUTE_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?\z"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
-def _minute_from_us_parts(text: Column, pattern: str, seconds_group: int | None = None) -> Column:
-    month = _part(text, pattern, 1)
-    day = _part(text, pattern, 2)
-    year = _part(text, pattern, 3)
-    hour = _part(text, pattern, 4)
-    minute = _part(text, pattern, 5)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    ok = text.rlike(pattern)
-    if seconds_group is not None:
-        sec_txt = F.regexp_extract(text, pattern, seconds_group)
-        ok = ok & ((sec_txt == "") | (sec_txt.try_cast("int") <= 59))
-    return F.when(ok, ts)
+def _minute_from_parts(text: Column, pattern: str, sep: str, order: tuple[int, int, int]) -> Column:
+    """Validate the whole text with one regex, then split it into numeric parts.
+
+    `order` gives the positions of (year, month, day) among the split parts;
+    hour, minute and optional seconds follow. One split is far cheaper than a
+    regex extraction per part.
+    """
+    parts = F.split(text, sep)
+    y, m, d = (_int(F.element_at(parts, i + 1)) for i in order)
+    hour, minute = _int(F.element_at(parts, 4)), _int(F.element_at(parts, 5))
+    seconds = F.when(F.size(parts) > 5, _int(F.element_at(parts, 6))).otherwise(F.lit(0))
+    ts = F.try_make_timestamp_ntz(y, m, d, hour, minute, F.lit(0))
+    return F.when(text.rlike(pattern) & (seconds <= 59), ts)
 
 
 def parse_padded_minute(text: Column) -> Column:
     """`MM/DD/YYYY HH:MM`, zero-padded, naming a real minute; else NULL."""
-    return _minute_from_us_parts(text, PADDED_MINUTE)
+    ts = F.try_make_timestamp_ntz(
+        _int(text.substr(7, 4)), _int(text.substr(1, 2)), _int(text.substr(4, 2)),
+        _int(text.substr(12, 2)), _int(text.substr(15, 2)), F.lit(0))
+    return F.when(text.rlike(PADDED_MINUTE), ts)
 
 
 def parse_loose_minute(text: Column) -> Column:
     """`M/D/YYYY H:MM` with optional leading zeros; else NULL."""
-    return _minute_from_us_parts(text, LOOSE_MINUTE)
+    return _minute_from_parts(text, LOOSE_MINUTE, "[/ :]", (2, 0, 1))
 
 
 def parse_any_minute(text: Column) -> Column:
@@ -57,16 +61,8 @@ def parse_any_minute(text: Column) -> Column:
     optionally followed by `:SS`, whose seconds are checked (0-59) and
     dropped. Other text, surrounding spaces included, gives NULL.
     """
-    us = _minute_from_us_parts(text, LOOSE_MINUTE_SECONDS, seconds_group=6)
-    p = ISO_MINUTE_SECONDS
-    iso_sec = F.regexp_extract(text, p, 6)
-    iso = F.when(
-        text.rlike(p) & ((iso_sec == "") | (iso_sec.try_cast("int") <= 59)),
-        F.try_make_timestamp_ntz(
-            _part(text, p, 1), _part(text, p, 2), _part(text, p, 3),
-            _part(text, p, 4), _part(text, p, 5), F.lit(0),
-        ),
-    )
+    us = _minute_from_parts(text, LOOSE_MINUTE_SECONDS, "[/ :]", (2, 0, 1))
+    iso = _minute_from_parts(text, ISO_MINUTE_SECONDS, "[- :]", (0, 1, 2))
     return F.coalesce(us, iso)
 
 

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Full scan of `<root>/<name>.parquet`; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Full scan of `<root>/<name>.parquet`; Catalyst prunes columns and pushes filters.
+
+    A delivery stored as a single large row group scans as one task, which
+    would leave the per-row cleaning on one core. With `spread`, a scan that
+    has fewer splits than the cluster has cores is redistributed round-robin
+    once; a large, many-file table is left untouched (no extra shuffle).
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
