@@ -59,15 +59,15 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ raw rows
 
 def read_zipped_csv(spark, data_dir):
-    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives"), "v2")
+    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives", spread=False), "v2")
 
 
 def read_trips_csv_v1(spark, data_dir):
-    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives"), "v1")
+    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives", spread=False), "v1")
 
 
 def preview_raw(spark, data_dir):
-    return R.preview(raw_trips(spark, data_dir), 9)
+    return R.preview(read_table(spark, data_dir, "ridership", spread=False), 9)
 
 
 def split_rejects(spark, data_dir):
