@@ -120,10 +120,22 @@ def constraint_report(tables: dict[str, DataFrame],
                 F.lit("unique").alias("check"), F.lit(table).alias("table_name"),
                 F.lit(",".join(keys)).alias("column_name"), "violations"))
     if "fact_trip" in tables:
-        for col, bad in check_foreign_keys(tables["fact_trip"], reference_dims or tables).items():
-            parts.append(bad.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-                F.lit("reference").alias("check"), F.lit("fact_trip").alias("table_name"),
-                F.lit(col).alias("column_name"), "violations"))
+        # All six references in one pass: tag each key that finds its dimension
+        # row (distinct keys, so no row is multiplied), then count the untagged.
+        dims = reference_dims or tables
+        f = tables["fact_trip"]
+        cols = [c for c, (d, _) in FOREIGN_KEYS.items() if d in dims and c in f.columns]
+        for col in cols:
+            dim, pk = FOREIGN_KEYS[col]
+            found = dims[dim].select(F.col(pk).alias(col)).distinct().withColumn(f"_found_{col}", F.lit(True))
+            f = f.join(found, col, "left")
+        if cols:
+            missing = f.agg(*[F.count_if(F.col(f"_found_{c}").isNull()).alias(c) for c in cols])
+            rows = F.array(*[
+                F.struct(F.lit("reference").alias("check"), F.lit("fact_trip").alias("table_name"),
+                         F.lit(c).alias("column_name"), F.col(c).cast("long").alias("violations"))
+                for c in cols])
+            parts.append(missing.select(F.explode(rows).alias("r")).select("r.*"))
     if not parts:
         return spark.createDataFrame([], "check string, table_name string, column_name string, violations long")
     out = parts[0]

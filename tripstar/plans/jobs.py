@@ -112,7 +112,9 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
     res.rejected = rejected.count()
     if res.rejected:
         wh.write("quarantine", rejected, mode="append")
-    staged = wh.replace("staging", accepted.select(*wh.schemas["staging"].fieldNames()))
+    # The batch never reads the staging table, so it is overwritten directly.
+    wh.write("staging", accepted.select(*wh.schemas["staging"].fieldNames()))
+    staged = wh.read("staging")
 
     trips = wh.stage(dedupe_trips(clean_trips(staged), priority=priority), "trips")
     if trips.isEmpty():
@@ -175,8 +177,12 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         res.touched_months = touched
         ym = F.struct("start_year", "start_month")
         in_touched = ym.isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in touched])
-        keep = fact.filter(in_touched).join(new_rows.select("source_id"), "source_id", "left_anti")
-        month_rows = keep.select(*fact_cols).unionByName(new_rows)
+        first_load = top == 0  # no fact rows yet: nothing to keep, nothing read from the target
+        if first_load:
+            month_rows = new_rows
+        else:
+            keep = fact.filter(in_touched).join(new_rows.select("source_id"), "source_id", "left_anti")
+            month_rows = keep.select(*fact_cols).unionByName(new_rows)
 
         if check:
             # The rows about to be written (keys, ranges, references); dimension keys are
@@ -190,7 +196,7 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
                 "dim_bike": wh.read("dim_bike"),
                 "dim_user_type": ut,
             })
-        wh.overwrite_months("fact_trip", month_rows, touched)
+        wh.overwrite_months("fact_trip", month_rows, touched, reads_target=not first_load)
         changed.append("fact_trip")
 
     res.changed_tables = changed

@@ -231,22 +231,27 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
-    def overwrite_months(self, name: str, rows: DataFrame, months: list[tuple[int, int]]) -> None:
+    def overwrite_months(self, name: str, rows: DataFrame, months: list[tuple[int, int]],
+                         reads_target: bool = True) -> None:
         """Replace exactly the partitions `months` of a partitioned table with `rows`.
 
-        `rows` is staged first (it usually reads the same table), range
-        partitioned on (year, month, time key) so a large month is written by
-        several tasks and every file covers a narrow, sorted time range.
-        Months in `months` without rows end up empty.
+        Rows are range partitioned on (year, month, time key) so a large month
+        is written by several tasks and every file covers a narrow, sorted
+        time range. When `rows` reads the table itself they are staged first,
+        since Spark cannot overwrite a path it is reading. Months in `months`
+        without rows end up empty.
         """
         parts = PARTITIONED[name]
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         sort_key = "start_time_id"
         laid_out = rows.repartitionByRange(n, *parts, sort_key).sortWithinPartitions(*parts, sort_key)
-        p = self.work_path(f"{name}-months")
-        laid_out.write.mode("overwrite").partitionBy(*parts).parquet(p)
-        staged = self.spark.read.schema(self.schemas[name]).parquet(p)
-        present = {(r[0], r[1]) for r in staged.select(*parts).distinct().collect()}
-        staged.select(*self.schemas[name].fieldNames()).write.mode("overwrite") \
+        if reads_target:
+            p = self.work_path(f"{name}-months")
+            laid_out.write.mode("overwrite").partitionBy(*parts).parquet(p)
+            source = self.spark.read.schema(self.schemas[name]).parquet(p)
+        else:
+            source = laid_out
+        present = {(r[0], r[1]) for r in rows.select(*parts).distinct().collect()}
+        source.select(*self.schemas[name].fieldNames()).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.path(name))
         self.empty_partitions(name, [m for m in months if m not in present])
