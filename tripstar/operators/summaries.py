@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripstar.functions.measures import rounded_mean
 from tripstar.functions.timekeys import hour_key_parts
@@ -106,12 +107,26 @@ def bike_trip_duration(star: Star) -> DataFrame:
 
 
 def user_segmentation(star: Star) -> DataFrame:
-    """Trip count and exact 2-decimal mean duration per user type and start year."""
-    f = with_user_type_id(star)
-    return f.groupBy("user_type_id", "user_type_name", F.col("start_year").alias("year")).agg(
-        F.count(F.lit(1)).alias("trip_count"), F.sum("duration").alias("total"),
-    ).select("user_type_id", "user_type_name", F.col("year").cast("int"), "trip_count",
-             rounded_mean(F.col("total"), F.col("trip_count"), 2).alias("avg_trip_duration"))
+    """Trip count and exact 2-decimal mean duration per user type and start year.
+
+    On a star fresh from raw rows (no stored ids), the ids are the fresh-load
+    numbering, 1, 2, 3 ... in code-point order of the names, assigned on the
+    grouped rows: every name that has a trip appears there, so no second pass
+    over the trips is needed.
+    """
+    if "user_type_id" in star.fact.columns:
+        keys = ["user_type_id", "user_type_name"]
+        f = with_user_type_id(star)
+    else:
+        keys = ["user_type_name"]
+        f = star.fact
+    g = f.groupBy(*keys, F.col("start_year").alias("year")).agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("duration").alias("total"))
+    if "user_type_id" not in keys:
+        # One row per (category, year): a window over grouped rows, not over trips.
+        g = g.withColumn("user_type_id", F.dense_rank().over(Window.orderBy("user_type_name")).cast("int"))
+    return g.select("user_type_id", "user_type_name", F.col("year").cast("int"), "trip_count",
+                    rounded_mean(F.col("total"), F.col("trip_count"), 2).alias("avg_trip_duration"))
 
 
 def temporal_summary(star: Star) -> DataFrame:
