@@ -69,6 +69,12 @@ def volume_over_time(star: Star, grain: str) -> DataFrame:
     return _mean2(t).drop("total_duration")
 
 
+def monthly_volume(star: Star) -> DataFrame:
+    """Trips and exact 2-decimal mean duration per start year and month."""
+    t = _totals(star.fact, F.col("start_year").alias("year"), F.col("start_month").alias("month"))
+    return _mean2(t).select(F.col("year").cast("int"), F.col("month").cast("int"), "trip_count", "avg_duration")
+
+
 def seasonal_volume(star: Star) -> DataFrame:
     """Trips and mean duration per season of each year (December joins the next winter)."""
     monthly = _totals(star.fact, F.col("start_year").alias("y"), F.col("start_month").alias("m"))
@@ -225,6 +231,11 @@ SELECT CAST(start_time AS DATE) AS day, count(*) AS trip_count, {_MEAN2} AS avg_
 FROM fact GROUP BY 1
 """
 
+MONTHLY_VOLUME_SQL = f"""
+SELECT start_year AS year, start_month AS month, count(*) AS trip_count, {_MEAN2} AS avg_duration
+FROM fact GROUP BY 1, 2
+"""
+
 _SEASONS = """
 SELECT *, CASE WHEN start_month = 12 THEN start_year + 1 ELSE start_year END AS season_year,
        CASE WHEN start_month IN (12, 1, 2) THEN 'winter' WHEN start_month IN (3, 4, 5) THEN 'spring'

@@ -222,6 +222,10 @@ def daily_volume(spark, data_dir):
     return A.daily_volume(star_of(spark, data_dir))
 
 
+def monthly_volume(spark, data_dir):
+    return A.monthly_volume(star_of(spark, data_dir))
+
+
 def seasonal_volume(spark, data_dir):
     return A.seasonal_volume(star_of(spark, data_dir))
 

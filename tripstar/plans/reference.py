@@ -65,6 +65,7 @@ def reference_queries() -> dict[str, str]:
         "trip_details": R.TRIP_DETAILS_SQL,
         "filter_time_range": R.FILTER_TIME_RANGE_SQL,
         "daily_volume": A.DAILY_VOLUME_SQL,
+        "monthly_volume": A.MONTHLY_VOLUME_SQL,
         "seasonal_volume": A.SEASONAL_VOLUME_SQL,
         "busiest_hours": A.BUSIEST_HOURS_SQL,
         "weekday_vs_weekend": A.WEEKDAY_VS_WEEKEND_SQL,
