@@ -51,6 +51,18 @@ def test_strict_load_takes_latest_year(spark, sf_small):
     assert _stored(fact, "trip_id") == _latest_batch_version(parts)
 
 
+def test_incremental_summaries_equal_recompute_after_merge(spark, sf_small):
+    from tripstar.operators.summaries import station_route, time_trip
+    from tripstar.plans import jobs as J
+
+    wh = catalog.merged_warehouse(spark, sf_small)
+    star = J.warehouse_star(wh)
+    for name, fn in (("time_trip", time_trip), ("station_route", station_route)):
+        want = fn(star)
+        got = wh.read_summary(name).select(*want.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), name
+
+
 def test_merge_update_batch_matches_classification(spark, sf_small):
     fact = {r.source_id: r for r in catalog.merge_update_batch(spark, sf_small).collect()}
     first = {r.source_id: r for r in catalog.load_trips(spark, sf_small).collect()}

@@ -302,8 +302,10 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def merged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """ridership loaded, its incremental summaries stored, then ridership_updates merged."""
     wh = loaded_warehouse(spark, data_dir)
-    J.run_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
+    J.refresh_complete(wh, J.INCREMENTAL_SUMMARIES)
+    J.merge_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
     return wh
 
 
@@ -342,10 +344,8 @@ def refresh_summaries_complete(spark, data_dir):
 
 
 def refresh_summaries_incremental(spark, data_dir):
-    wh = loaded_warehouse(spark, data_dir)
-    J.refresh_complete(wh, ["time_trip", "station_route"])
-    J.run_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
-    return J.refresh_incremental(wh, "updates")["station_route"]
+    return merged_warehouse(spark, data_dir).read_summary("station_route").select(
+        "start_station_id", "start_station_name", "end_station_id", "end_station_name", "trip_count")
 
 
 def export_monthly_csv(spark, data_dir):

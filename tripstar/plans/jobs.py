@@ -205,6 +205,20 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
     return res
 
 
+def merge_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None,
+                batch_id: str | None = None) -> BatchResult:
+    """Merge a revised delivery and bring the stored incremental summaries up to date.
+
+    time_trip and station_route, when stored, are refreshed from the batch's
+    logged change set; the other summaries are recomputed by `refresh_complete`.
+    """
+    res = run_batch(wh, raw, at=at, batch_id=batch_id)
+    stored = [n for n in INCREMENTAL_SUMMARIES if wh.exists(wh.summary_path(n))]
+    if stored and (res.inserted or res.updated):
+        refresh_incremental(wh, res.batch_id, stored)
+    return res
+
+
 def backfill(wh: Warehouse, raw: DataFrame, years: list[int], at: dt.datetime | None = None) -> list[BatchResult]:
     """Load the given years as successive batches, ascending, each merged on trip id.
 
@@ -234,23 +248,28 @@ def refresh_complete(wh: Warehouse, names: list[str] | None = None) -> dict[str,
     return out
 
 
-def refresh_incremental(wh: Warehouse, batch_id: str) -> dict[str, DataFrame]:
+INCREMENTAL_SUMMARIES = ["time_trip", "station_route"]
+
+
+def refresh_incremental(wh: Warehouse, batch_id: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Apply one batch's logged change set to stored time_trip and station_route.
 
     A batch whose change set was applied before falls back to a complete
     refresh, since adding the same deltas twice would double them.
     """
+    names = names or INCREMENTAL_SUMMARIES
     marker = f"{wh.root}/summaries/_applied/batch_id={batch_id}"
     if wh.exists(marker):
-        return refresh_complete(wh, ["time_trip", "station_route"])
+        return refresh_complete(wh, names)
     changes = wh.read("change_log").filter(F.col("batch_id") == batch_id)
-    out = {
-        "time_trip": wh.write_summary(
-            "time_trip", refresh_time_trip(wh.read_summary("time_trip"), changes), ["year"]),
-        "station_route": wh.write_summary(
+    out = {}
+    if "time_trip" in names:
+        out["time_trip"] = wh.write_summary(
+            "time_trip", refresh_time_trip(wh.read_summary("time_trip"), changes), ["year"])
+    if "station_route" in names:
+        out["station_route"] = wh.write_summary(
             "station_route", refresh_station_route(wh.read_summary("station_route"), changes,
-                                                   wh.read("dim_station"))),
-    }
+                                                   wh.read("dim_station")))
     wh.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(marker)
     return out
 

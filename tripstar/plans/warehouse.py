@@ -242,9 +242,9 @@ class Warehouse:
         without rows end up empty.
         """
         parts = PARTITIONED[name]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         sort_key = "start_time_id"
-        laid_out = rows.repartitionByRange(n, *parts, sort_key).sortWithinPartitions(*parts, sort_key)
+        # No fixed partition count: adaptive execution sizes the write tasks from the data.
+        laid_out = rows.repartitionByRange(*parts, sort_key).sortWithinPartitions(*parts, sort_key)
         if reads_target:
             p = self.work_path(f"{name}-months")
             laid_out.write.mode("overwrite").partitionBy(*parts).parquet(p)
