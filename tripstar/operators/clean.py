@@ -423,3 +423,51 @@ SELECT trip_id, start_time,
        CASE WHEN start_time >= TIMESTAMP '2024-02-01 00:00:00' THEN model END AS model
 FROM trips
 """
+
+QUALITY_REPORT_SQL = """
+, classified AS (
+    SELECT *,
+        CASE
+            WHEN coalesce(strlen(trip_id), 0) > 15 OR coalesce(strlen(trip_duration), 0) > 15
+              OR coalesce(strlen(start_station_id), 0) > 15 OR coalesce(strlen(start_time), 0) > 50
+              OR coalesce(strlen(start_station_name), 0) > 100 OR coalesce(strlen(end_station_id), 0) > 15
+              OR coalesce(strlen(end_time), 0) > 50 OR coalesce(strlen(end_station_name), 0) > 100
+              OR coalesce(strlen(bike_id), 0) > 15 OR coalesce(strlen(user_type), 0) > 50
+              OR coalesce(strlen(model), 0) > 50 THEN 'width'
+            WHEN trip_id IS NULL OR trip_duration IS NULL OR start_time IS NULL
+              OR start_station_id IS NULL OR end_station_id IS NULL THEN 'null_key'
+            WHEN start_station_id = 'NULL' OR end_station_id = 'NULL' THEN 'null_text_station'
+            WHEN NOT (regexp_full_match(trip_id, '[0-9]{1,10}')
+                      AND regexp_full_match(start_station_id, '[0-9]{1,6}')
+                      AND regexp_full_match(end_station_id, '[0-9]{1,6}')
+                      AND regexp_full_match(trip_duration, '[0-9]{1,8}(\\.[0-9]+)?')
+                      AND regexp_full_match(start_time, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+                      AND try_strptime(start_time, '%m/%d/%Y %H:%M') IS NOT NULL) THEN 'malformed'
+            WHEN NOT coalesce(TRY_CAST(trip_duration AS DECIMAL(30, 15)) > 0, false) THEN 'nonpositive'
+        END AS rule,
+        coalesce(regexp_full_match(end_time, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+                 AND try_strptime(end_time, '%m/%d/%Y %H:%M') IS NOT NULL, false) AS end_ok
+    FROM raw_n
+),
+counted AS (
+    SELECT rule, count(*) AS n FROM classified WHERE rule IS NOT NULL GROUP BY rule
+    UNION ALL SELECT 'end_time_imputed', count(*) FILTER (WHERE NOT end_ok) FROM classified WHERE rule IS NULL
+    UNION ALL SELECT 'station_name_filled',
+        count(*) FILTER (WHERE start_station_name IS NULL OR end_station_name IS NULL)
+        FROM classified WHERE rule IS NULL
+    UNION ALL SELECT 'user_type_filled', count(*) FILTER (WHERE user_type IS NULL) FROM classified WHERE rule IS NULL
+    UNION ALL SELECT 'bike_id_defaulted',
+        count(*) FILTER (WHERE NOT coalesce(regexp_full_match(bike_id, '[0-9]{1,6}'), false))
+        FROM classified WHERE rule IS NULL
+    UNION ALL SELECT 'model_filled', count(*) FILTER (WHERE model IS NULL) FROM classified WHERE rule IS NULL
+    UNION ALL SELECT 'duration_rounded', count(*) FILTER (WHERE contains(trip_duration, '.'))
+        FROM classified WHERE rule IS NULL
+)
+SELECT r.rule, r.kind, CAST(coalesce(c.n, 0) AS BIGINT) AS rows
+FROM (VALUES ('width', 'dropped'), ('null_key', 'dropped'), ('null_text_station', 'dropped'),
+             ('malformed', 'dropped'), ('nonpositive', 'dropped'), ('end_time_imputed', 'repaired'),
+             ('station_name_filled', 'repaired'), ('user_type_filled', 'repaired'),
+             ('bike_id_defaulted', 'repaired'), ('model_filled', 'repaired'),
+             ('duration_rounded', 'repaired')) r(rule, kind)
+LEFT JOIN counted c USING (rule)
+"""

@@ -35,6 +35,7 @@ def reference_queries() -> dict[str, str]:
         "clean_strict": C.CLEAN_STRICT_SQL,
         "standardize_timestamps": C.STANDARDIZE_TIMESTAMPS_SQL,
         "model_availability": C.MODEL_AVAILABILITY_SQL,
+        "quality_report": C.QUALITY_REPORT_SQL,
         "dedupe_trips": D.DEDUPE_TRIPS_SQL,
         "repeated_trip_ids": D.REPEATED_TRIP_IDS_SQL,
         "build_dim_time": DM.BUILD_DIM_TIME_SQL,
