@@ -48,8 +48,9 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ridership")
 
 
-def star_of(spark: SparkSession, data_dir: str) -> Star:
-    return build_star(raw_trips(spark, data_dir))
+def star_of(spark: SparkSession, data_dir: str, shared: bool = False) -> Star:
+    """The star of a load of `ridership`; `shared` for reports that join a dimension."""
+    return build_star(raw_trips(spark, data_dir), shared)
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +136,11 @@ def time_duration(spark, data_dir):
 
 
 def station_trip(spark, data_dir):
-    return M.station_trip(star_of(spark, data_dir))
+    return M.station_trip(star_of(spark, data_dir, shared=True))
 
 
 def station_route(spark, data_dir):
-    return M.station_route(star_of(spark, data_dir))
+    return M.station_route(star_of(spark, data_dir, shared=True))
 
 
 def bike_trip_duration(spark, data_dir):
@@ -155,7 +156,7 @@ def temporal_summary(spark, data_dir):
 
 
 def station_summary(spark, data_dir):
-    return M.station_summary(star_of(spark, data_dir))
+    return M.station_summary(star_of(spark, data_dir, shared=True))
 
 
 def user_summary(spark, data_dir):
@@ -169,11 +170,11 @@ def trips_by_year(spark, data_dir):
 
 
 def top_routes(spark, data_dir):
-    return R.top_routes(M.station_route(star_of(spark, data_dir)), TOP_K)
+    return R.top_routes(M.station_route(star_of(spark, data_dir, shared=True)), TOP_K)
 
 
 def top_routes_with_round_trips(spark, data_dir):
-    return R.top_routes(M.station_route(star_of(spark, data_dir)), TOP_K, round_trips=True)
+    return R.top_routes(M.station_route(star_of(spark, data_dir, shared=True)), TOP_K, round_trips=True)
 
 
 def top_bikes(spark, data_dir):
@@ -201,7 +202,7 @@ def hourly_profile(spark, data_dir):
 
 
 def start_station_profile(spark, data_dir):
-    return R.start_station_profile(M.station_summary(star_of(spark, data_dir)))
+    return R.start_station_profile(M.station_summary(star_of(spark, data_dir, shared=True)))
 
 
 def user_profile(spark, data_dir):
@@ -213,7 +214,7 @@ def hourly_series(spark, data_dir):
 
 
 def trip_details(spark, data_dir):
-    return R.trip_details(star_of(spark, data_dir), DETAIL_YEAR, DETAIL_MONTH)
+    return R.trip_details(star_of(spark, data_dir, shared=True), DETAIL_YEAR, DETAIL_MONTH)
 
 
 # ------------------------------------------------------------------ analyses
@@ -247,11 +248,11 @@ def event_day_lift(spark, data_dir):
 
 
 def station_rank(spark, data_dir):
-    return A.station_rank(star_of(spark, data_dir))
+    return A.station_rank(star_of(spark, data_dir, shared=True))
 
 
 def peak_congestion(spark, data_dir):
-    return A.peak_congestion(star_of(spark, data_dir))
+    return A.peak_congestion(star_of(spark, data_dir, shared=True))
 
 
 def seasonal_station_shift(spark, data_dir):
@@ -349,7 +350,7 @@ def refresh_summaries_incremental(spark, data_dir):
 
 
 def export_monthly_csv(spark, data_dir):
-    star = star_of(spark, data_dir)
+    star = star_of(spark, data_dir, shared=True)
     fact = star.fact.join(star.dim_user_type.select("user_type_id", "user_type_name"), "user_type_name")
     out = scratch_path(spark, "export")
     EX.export_fact_monthly(fact, f"{out}/trips", EXPORT_YEARS)
@@ -358,7 +359,7 @@ def export_monthly_csv(spark, data_dir):
 
 
 def export_dimensions_csv(spark, data_dir):
-    star = star_of(spark, data_dir)
+    star = star_of(spark, data_dir, shared=True)
     out = scratch_path(spark, "export")
     EX.export_dimension(star.dim_station.select("station_id", "station_name"), f"{out}/station",
                         ["station_name", "station_id"])

@@ -129,9 +129,17 @@ def with_user_type_id(star: "Star") -> DataFrame:
     return star.fact.join(star.dim_user_type.select("user_type_id", "user_type_name"), "user_type_name")
 
 
-def build_star(raw: DataFrame) -> Star:
-    """The star of a single batch load, as lazily planned DataFrames."""
+def build_star(raw: DataFrame, shared: bool = False) -> Star:
+    """The star of a single batch load, as lazily planned DataFrames.
+
+    With `shared`, the cleaned and de-duplicated trips are checkpointed once
+    (to the session's reliable checkpoint folder), so a report that reads the
+    fact and a dimension does not clean and de-duplicate the raw rows once per
+    table; Spark does not reuse those identical shuffles across branches.
+    """
     trips = trips_from_raw(raw)
+    if shared:
+        trips = trips.checkpoint()
     return Star(
         fact=lambda: fact_from_trips(trips),
         dim_time=lambda: build_dim_time(trips),
