@@ -157,3 +157,27 @@ def test_dedupe_prefers_latest_start_then_greatest(spark):
              {"trip_id": "2"}, {"trip_id": "2", "source_file": "2021/Ridership-2021-07.csv"})
     rows = {r.trip_id: r for r in dedupe_trips(clean_trips(df)).collect()}
     assert len(rows) == 2 and rows[1].duration == 50
+
+
+def test_rule_by_rule_equals_fused_cleaning(spark, sf_small):
+    """Applying each rule function in turn gives exactly the fused clean_trips rows."""
+    from pyspark.sql import functions as F
+
+    from tripstar.functions.timekeys import parse_padded_minute
+    from tripstar.operators import clean as C
+    from tripstar.sources.schemas import TRIP_FIELDS
+    from tripstar.sources.tables import read_table
+
+    raw = read_table(spark, sf_small, "ridership")
+    df = C.blank_to_null(C.split_rejects(raw)[0], TRIP_FIELDS)
+    df = C.drop_nonpositive(C.drop_malformed(C.drop_null_literals(C.drop_null_keys(df))))
+    df = df.withColumn("start_time", parse_padded_minute(F.col("start_time")))
+    df = C.impute_end_time(df)
+    df = C.fill_model(C.fill_bike_id(C.fill_user_type(C.fill_station_names(df))))
+    stepwise = df.select(
+        F.col("trip_id").cast("long"), C.rounded_duration().alias("duration"),
+        F.col("start_station_id").cast("int"), "start_time", "start_station_name",
+        F.col("end_station_id").cast("int"), "end_time", "end_station_name", "bike_id", "user_type", "model",
+        "source_file")
+    fused = C.clean_trips(raw)
+    assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, fused.collect()))
