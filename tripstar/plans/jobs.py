@@ -87,6 +87,22 @@ def _changed_rows(old: DataFrame, new: DataFrame, key: str, cols: list[str],
     return int(r["any"]), int(r["vis"])
 
 
+def _months_holding(fact: DataFrame, trips: DataFrame) -> DataFrame:
+    """The fact rows of the months that hold any of the batch's trip ids.
+
+    A key-only scan (source id plus the partition columns, which cost
+    nothing to read) finds those months; only they are then read in full, so
+    a small batch does not read every column of the whole fact.
+    """
+    keys = trips.select(F.col("trip_id").alias("source_id"))
+    months = (fact.select("source_id", "start_year", "start_month").join(keys, "source_id", "left_semi")
+              .select("start_year", "start_month").distinct().collect())
+    if not months:
+        return fact.limit(0)
+    ym = F.col("start_year") * 100 + F.col("start_month")
+    return fact.filter(ym.isin(*[y * 100 + m for y, m in months]))
+
+
 def _gate(tables: dict[str, DataFrame], reference_dims: dict[str, DataFrame] | None = None) -> None:
     report = constraint_report(tables, reference_dims).filter(F.col("violations") > 0).collect()
     if report:
@@ -153,7 +169,8 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
     ut = wh.read("dim_user_type")
     rows = resolve_fact_keys(trips, ut)
     fact = wh.read("fact_trip")
-    classified = wh.stage(classify_changes(fact, rows, "source_id", FACT_COMPARE, fact_period), "classified")
+    classified = wh.stage(classify_changes(_months_holding(fact, trips), rows, "source_id", FACT_COMPARE,
+                                           fact_period), "classified")
     counts = {r["change"]: r["count"] for r in classified.groupBy("change").count().collect()}
     res.inserted, res.updated = counts.get(INSERT, 0), counts.get(UPDATE, 0)
     res.unchanged = counts.get("unchanged", 0)
