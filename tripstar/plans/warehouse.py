@@ -242,9 +242,11 @@ class Warehouse:
         without rows end up empty.
         """
         parts = PARTITIONED[name]
-        sort_key = "start_time_id"
-        # No fixed partition count: adaptive execution sizes the write tasks from the data.
-        laid_out = rows.repartitionByRange(*parts, sort_key).sortWithinPartitions(*parts, sort_key)
+        # The unique trip id ends the range key, so even a single minute that
+        # holds a large share of the trips can be split across write tasks.
+        # No fixed partition count: adaptive execution sizes the tasks.
+        sort_keys = ["start_time_id", "source_id" if "source_id" in rows.columns else "trip_id"]
+        laid_out = rows.repartitionByRange(*parts, *sort_keys).sortWithinPartitions(*parts, *sort_keys)
         if reads_target:
             p = self.work_path(f"{name}-months")
             laid_out.write.mode("overwrite").partitionBy(*parts).parquet(p)
