@@ -16,6 +16,7 @@ from tripstar.functions.timekeys import time_key
 from tripstar.operators.clean import clean_trips
 from tripstar.operators.dedupe import dedupe_trips
 from tripstar.operators.dims import build_dim_time, load_dim_bike, load_dim_station, load_dim_user_type
+from tripstar.session import ensure_checkpoint_dir
 
 FACT_COLUMNS = [
     "fact_id", "source_id", "duration", "start_time_id", "end_time_id",
@@ -139,6 +140,7 @@ def build_star(raw: DataFrame, shared: bool = False) -> Star:
     """
     trips = trips_from_raw(raw)
     if shared:
+        ensure_checkpoint_dir(raw.sparkSession)
         trips = trips.checkpoint()
     return Star(
         fact=lambda: fact_from_trips(trips),
