@@ -54,7 +54,8 @@ def star_of(spark: SparkSession, data_dir: str, shared: bool = False) -> Star:
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "calendar_days")
+    # A few rows per year: no point spreading the scan.
+    return read_table(spark, data_dir, "calendar_days", spread=False)
 
 
 # ------------------------------------------------------------------ raw rows
