@@ -175,7 +175,8 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
     res.inserted, res.updated = counts.get(INSERT, 0), counts.get(UPDATE, 0)
     res.unchanged = counts.get("unchanged", 0)
     if res.inserted or res.updated:
-        top = fact.agg(F.max("fact_id")).first()[0] or 0
+        first_load = fact.isEmpty()  # nothing to keep, nothing read from the target
+        top = wh.reserve_ids("fact_id", res.inserted, lambda: fact.agg(F.max("fact_id")).first()[0])
         fact_cols = wh.schemas["fact_trip"].fieldNames()
         inserts = assign_surrogate_keys(
             classified.filter(F.col("change") == INSERT).select(*[c for c in fact_cols if c != "fact_id"]),
@@ -194,7 +195,6 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         res.touched_months = touched
         ym = F.struct("start_year", "start_month")
         in_touched = ym.isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in touched])
-        first_load = top == 0  # no fact rows yet: nothing to keep, nothing read from the target
         if first_load:
             month_rows = new_rows
         else:

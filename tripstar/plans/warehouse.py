@@ -63,6 +63,7 @@ SCHEMAS: dict[str, StructType] = {
     "change_log": _schema(("batch_id", S), ("trip_id", L), ("sign", I), ("duration", L), ("start_time_id", L),
                           ("end_time_id", L), ("start_station_id", I), ("end_station_id", I), ("bike_id", I),
                           ("user_type_id", I), ("user_type", S)),
+    "sequences": _schema(("name", S), ("last_value", L)),
 }
 
 # The older strict warehouse: natural keys, no week, no model, fact keyed by trip id.
@@ -196,6 +197,21 @@ class Warehouse:
             self.write("metadata_table", add, mode="append")
         return created
 
+    def reserve_ids(self, name: str, count: int, fallback) -> int:
+        """Reserve `count` ids of the counter `name`; returns the last id before them.
+
+        The counter is stored before the rows that use the ids are written, so
+        a rerun after a failure reserves a fresh range (gaps, never reuse), and
+        no batch has to scan the whole fact for its highest id. `fallback()`
+        gives the starting point of a counter that was never stored.
+        """
+        seq = self.read("sequences")
+        last = seq.filter(F.col("name") == name).agg(F.max("last_value")).first()[0]
+        start = int(last) if last is not None else int(fallback() or 0)
+        row = self.spark.createDataFrame([(name, start + count)], self.schemas["sequences"])
+        self.replace("sequences", seq.filter(F.col("name") != name).unionByName(row))
+        return start
+
     def drop_tables(self, names: list[str]) -> None:
         """Drop tables by replacing them with empty ones (their files are Spark's to remove)."""
         for n in names:
