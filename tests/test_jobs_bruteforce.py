@@ -73,3 +73,14 @@ def test_merge_update_batch_matches_classification(spark, sf_small):
         if changes.get(k) != "update":
             assert tuple(getattr(fact[k], c) for c in VALUE_COLS) == tuple(getattr(r, c) for c in VALUE_COLS)
     assert len({r.fact_id for r in fact.values()}) == len(fact)
+
+
+def test_quarantine_report_counts_every_rejected_row(spark, sf_small):
+    from tripstar.operators.clean import split_rejects
+
+    got = {(r.batch_id, r.reason): r.rows for r in catalog.quarantine_report(spark, sf_small).collect()}
+    want = {}
+    for batch, table in (("initial", "ridership"), ("updates", "ridership_updates")):
+        for r in split_rejects(read_table(spark, sf_small, table))[1].groupBy("reason").count().collect():
+            want[(batch, r.reason)] = r["count"]
+    assert got == want

@@ -77,6 +77,12 @@ def table_freshness(wh: Warehouse) -> DataFrame:
     return describe_tables(wh).select("table_name", "updated_at")
 
 
+def quarantine_report(wh: Warehouse) -> DataFrame:
+    """Rows set aside by the width check, per batch and reason (the first over-long field)."""
+    q = wh.read("quarantine")
+    return q.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
 def storage_report(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
     """Rows, data files and megabytes (10^6 bytes) per stored table and partition."""
     parts = []

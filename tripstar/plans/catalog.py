@@ -385,5 +385,12 @@ def table_freshness(spark, data_dir):
     return DI.table_freshness(merged_warehouse(spark, data_dir))
 
 
+def quarantine_report(spark, data_dir):
+    wh = new_warehouse(spark)
+    J.run_batch(wh, raw_trips(spark, data_dir), at=FIRST_BATCH_AT, batch_id="initial")
+    J.run_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
+    return DI.quarantine_report(wh)
+
+
 def storage_report(spark, data_dir):
     return DI.storage_report(loaded_warehouse(spark, data_dir))
