@@ -231,6 +231,16 @@ SELECT CAST(start_time AS DATE) AS day, count(*) AS trip_count, {_MEAN2} AS avg_
 FROM fact GROUP BY 1
 """
 
+YEARLY_VOLUME_SQL = f"""
+SELECT start_year AS year, count(*) AS trip_count, {_MEAN2} AS avg_duration FROM fact GROUP BY 1
+"""
+
+HOURLY_VOLUME_SQL = f"""
+SELECT start_year AS year, start_month AS month, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS trip_count, {_MEAN2} AS avg_duration
+FROM fact GROUP BY 1, 2, 3, 4
+"""
+
 MONTHLY_VOLUME_SQL = f"""
 SELECT start_year AS year, start_month AS month, count(*) AS trip_count, {_MEAN2} AS avg_duration
 FROM fact GROUP BY 1, 2

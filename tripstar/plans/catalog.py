@@ -224,6 +224,14 @@ def daily_volume(spark, data_dir):
     return A.daily_volume(star_of(spark, data_dir))
 
 
+def hourly_volume(spark, data_dir):
+    return A.volume_over_time(star_of(spark, data_dir), "hour")
+
+
+def yearly_volume(spark, data_dir):
+    return A.volume_over_time(star_of(spark, data_dir), "year")
+
+
 def monthly_volume(spark, data_dir):
     return A.monthly_volume(star_of(spark, data_dir))
 

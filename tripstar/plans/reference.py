@@ -67,6 +67,8 @@ def reference_queries() -> dict[str, str]:
         "filter_time_range": R.FILTER_TIME_RANGE_SQL,
         "daily_volume": A.DAILY_VOLUME_SQL,
         "monthly_volume": A.MONTHLY_VOLUME_SQL,
+        "hourly_volume": A.HOURLY_VOLUME_SQL,
+        "yearly_volume": A.YEARLY_VOLUME_SQL,
         "seasonal_volume": A.SEASONAL_VOLUME_SQL,
         "busiest_hours": A.BUSIEST_HOURS_SQL,
         "weekday_vs_weekend": A.WEEKDAY_VS_WEEKEND_SQL,
