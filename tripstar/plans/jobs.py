@@ -163,7 +163,8 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         if visible_change:
             changed.append(name)
         if any_change:
-            wh.replace(name, new)
+            # `new` is already staged apart from the table, so it is written directly.
+            wh.write(name, new.select(*wh.schemas[name].fieldNames()))
 
     # fact: classify, number new trips, log the change set, rewrite touched months.
     ut = wh.read("dim_user_type")
@@ -315,7 +316,7 @@ def run_strict_year(wh: Warehouse, raw: DataFrame, at: dt.datetime) -> None:
     old_st = wh.read("dim_station")
     new_st = wh.stage(load_dim_station(staged, old_st), "stations")
     if _changed_rows(old_st, new_st, "station_id", ["station_name", "name_real", "name_seen", "name_trip"])[0]:
-        wh.replace("dim_station", new_st)
+        wh.write("dim_station", new_st.select(*wh.schemas["dim_station"].fieldNames()))
         changed.append("dim_station")
     old_bike = wh.read("dim_bike")
     new_bike = wh.stage(staged.select("bike_id").distinct().join(old_bike, "bike_id", "left_anti"), "bikes")
