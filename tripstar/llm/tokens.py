@@ -5,17 +5,23 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 #: Words whose ids one Python worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 800_000
 
 #: A space with white space on both sides: there a run of white space would be cut in two.
-SPLIT_RUN = re.compile(r"(?<=\s) (?=\s)")
-WHITE = re.compile(r"\s")
+SPLIT_RUN = re.compile(r"\s \s")
+
+#: Byte-level tokenizers write a byte as one printable character: itself where Latin-1 prints it, else one
+#: from 256 on, in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+SPACE = chr(BYTE_LETTERS[32])
 
 
 class TextEncoder:
@@ -38,12 +44,11 @@ class TextEncoder:
             spec = json.load(f)
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (
-            split.get("type") == "ByteLevel" and split.get("use_regex", True)
+            spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True)
             and not split.get("add_prefix_space") and spec.get("normalizer") is None
         )
-        newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.by_word = self.by_word and len(newline) == 1
-        self.newline = newline[0] if newline else 0
+        signs = "\n" + "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+        self.signs = dict(zip(signs, self._encode_whole(list(signs)), strict=True))
         self.known: dict[str, bytes] = {}  # ids of words that follow a space, space included
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -66,19 +71,36 @@ class TextEncoder:
         return first, rest
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words in long lines, one newline between two, and cut the ids apart there."""
-        odd = [w for w in words if not w or WHITE.search(w)]
-        self.known.update(zip(odd, self._encode_whole([" " + w for w in odd]), strict=True))
-        plain = list(set(words).difference(odd))
-        for i in range(0, len(plain), 2000):
-            some = plain[i:i + 2000]
-            line = self.tokenizer.encode_batch_fast(["\n".join(" " + w for w in some)], add_special_tokens=False)
-            ids = np.array(line[0].ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.newline), len(ids)).tolist()
-            raw, start = ids.tobytes(), 0
-            for w, end in zip(some, ends, strict=True):
-                self.known[w] = raw[4 * start:4 * end]
-                start = end + 1
+        """Most words are letters, perhaps with one sign or a line break after them, and are put together
+        from these parts; the tokenizer's splitting rules are only run for the others."""
+        others = []
+        for w in words:
+            ids = self._known_parts(w)
+            if ids is None:
+                others.append(w)
+            else:
+                self.known[w] = ids
+        for i in range(0, len(others), 1000):
+            some = others[i:i + 1000]
+            self.known.update(zip(some, self._encode_whole([" " + w for w in some]), strict=True))
+
+    def _known_parts(self, word: str) -> bytes | None:
+        if word.isalpha():
+            return self._letters(word, SPACE)
+        start, last = word[:-1], word[-1:]
+        if last in self.signs and start.isalpha():
+            return (self.known.get(start) or self._letters(start, SPACE)) + self.signs[last]
+        line, _, new = word.partition("\n")
+        if line and new.isalpha():
+            before = self.known.get(line) or self._known_parts(line)
+            return before and before + self.signs["\n"] + self._letters(new, "")
+        return None
+
+    def _letters(self, letters: str, before: str) -> bytes:
+        """Ids of a run of letters, which the tokenizer never splits before it looks up its merges."""
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = [t.id for t in self.tokenizer.model.tokenize(before + spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
