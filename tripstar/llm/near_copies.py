@@ -6,15 +6,17 @@ signature, which keeps the lowest. Only the lowest few hundred darts of a text a
 signature costs one look at each run of words, and two texts agree in a coordinate with a probability
 that equals their weighted Jaccard similarity.
 
-Texts that agree in a whole band of coordinates are compared: each with one leader of its bucket, run by
-run; those unlike the leader are compared with a new one among themselves, until none is left. So a
-bucket of any size costs about one comparison per text. Links are then joined to classes.
+Texts that agree in a whole band of coordinates share a bucket. Each is compared with one leader of the
+bucket, the text with the most neighbours, so a bucket of any size costs one comparison per text. Texts
+unlike their leader may still resemble each other: they are dealt again into finer buckets, of texts that
+agree in two bands, then in three and four, where only closer ones meet. Links are then joined to classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,13 @@ from tripstar.llm.staging import staged
 RUN, WIDTH, BANDS = 5, 4, 20
 COORDINATES = WIDTH * BANDS
 
+#: How many combinations of that many bands make the buckets of each round. A pair with a similarity of 0.8
+#: shares eight bands on average and so meets several times in every round.
+ROUNDS = ((1, BANDS), (2, 60), (3, 120), (4, 240))
+
+#: Pairs whose signatures agree less are not compared run by run: at 0.8, one pair in 5,000 agrees so little.
+WORTH_COMPARING = 0.15
+
 #: Expected darts per text; one in fifty texts has a coordinate without any and is given twice as many.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 
@@ -122,8 +131,9 @@ def all_signatures(texts: pa.Array) -> np.ndarray:
 
 
 def signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Per document its id, `print` (a hash of the whole signature) and `bands` (one hash each)."""
-    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), *T.StructType.fromDDL("print long, bands array<long>")])
+    """Per document its id, `print` (a hash of the whole signature), `bands` (one hash each) and `marks`
+    (16 bits of each coordinate)."""
+    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), *T.StructType.fromDDL("print long, bands array<long>, marks binary")])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -136,52 +146,77 @@ def signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 whole_print = np.zeros(len(bands), np.uint64)
                 for b in range(BANDS):
                     whole_print = mix(whole_print * np.uint64(31) + bands[:, b])
+                marks = [x.tobytes() for x in bits.reshape(len(bits), -1).astype("<u2")]
                 ends = pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(whole_print.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64)))], names=schema.names)
+                    [batch.column(0), pa.array(whole_print.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64))), pa.array(marks, pa.binary())], names=schema.names)
 
     return docs.select(id_column, text_column).mapInArrow(sign, schema)
 
 
-def similarity(a: str, b: str) -> float:
-    """Weighted Jaccard similarity of the runs of five words of two texts."""
-    x, y = _run_set(a), _run_set(b)
-    both = len(x & y)
-    return both / max(1, len(x) + len(y) - both)
+def similarities(a: pa.Array, b: pa.Array) -> list[float]:
+    """Weighted Jaccard similarity of the runs of five words of two texts, row by row."""
+    def sets(texts: pa.Array) -> list[np.ndarray]:
+        runs, text = word_runs(texts)
+        return np.split(runs, np.searchsorted(text, np.arange(1, len(texts))))
 
-
-@lru_cache(maxsize=64)
-def _run_set(text: str) -> frozenset[int]:
-    return frozenset(word_runs(pa.array([text], pa.string()))[0].tolist())
+    found = []
+    for x, y in zip(sets(a), sets(b)):
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        found.append(both / max(1, len(x) + len(y) - both))
+    return found
 
 
 @F.pandas_udf(T.DoubleType())
 def compared(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype=float)
+    return pd.Series(np.concatenate([similarities(pa.array(a[i:i + 200]), pa.array(b[i:i + 200])) for i in range(0, len(a), 200)] or [[]]))
 
 
-def links(buckets: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of texts in the same bucket that are at least `least` similar, one leader each round."""
-    spark = buckets.sparkSession
-    found, tried = None, None
-    while True:
-        # Another leader in each band, so that texts between two leaders meet both.
-        leader = F.min_by("id", F.xxhash64("band", "id"))
-        leaders = buckets.groupBy("band", "value").agg(leader.alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-        led = staged(buckets.join(leaders, ["band", "value"]).filter("id != leader"), "buckets")
+@F.pandas_udf(T.DoubleType())
+def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The share of equal coordinates of two signatures."""
+    x, y = (np.frombuffer(b"".join(s), "<u2").reshape(-1, COORDINATES) for s in (a, b))
+    return pd.Series((x == y).mean(axis=1))
+
+
+def dealt(texts: DataFrame, bands: int, ways: int) -> DataFrame:
+    """Rows of (bucket, id): texts that agree in `bands` bands at once, for `ways` choices of bands."""
+    every = list(combinations(range(BANDS), bands))
+    chosen = [every[i] for i in np.random.default_rng(bands).permutation(len(every))[:ways]]
+    choices = F.array(*(F.array(*map(F.lit, c)) for c in chosen))
+    keys = F.transform(choices, lambda c: F.xxhash64(c, F.transform(c, lambda b: F.get("bands", b))))
+    return texts.select("id", F.explode(keys).alias("bucket"))
+
+
+def links(signed_texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts that are at least `least` similar."""
+    left, found, tried, texts = signed_texts, None, None, None
+    marks = [signed_texts.select(F.col("id").alias(c), F.col("marks").alias(f"marks_{c}")) for c in "ab"]
+    for bands, ways in ROUNDS:
+        buckets = dealt(left, bands, ways)
+        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+        shared = staged(buckets.join(sizes, "bucket"), "buckets")
+        met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+        leaders = shared.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", F.xxhash64("bucket", "id"))).alias("leader"))
+        led = shared.join(leaders, "bucket").filter("id != leader")
         pairs = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if tried is not None:
-            pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-        judged = pairs.join(left, "a").join(right, "b").select("a", "b", compared("text_a", "text_b").alias("similarity"))
-        judged = staged(judged, "compared")
-        tried = judged if tried is None else tried.union(judged)
-        found = tried.filter(F.col("similarity") >= least).select("a", "b")
-        unlike = tried.filter(F.col("similarity") < least).select("a", "b")
-        pair = [F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")]
-        buckets = staged(led.select("band", "value", "id", *pair).join(unlike, ["a", "b"], "left_semi").select("band", "value", "id"), "unlike")
-        if buckets.isEmpty():
-            return found
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        close = pairs.join(marks[0], "a").join(marks[1], "b").select("a", "b", agreement("marks_a", "marks_b").alias("agreement"))
+        close = staged(close, "agreement")
+        if texts is None:
+            ids = shared.select("id").distinct()
+            texts = staged(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
+        judged = close.filter(F.col("agreement") >= least - WORTH_COMPARING)
+        for c in "ab":
+            judged = judged.join(texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")), c)
+        judged = staged(judged.select("a", "b", compared("text_a", "text_b").alias("similarity")).filter(F.col("similarity") >= least).select("a", "b"), "alike")
+        unlike = close.select("a", "b").join(judged, ["a", "b"], "left_anti")
+        unlike = unlike.select(F.col("a").alias("id")).union(unlike.select("b")).distinct()
+        found = judged if found is None else found.union(judged)
+        tried = close.select("a", "b") if tried is None else tried.union(close.select("a", "b"))
+        left = staged(left.join(unlike, "id", "left_semi"), "unlike")
+    return found
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -208,13 +243,9 @@ def near_copies(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id",
     null ones included, are equal to each other. Repeated rows are in the same class, each with its row.
     """
     prints = staged(signed(docs, id_column, text_column), "signatures")
-    firsts = staged(prints.groupBy("print").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.count("*").alias("copies")), "distinct")
-    buckets = firsts.select("id", F.posexplode("bands").alias("band", "value"))
-    shared = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    buckets = staged(buckets.join(shared, ["band", "value"]), "shared")
+    firsts = staged(prints.groupBy("print").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("marks").alias("marks"), F.count("*").alias("copies")), "distinct")
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    texts = staged(texts.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
-    labels = components(links(buckets, texts, least))
+    labels = components(links(firsts.select("id", "bands", "marks").filter("id is not null"), texts, least))
     classes = staged(firsts.select("print", "id", "copies").join(labels, "id", "left").select("print", "copies", F.coalesce("label", "id").alias("class_id")), "classes")
     sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     classes = staged(classes.drop("copies").join(sizes, "class_id"), "sized")

@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 
 #: Words whose ids one Python worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 
 #: A space with white space on both sides: there a run of white space would be cut in two.
 SPLIT_RUN = re.compile(r"\s \s")
