@@ -34,7 +34,7 @@ COORDINATES = WIDTH * BANDS
 
 #: How many combinations of that many bands make the buckets of each round. A pair with a similarity of 0.8
 #: shares eight bands on average and so meets several times in every round.
-ROUNDS = ((1, BANDS), (2, 60), (3, 120), (4, 240))
+ROUNDS = ((1, BANDS), (2, 60), (3, 120), (4, 120), (4, 120))
 
 #: Pairs whose signatures agree less are not compared run by run: at 0.8, one pair in 5,000 agrees so little.
 WORTH_COMPARING = 0.15
@@ -179,21 +179,22 @@ def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((x == y).mean(axis=1))
 
 
-def dealt(texts: DataFrame, bands: int, ways: int) -> DataFrame:
-    """Rows of (bucket, id): texts that agree in `bands` bands at once, for `ways` choices of bands."""
+def dealt(texts: DataFrame, bands: int, ways: int, turn: int) -> DataFrame:
+    """Rows of (bucket, id): texts that agree in `bands` bands at once, for `ways` choices of bands,
+    other ones each turn."""
     every = list(combinations(range(BANDS), bands))
-    chosen = [every[i] for i in np.random.default_rng(bands).permutation(len(every))[:ways]]
+    chosen = [every[i] for i in np.random.default_rng(turn).permutation(len(every))[:ways]]
     choices = F.array(*(F.array(*map(F.lit, c)) for c in chosen))
     keys = F.transform(choices, lambda c: F.xxhash64(c, F.transform(c, lambda b: F.get("bands", b))))
     return texts.select("id", F.explode(keys).alias("bucket"))
 
 
-def links(signed_texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of texts that are at least `least` similar."""
+def linked(signed_texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """`id` and `label` of the texts that links of at least `least` similarity connect to others."""
     left, found, tried, texts = signed_texts, None, None, None
     marks = [signed_texts.select(F.col("id").alias(c), F.col("marks").alias(f"marks_{c}")) for c in "ab"]
-    for bands, ways in ROUNDS:
-        buckets = dealt(left, bands, ways)
+    for turn, (bands, ways) in enumerate(ROUNDS):
+        buckets = dealt(left, bands, ways, turn)
         sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
         shared = staged(buckets.join(sizes, "bucket"), "buckets")
         met = shared.groupBy("id").agg(F.sum("n").alias("met"))
@@ -211,12 +212,17 @@ def links(signed_texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
         for c in "ab":
             judged = judged.join(texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")), c)
         judged = staged(judged.select("a", "b", compared("text_a", "text_b").alias("similarity")).filter(F.col("similarity") >= least).select("a", "b"), "alike")
-        unlike = close.select("a", "b").join(judged, ["a", "b"], "left_anti")
-        unlike = unlike.select(F.col("a").alias("id")).union(unlike.select("b")).distinct()
         found = judged if found is None else found.union(judged)
         tried = close.select("a", "b") if tried is None else tried.union(close.select("a", "b"))
+        labels = components(found)
+        # Where links already join all texts of a bucket, no other link there can change a class.
+        label = F.coalesce("label", "id")
+        open_ = shared.join(labels, "id", "left").groupBy("bucket").agg(F.min(label).alias("low"), F.max(label).alias("high")).filter("low != high")
+        unlike = close.select("a", "b").join(judged, ["a", "b"], "left_anti")
+        unlike = unlike.select(F.col("a").alias("id")).union(unlike.select("b"))
+        unlike = unlike.join(shared.join(open_, "bucket", "left_semi"), "id", "left_semi").distinct()
         left = staged(left.join(unlike, "id", "left_semi"), "unlike")
-    return found
+    return labels
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -245,7 +251,7 @@ def near_copies(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id",
     prints = staged(signed(docs, id_column, text_column), "signatures")
     firsts = staged(prints.groupBy("print").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("marks").alias("marks"), F.count("*").alias("copies")), "distinct")
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    labels = components(links(firsts.select("id", "bands", "marks").filter("id is not null"), texts, least))
+    labels = linked(firsts.select("id", "bands", "marks").filter("id is not null"), texts, least)
     classes = staged(firsts.select("print", "id", "copies").join(labels, "id", "left").select("print", "copies", F.coalesce("label", "id").alias("class_id")), "classes")
     sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     classes = staged(classes.drop("copies").join(sizes, "class_id"), "sized")
