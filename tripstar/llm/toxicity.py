@@ -9,7 +9,6 @@ high grades learn from the common low ones. The reported score is the expected g
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.samples import labelled_sample
+from tripstar.llm.staging import staged
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -45,54 +45,44 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - at, -500, 500)))
 
 
-def graded(features: list[set[str]], toxic: np.ndarray, grades: int = 3) -> np.ndarray:
+def choose_features(sample: DataFrame, limit: int) -> list[tuple[str, bool]]:
+    """Of rows with `label` and an array `features`, up to `limit` features by how much their frequency
+    differs between label 0 and the others (chi-square), and whether each marks the others, being ten
+    times as frequent there."""
+    bad = F.col("label") > 0
+    n, n_bad = sample.agg(F.count("*"), F.count(F.when(bad, 1))).first()
+    counts = sample.select(bad.alias("bad"), F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("c"), F.count(F.when(F.col("bad"), 1)).alias("b")).filter("c >= 5")
+    expected = F.col("c") * n_bad / max(n, 1)
+    spread = expected * (1 - n_bad / max(n, 1)) * (1 - F.col("c") / max(n, 1)) + 1e-9
+    marks = F.col("b") * max(n - n_bad, 1) > 10 * (F.col("c") - F.col("b") + 0.5) * max(n_bad, 1)
+    best = counts.select("feature", ((F.col("b") - expected) ** 2 / spread).alias("score"), marks.alias("marks"))
+    return [(r["feature"], r["marks"]) for r in best.filter("score > 10").orderBy(F.desc("score"), "feature").limit(limit).collect()]
+
+
+def graded(hits: np.ndarray, toxic: np.ndarray, grades: int = 3) -> np.ndarray:
     """Grades for labels that only say whether a text is toxic.
 
-    Toxic texts are ranked by how many features they hold that mark toxic texts in the sample (ten
-    times as frequent there as in others) and split into `grades` groups of about equal size.
+    Toxic texts are ranked by `hits`, how many features they hold that mark toxic texts, and split into
+    `grades` groups of about equal size.
     """
-    bad, good = Counter(), Counter()
-    for f, t in zip(features, toxic):
-        (bad if t else good).update(f)
-    n_bad, n_good = max(1, int(toxic.sum())), max(1, int((toxic == 0).sum()))
-    marked = {f for f, n in bad.items() if n >= 5 and n / n_bad > 10 * (good[f] + 0.5) / n_good}
-    hits = np.array([len(marked & f) for f in features])
-    grade = np.zeros(len(features), int)
-    if toxic.any():
+    grade = np.zeros(len(hits), int)
+    if (toxic > 0).any():
         cuts = np.quantile(hits[toxic > 0], np.arange(1, grades) / grades)
         grade[toxic > 0] = 1 + (hits[toxic > 0, None] > cuts).sum(axis=1)
     return grade
 
 
-def choose_features(features: list[set[str]], grade: np.ndarray, limit: int) -> list[str]:
-    """The features whose frequency differs most between grade 0 and the others, by chi-square."""
-    n, n_bad = len(features), int((grade > 0).sum())
-    bad, every = Counter(), Counter()
-    for f, g in zip(features, grade):
-        every.update(f)
-        if g:
-            bad.update(f)
-    kept = [f for f, c in every.items() if c >= 5]
-    c, b = np.array([every[f] for f in kept], float), np.array([bad[f] for f in kept], float)
-    expected = c * n_bad / max(n, 1)
-    spread = expected * (1 - n_bad / max(n, 1)) * (1 - c / max(n, 1)) + 1e-9
-    score = (b - expected) ** 2 / spread
-    order = np.argsort(-score, kind="stable")[:limit]
-    return [kept[i] for i in order if score[i] > 10]
-
-
-def fit_severity(features: list[set[str]], grade: np.ndarray, max_features: int = 2000, steps: int = 800, penalty: float = 3e-5) -> SeverityModel:
+def fit_severity(names: list[str], columns: list[list[int]], grade: np.ndarray, steps: int = 800, penalty: float = 3e-5) -> SeverityModel:
     """Maximum likelihood of the ordered grades with an L2 penalty, by gradient steps.
 
+    `columns` has the numbers of the features in `names` that each text holds.
     With a single grade in the sample every text gets that grade.
     """
     values = np.unique(grade)
     top = int(grade.max()) if len(grade) else 0
     if len(values) < 2:
         return SeverityModel({}, tuple(np.where(np.arange(max(top, 1)) < top, -20.0, 20.0)))
-    names = choose_features(features, grade, max_features)
-    at = {f: i for i, f in enumerate(names)}
-    columns = [[at[f] for f in at.keys() & x] for x in features]
     rows = np.repeat(np.arange(len(columns)), [len(x) for x in columns])
     cols = np.array([i for x in columns for i in x], int)
     share = np.clip(np.array([(grade <= j).mean() for j in range(top)]), 1e-3, 1 - 1e-3)
@@ -114,16 +104,26 @@ def fit_severity(features: list[set[str]], grade: np.ndarray, max_features: int
     return SeverityModel({f: float(x) for f, x in zip(names, p) if abs(x) > 1e-3}, tuple(p[k:].tolist()))
 
 
-def train_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = 8000, id_column: str = "doc_id", text_column: str = "text") -> SeverityModel:
+def train_severity(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = 8000, max_features: int = 2000,
+    id_column: str = "doc_id", text_column: str = "text",
+) -> SeverityModel:
     """Fit the model on up to `limit` labelled documents; a label of two values is graded first.
 
     Copies of a text count once. Without any labelled document no text is toxic.
     """
-    sample = labelled_sample(docs, labels, label, limit, id_column, text_column)
-    words = F.udf(lambda text: sorted(text_features(text)), "array<string>")
-    rows = sample.dropDuplicates(["text"]).select(words("text").alias("words"), "label").toPandas()
-    features, grade = [set(x) for x in rows["words"]], rows["label"].to_numpy(int)
-    return fit_severity(features, graded(features, grade) if len(grade) and grade.max() <= 1 else grade)
+    extract = F.udf(lambda text: sorted(text_features(text)), "array<string>")
+    sample = labelled_sample(docs, labels, label, limit, id_column, text_column).dropDuplicates(["text"])
+    sample = staged(sample.select("label", extract("text").alias("features")), "severity-sample")
+    chosen = choose_features(sample, max_features)
+    at = {f: i for i, (f, _) in enumerate(chosen)}
+    number = F.udf(lambda features: [at[f] for f in features if f in at], "array<int>")
+    rows = sample.select("label", number("features").alias("columns")).collect()  # `limit` rows at most
+    columns, grade = [r["columns"] for r in rows], np.array([r["label"] for r in rows], int)
+    if len(grade) and grade.max() <= 1:
+        marks = np.array([m for _, m in chosen], int)
+        grade = graded(np.array([marks[c].sum() if c else 0 for c in columns]), grade)
+    return fit_severity([f for f, _ in chosen], columns, grade)
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
