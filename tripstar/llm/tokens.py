@@ -14,6 +14,9 @@ import numpy as np
 #: Words whose ids one Python worker remembers before it starts afresh (about 200 bytes each).
 REMEMBERED_WORDS = 600_000
 
+#: Texts whose words are held in memory at a time.
+TEXTS_AT_ONCE = 250
+
 #: A space with white space on both sides: there a run of white space would be cut in two.
 SPLIT_RUN = re.compile(r"\s \s")
 
@@ -53,6 +56,9 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, the end id last; a null text is empty."""
+        return [ids for i in range(0, len(texts), TEXTS_AT_ONCE) for ids in self._encode_some(texts[i:i + TEXTS_AT_ONCE])]
+
+    def _encode_some(self, texts: list[str | None]) -> list[bytes]:
         split = [self._words(t or "") for t in texts]
         heads = self._encode_whole([head for head, _ in split])
         words = set().union(*(rest for _, rest in split))
