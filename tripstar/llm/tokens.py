@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 
 #: Words whose ids one Python worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 #: Texts whose words are held in memory at a time.
 TEXTS_AT_ONCE = 250
