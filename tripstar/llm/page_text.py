@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,10 @@ NOT_ARTICLE = frozenset(
     "newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class _Open:
     """An element whose end has not come yet."""
 
@@ -54,7 +59,7 @@ class PageReader(HTMLParser):
         self.template = template
         self.blocks: list[tuple[bool, str]] = []
         self.line: list[str] = []
-        self.elements: set[int] = set()
+        self.elements: dict[int, tuple[int, int]] = {}  # hash: its first text block, and the one after it
         self.stack = [_Open("", 0, False, False)]
 
     def read(self, html: str | None) -> PageReader:
@@ -70,8 +75,15 @@ class PageReader(HTMLParser):
         main = [t for inside, t in self.blocks if inside]
         return " ".join(main or [t for _, t in self.blocks])
 
-    def longest(self) -> str:
-        return max((t for _, t in self.blocks), key=len, default="")
+    def surroundings(self) -> dict[int, int]:
+        """For each element, and for none (0), a hash of the longest text block outside of it."""
+        def longer(a: str, b: str) -> str:
+            return max(a, b, key=len)
+
+        texts = [t for _, t in self.blocks]
+        before = list(accumulate(texts, longer, initial=""))
+        after = list(accumulate(reversed(texts), longer, initial=""))[::-1]
+        return {key: _hash(longer(before[a], after[b])) for key, (a, b) in ({0: (0, 0)} | self.elements).items()}
 
     def _flush(self) -> None:
         text = " ".join("".join(self.line).split())
@@ -116,14 +128,14 @@ class PageReader(HTMLParser):
             self._flush()
         self.stack.pop()
         above = self.stack[-1]
-        key = int.from_bytes(blake2b("\x00".join(done.seen).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+        key = _hash("\x00".join(done.seen))
         above.seen.append(str(key))
         above.chars += done.chars
         above.linked += done.chars if done.tag == "a" else done.linked
         whole = done.tag in MAIN or done.tag in ("html", "body", "head")
         if done.tag in INLINE or whole or not done.chars or (done.main and 2 * done.linked < done.chars):
             return
-        self.elements.add(key)
+        self.elements[key] = done.blocks, len(self.blocks)
         if key in self.template:
             del self.blocks[done.blocks:]
 
@@ -144,7 +156,8 @@ def host(url: Column) -> Column:
 def site_templates(pages: DataFrame, least: int, share: float, url_column: str, html_column: str) -> DataFrame:
     """Per host, the hashes of elements that recur on at least `least` pages and a `share` of all pages.
 
-    Pages with the same longest block are copies of one article and count once. As each element recurs on
+    Pages count once for an element if the longest text block around it is the same: they are copies of
+    one article. As each element recurs on
     a share of its site's pages, a site has no more of them than a page has elements, over that share.
     """
     schema = "host string, page long, element long"
@@ -153,12 +166,10 @@ def site_templates(pages: DataFrame, least: int, share: float, url_column: str,
         for batch in batches:
             hosts, pages_, found = [], [], []
             for name, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                page = PageReader().read(html)
-                copy = int.from_bytes(blake2b(page.longest().encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-                keys = [0, *page.elements]  # 0 stands for the page itself
-                hosts += [name] * len(keys)
-                pages_ += [copy] * len(keys)
-                found += keys
+                around = PageReader().read(html).surroundings()
+                hosts += [name] * len(around)
+                pages_ += around.values()
+                found += around.keys()
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages_, pa.int64()), pa.array(found, pa.int64())], names=["host", "page", "element"])
 
     seen = pages.select(host(F.col(url_column)).alias("host"), html_column).mapInArrow(elements, schema)
