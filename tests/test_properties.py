@@ -56,3 +56,10 @@ def test_detail_times_do_not_shift_in_a_daylight_saving_zone(spark):
         assert (r.start_time, r.end_time) == ("03/10/2019 02:30", "03/10/2019 02:40")
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
+
+
+def test_mean_stays_exact_for_millions_of_trips(spark):
+    rows = [(n * 80033 // 100 + d, n) for n in (2_000_003, 10**9 + 7, 10**10) for d in (-1, 0, 1, n // 200, n // 200 + 1)]
+    df = spark.createDataFrame(rows, "total long, n long")
+    got = df.select("total", "n", rounded_mean(F.col("total"), F.col("n")).alias("mean")).collect()
+    assert all(r["mean"] == ((r["total"] * 200 + r["n"]) // (2 * r["n"])) / 100 for r in got)

@@ -58,9 +58,22 @@ def test_replayed_micro_batch_is_applied_once(spark):
     rows = [("5", "600", "7001", "06/01/2021 08:00", "A", "7002", None, "B", "11", "Annual Member", None,
              "2021/Ridership-2021-06.csv")]
     batch = spark.createDataFrame(rows, RAW_STAGED_SCHEMA)
-    merge = _merge_micro_batch(wh, dt.datetime(2024, 10, 1))
+    merge = _merge_micro_batch(wh, lambda: "made-up-stream", dt.datetime(2024, 10, 1))
     merge(batch, 0)
     first = sorted(tuple(r) for r in wh.read("fact_trip").collect())
     merge(batch, 0)  # the same epoch again, as after a restart before the commit
     assert sorted(tuple(r) for r in wh.read("fact_trip").collect()) == first
     assert wh.read("change_log").count() == 1
+
+
+def test_two_folders_with_checkpoints_of_their_own_and_a_dropped_fact(spark):
+    # Made-up trips; both streams count their epochs from 0.
+    wh = Warehouse(spark, scratch_path(spark, "wh-two-streams"))
+    for trip in (1, 2):
+        landing = local(scratch_path(spark, "landing-two"))
+        land(landing, "2021/Ridership-2021-06.csv", [
+            f"{trip},600,7001,06/01/2021 08:00,Alpha St,7002,06/01/2021 08:10,Beta Ave,11,Annual Member,"], 1_700_000_000)
+        ingest_new_files(spark, landing, wh, scratch_path(spark, "ckpt-two"), at=dt.datetime(2024, 10, 1))
+    assert sorted(r.source_id for r in wh.read("fact_trip").collect()) == [1, 2]
+    wh.drop_tables(["fact_trip"])
+    assert wh.read("fact_trip").count() == 0

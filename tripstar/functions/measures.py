@@ -21,7 +21,8 @@ def rounded_mean(total: Column, n: Column, digits: int = 2) -> Column:
     total = total.cast("decimal(38,0)")
     n = n.cast("decimal(38,0)")
     scale = 10 ** digits
-    q = F.floor((total * (2 * scale) + n) / (n * 2)).cast("long")
+    # Integer division: a decimal quotient would be rounded before it is cut off.
+    q = F.call_function("div", total * (2 * scale) + n, n * 2).cast("long")
     if digits == 0:
         return q
     return q.cast("double") / scale

@@ -22,7 +22,6 @@ from tripstar.functions.timekeys import (
     season_of_month,
     season_year,
 )
-from tripstar.operators.joins import broadcast_if_small
 from tripstar.plans.star import Star, with_user_type_name
 
 WEEKEND_DAYS = (1, 7)  # Sunday and Saturday, with Sunday = 1
@@ -217,7 +216,7 @@ def holiday_duration(star: Star, calendar: DataFrame, kind: str = "holiday") ->
     """Mean duration per user type on holidays against other days."""
     hol = distinct_days(calendar, kind).select(F.col("day").alias("_hday"), F.lit(True).alias("_hol"))
     f = with_user_type_name(star).withColumn("_day", key_date(F.col("start_time_id")))
-    j = f.join(broadcast_if_small(hol), f["_day"] == hol["_hday"], "left")
+    j = f.join(hol, f["_day"] == hol["_hday"], "left")
     t = _totals(j, "user_type_name", F.coalesce(F.col("_hol"), F.lit(False)).alias("on_holiday"))
     return _mean2(t).select("user_type_name", "on_holiday", "trip_count", "avg_duration")
 

@@ -1,9 +1,7 @@
 """Joins between the fact and its dimensions.
 
 Catalyst picks the algorithm; with adaptive execution a dimension whose
-shuffled size turns out small is broadcast at runtime. A broadcast is forced
-only through `broadcast_if_small`, which first proves the row count is under
-a bound and otherwise leaves the join to a shuffle.
+shuffled size turns out small is broadcast at runtime.
 """
 
 from __future__ import annotations
@@ -11,17 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`broadcast(df)` if it holds at most `max_rows` rows, else `df` unchanged.
-
-    The check reads at most max_rows + 1 rows, so it stays cheap on a large input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_dim(fact: DataFrame, dim: DataFrame, fk: str, pk: str | None = None,
              role: str | None = None, how: str = "inner") -> DataFrame:

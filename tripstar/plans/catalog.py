@@ -55,21 +55,21 @@ def star_of(spark: SparkSession, data_dir: str, shared: bool = False) -> Star:
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     # A few rows per year: no point spreading the scan.
-    return read_table(spark, data_dir, "calendar_days", spread=False)
+    return read_table(spark, data_dir, "calendar_days")
 
 
 # ------------------------------------------------------------------ raw rows
 
 def read_zipped_csv(spark, data_dir):
-    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives", spread=False), "v2")
+    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives"), "v2")
 
 
 def read_trips_csv_v1(spark, data_dir):
-    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives", spread=False), "v1")
+    return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives"), "v1")
 
 
 def preview_raw(spark, data_dir):
-    return R.preview(read_table(spark, data_dir, "ridership", spread=False), 9)
+    return R.preview(read_table(spark, data_dir, "ridership"), 9)
 
 
 def split_rejects(spark, data_dir):

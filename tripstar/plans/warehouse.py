@@ -215,7 +215,11 @@ class Warehouse:
     def drop_tables(self, names: list[str]) -> None:
         """Drop tables by replacing them with empty ones (their files are Spark's to remove)."""
         for n in names:
-            if n in self.schemas:
+            if n in PARTITIONED:
+                # Overwriting with no rows would leave every partition in place.
+                months = self.read(n).select(*PARTITIONED[n]).distinct().collect()
+                self.empty_partitions(n, [tuple(m) for m in months])
+            elif n in self.schemas:
                 self.write(n, self._empty(n))
 
     def touch(self, tables: list[str], at: dt.datetime) -> None:

@@ -6,8 +6,8 @@ the files that arrived since. Each micro-batch is merged into the warehouse
 by `run_batch` (the same tables as a batch load), with the file name ranked
 first when de-duplicating so that the latest file wins.
 
-Exactly once: a micro-batch replayed after a failure carries the same epoch
-id. A batch already merged completely is skipped; a batch interrupted
+Exactly once: a micro-batch replayed after a failure carries the same stream
+and epoch id. A batch already merged completely is skipped; a batch interrupted
 midway is merged again (merging is idempotent) and, because its change set
 may have been logged twice, the stored summaries are recomputed completely
 instead of incrementally.
@@ -16,6 +16,8 @@ instead of incrementally.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +42,15 @@ def trip_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return df.select(*TRIP_FIELDS, F.regexp_extract(path, r"([^/]+/[^/]+)$", 1).alias("source_file"))
 
 
-def _merge_micro_batch(wh: Warehouse, at: dt.datetime | None):
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it set up its checkpoint; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def _merge_micro_batch(wh: Warehouse, stream_id: Callable[[], str], at: dt.datetime | None):
     def merge(df: DataFrame, epoch_id: int) -> None:
-        batch_id = f"stream-{epoch_id}"
+        # Each checkpoint counts its epochs from 0, so the epoch alone does not name a batch.
+        batch_id = f"stream-{stream_id()}-{epoch_id}"
         done = f"{wh.root}/_batches/done/batch_id={batch_id}"
         started = f"{wh.root}/_batches/started/batch_id={batch_id}"
         if wh.exists(done):
@@ -66,7 +74,7 @@ def ingest_new_files(spark: SparkSession, landing: str, wh: Warehouse, checkpoin
                      available_now: bool = True):
     """Start the intake; with `available_now` it takes what has landed and stops."""
     stream = trip_file_stream(spark, landing, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_merge_micro_batch(wh, at)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_merge_micro_batch(wh, lambda: _query_id(spark, checkpoint), at)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     q = writer.start()
     if available_now:
