@@ -76,14 +76,14 @@ class PageReader(HTMLParser):
         return " ".join(main or [t for _, t in self.blocks])
 
     def surroundings(self) -> dict[int, int]:
-        """For each element, and for none (0), a hash of the longest text block outside of it."""
+        """For each element a hash of the longest text block outside of it; for 0 one of the whole text."""
         def longer(a: str, b: str) -> str:
             return max(a, b, key=len)
 
         texts = [t for _, t in self.blocks]
         before = list(accumulate(texts, longer, initial=""))
         after = list(accumulate(reversed(texts), longer, initial=""))[::-1]
-        return {key: _hash(longer(before[a], after[b])) for key, (a, b) in ({0: (0, 0)} | self.elements).items()}
+        return {0: _hash(" ".join(texts))} | {key: _hash(longer(before[a], after[b])) for key, (a, b) in self.elements.items()}
 
     def _flush(self) -> None:
         text = " ".join("".join(self.line).split())
