@@ -2,8 +2,8 @@
 
 Jobs that stage data (surrogate-key numbering, checkpoints, scratch
 warehouses for one-off reports) write under the cluster's shared checkpoint
-folder, read from `spark.checkpoint.dir`. Only when the session has none, as
-in a local test run, is a fresh folder created for it.
+folder, read from `spark.checkpoint.dir`. Only a local session may go without
+one; a fresh folder is then created for it.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
