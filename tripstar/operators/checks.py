@@ -162,4 +162,11 @@ def offending_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 class ConstraintViolation(RuntimeError):
-    """Raised when a load would write rows that break a warehouse constraint."""
+    """Raised when a load would write rows that break a warehouse constraint.
+
+    `rows` holds the offending rows per broken check, for inspection.
+    """
+
+    def __init__(self, message: str, rows: dict[str, DataFrame] | None = None):
+        super().__init__(message)
+        self.rows = rows or {}

@@ -1,40 +1,13 @@
-"""Merges on plain Parquet, written as joins.
-
-Parquet tables have no MERGE, UPDATE or DELETE, so each merge flavour of the
-warehouse is a join: insert-only (`insert_missing`), overwrite-on-match
-(`upsert`) and compare-then-update (`merge_changes`), which also tags every
-row so the caller can rewrite only what changed and emit a change set.
-"""
+"""What a merge does with a row, and how two versions of a row are told apart."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INSERT, UPDATE, UNCHANGED, KEPT = "insert", "update", "unchanged", "kept"
-
-
-def insert_missing(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Target plus the source rows whose keys it lacks (never overwrites)."""
-    new = source.join(target.select(*keys), keys, "left_anti")
-    return target.unionByName(new)
-
-
-def new_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Source rows whose keys the target lacks (the `left_anti` half of an existence probe)."""
-    return source.join(target.select(*keys).distinct(), keys, "left_anti")
-
-
-def known_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Source rows whose keys the target holds (the `left_semi` half of an existence probe)."""
-    return source.join(target.select(*keys), keys, "left_semi")
-
-
-def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Every matching target row is replaced by the source row; the rest are inserted."""
-    return target.join(source.select(*keys), keys, "left_anti").unionByName(source)
+INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
 
 
 def differs(left: Iterable[Column], right: Iterable[Column]) -> Column:
@@ -43,40 +16,3 @@ def differs(left: Iterable[Column], right: Iterable[Column]) -> Column:
     for a, b in zip(left, right):
         cond = cond | ~a.eqNullSafe(b)
     return cond
-
-
-def merge_changes(target: DataFrame, source: DataFrame, keys: list[str], compare: list[str]) -> DataFrame:
-    """Full outer merge that never deletes.
-
-    Output has every target and source column under its name (source values
-    where the source has the key and a compared column differs or the key is
-    new, target values otherwise), plus `_change`: insert, update, unchanged
-    (a source row equal on `compare`) or kept (a target row the source lacks),
-    and `_old_*` copies of the compared target columns for change sets.
-    """
-    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in target.columns if c not in keys],
-                      F.lit(True).alias("_in_t"))
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in source.columns if c not in keys],
-                      F.lit(True).alias("_in_s"))
-    j = t.join(s, keys, "full_outer")
-    in_t = F.col("_in_t").isNotNull()
-    in_s = F.col("_in_s").isNotNull()
-    changed = differs([F.col(f"_t_{c}") for c in compare], [F.col(f"_s_{c}") for c in compare])
-    change = (
-        F.when(in_s & ~in_t, INSERT)
-        .when(in_s & changed, UPDATE)
-        .when(in_s, UNCHANGED)
-        .otherwise(KEPT)
-    )
-    take_s = change.isin(INSERT, UPDATE)
-    value_cols = [c for c in target.columns if c not in keys]
-    for c in source.columns:
-        if c not in keys and c not in value_cols:
-            value_cols.append(c)
-    out = []
-    for c in value_cols:
-        tc = F.col(f"_t_{c}") if c in target.columns else F.lit(None)
-        sc = F.col(f"_s_{c}") if c in source.columns else F.lit(None)
-        out.append(F.when(take_s, sc).otherwise(tc).alias(c))
-    olds = [F.col(f"_t_{c}").alias(f"_old_{c}") for c in target.columns if c not in keys]
-    return j.select(*keys, *out, change.alias("_change"), *olds)

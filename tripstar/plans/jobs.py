@@ -4,29 +4,32 @@
 
 1. create missing tables; quarantine rows wider than the declared widths;
 2. stage the batch as text, clean it and keep one row per trip id;
-3. insert unseen minutes into dim_time and unseen names into dim_user_type
-   (ids never change), recompute the station and bike dimensions by their
-   stored ranks;
-4. classify the batch against the fact (insert, update, unchanged), give new
-   trips fresh fact ids, log the signed change set;
-5. check keys, ranges and references of what is about to be written, then
-   rewrite only the months the batch touches, old and new;
-6. stamp the data dictionary with the batch time for every table that changed.
-
-Reloading the same batch, or an empty one, finds nothing to change.
+3. find unseen minutes for dim_time and unseen names for dim_user_type (ids
+   never change), recompute the station and bike dimensions by their stored
+   ranks;
+4. classify the batch against the fact (insert, update, unchanged) and give new
+   trips fresh fact ids;
+5. check keys, ranges and references of what is about to be written; a
+   violation stops the load before any table but the staging one changes;
+6. note that stored summaries fall behind, stamp the data dictionary with the
+   batch time for every table that changes, log the signed change set, write the
+   dimensions and rewrite only the months the batch touches, old and new.
+
+Reloading the same batch, or an empty one, finds nothing to change. A load that
+stopped at any point is simply run again: rejects and changes are stored per
+batch and replaced, and summaries that may have missed a step are recomputed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.operators import summaries as M
-from tripstar.operators.checks import ConstraintViolation, constraint_report
+from tripstar.operators.checks import ConstraintViolation, constraint_report, offending_rows
 from tripstar.operators.clean import clean_strict, clean_trips, split_rejects
 from tripstar.operators.dedupe import dedupe_trips
 from tripstar.operators.dims import build_dim_time, load_dim_bike, load_dim_station, load_dim_user_type
@@ -103,81 +106,93 @@ def _months_holding(fact: DataFrame, trips: DataFrame) -> DataFrame:
     return fact.filter(ym.isin(*[y * 100 + m for y, m in months]))
 
 
-def _gate(tables: dict[str, DataFrame], reference_dims: dict[str, DataFrame] | None = None) -> None:
+def _gate(tables: dict[str, DataFrame], reference_dims: dict[str, DataFrame]) -> None:
+    """Raise if any row of `tables` breaks a constraint; the error carries the rows."""
     report = constraint_report(tables, reference_dims).filter(F.col("violations") > 0).collect()
     if report:
-        raise ConstraintViolation("; ".join(f"{r.check} {r.table_name}.{r.column_name}: {r.violations}"
-                                            for r in report))
+        broken = {f"{r.check}:{r.table_name}" for r in report}
+        rows = offending_rows({**reference_dims, **tables})
+        raise ConstraintViolation(
+            "; ".join(f"{r.check} {r.table_name}.{r.column_name}: {r.violations}" for r in report),
+            {k: df for k, df in rows.items() if ":".join(k.split(":")[:2]) in broken})
+
+
+def _fingerprint(raw: DataFrame) -> str:
+    """A batch id that depends on the delivered rows only, so the same delivery keeps its id."""
+    r = raw.agg(F.count("*"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+    return f"rows-{r[0]}-{abs(int(r[1] or 0)):x}"
 
 
 def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batch_id: str | None = None,
               priority: list[str] | None = None, check: bool = True) -> BatchResult:
     """Load one delivery of raw text rows into the warehouse (see module docstring).
 
-    `priority` lists raw columns that outrank the usual de-duplication order
-    (a streamed batch passes source_file, so the latest file wins).
+    Without a `batch_id` the batch is named after its rows. `priority` lists raw
+    columns that outrank the usual de-duplication order (a streamed batch passes
+    source_file, so the latest file wins). After a `ConstraintViolation` the
+    scratch folders stay, so that its rows can be read, until `wh.cleanup()`.
     """
     at = at or _now()
-    batch_id = batch_id or uuid.uuid4().hex[:12]
-    spark = wh.spark
+    batch_id = batch_id or _fingerprint(raw)
     res = BatchResult(batch_id)
     wh.create_missing(at)
 
     accepted, rejected = split_rejects(raw)
-    rejected = wh.stage(rejected.withColumn("batch_id", F.lit(batch_id)), "rejects")
+    rejected = wh.stage(rejected, "rejects")
     res.rejected = rejected.count()
-    if res.rejected:
-        wh.write("quarantine", rejected, mode="append")
     # The batch never reads the staging table, so it is overwritten directly.
     wh.write("staging", accepted.select(*wh.schemas["staging"].fieldNames()))
     staged = wh.read("staging")
 
     trips = wh.stage(dedupe_trips(clean_trips(staged), priority=priority), "trips")
     if trips.isEmpty():
+        wh.write_batch("quarantine", rejected, batch_id)
         wh.cleanup()
         return res
 
+    appended: dict[str, DataFrame] = {}
+    replaced: dict[str, DataFrame] = {}
     changed: list[str] = []
-    # dim_time: insert only unseen minutes.
+    # dim_time: only unseen minutes.
     old_time = wh.read("dim_time")
     minutes = wh.stage(build_dim_time(trips).join(old_time.select("time_id"), "time_id", "left_anti"), "minutes")
+    minutes = minutes.select(*wh.schemas["dim_time"].fieldNames())
     if not minutes.isEmpty():
-        wh.write("dim_time", minutes.select(*wh.schemas["dim_time"].fieldNames()), mode="append")
-        changed.append("dim_time")
+        appended["dim_time"] = minutes
 
     # dim_user_type: unseen names get the next ids.
     old_ut = wh.read("dim_user_type")
     new_ut = wh.stage(load_dim_user_type(trips, old_ut).join(old_ut.select("user_type_id"), "user_type_id",
                                                            "left_anti"), "user_types")
+    new_ut = new_ut.select("user_type_id", "user_type_name")
     if not new_ut.isEmpty():
-        wh.write("dim_user_type", new_ut.select("user_type_id", "user_type_name"), mode="append")
-        changed.append("dim_user_type")
+        appended["dim_user_type"] = new_ut
+    ut = old_ut.unionByName(new_ut)
+    changed += appended
 
     # dim_station and dim_bike: ranked choice against the stored winners.
+    dims = {"dim_time": old_time.unionByName(minutes), "dim_user_type": ut}
     for name, loader, visible in (("dim_station", load_dim_station, ["station_name"]),
                                   ("dim_bike", load_dim_bike, ["model"])):
         old = wh.read(name)
-        new = wh.stage(loader(trips, old), name)
-        key = wh.schemas[name].fieldNames()[0]
-        any_change, visible_change = _changed_rows(old, new, key, wh.schemas[name].fieldNames()[1:], visible)
+        cols = wh.schemas[name].fieldNames()
+        dims[name] = wh.stage(loader(trips, old), name).select(*cols)
+        any_change, visible_change = _changed_rows(old, dims[name], cols[0], cols[1:], visible)
         if visible_change:
             changed.append(name)
         if any_change:
-            # `new` is already staged apart from the table, so it is written directly.
-            wh.write(name, new.select(*wh.schemas[name].fieldNames()))
+            replaced[name] = dims[name]
 
-    # fact: classify, number new trips, log the change set, rewrite touched months.
-    ut = wh.read("dim_user_type")
-    rows = resolve_fact_keys(trips, ut)
+    # fact: classify the batch and number new trips.
     fact = wh.read("fact_trip")
-    classified = wh.stage(classify_changes(_months_holding(fact, trips), rows, "source_id", FACT_COMPARE,
-                                           fact_period), "classified")
+    classified = wh.stage(classify_changes(_months_holding(fact, trips), resolve_fact_keys(trips, ut), "source_id",
+                                           FACT_COMPARE, fact_period), "classified")
     counts = {r["change"]: r["count"] for r in classified.groupBy("change").count().collect()}
     res.inserted, res.updated = counts.get(INSERT, 0), counts.get(UPDATE, 0)
     res.unchanged = counts.get("unchanged", 0)
     if res.inserted or res.updated:
         first_load = fact.isEmpty()  # nothing to keep, nothing read from the target
-        top = wh.reserve_ids("fact_id", res.inserted, lambda: fact.agg(F.max("fact_id")).first()[0])
+        top = wh.last_id("fact_id", lambda: fact.agg(F.max("fact_id")).first()[0])
         fact_cols = wh.schemas["fact_trip"].fieldNames()
         inserts = assign_surrogate_keys(
             classified.filter(F.col("change") == INSERT).select(*[c for c in fact_cols if c != "fact_id"]),
@@ -185,40 +200,38 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         updates = classified.filter(F.col("change") == UPDATE).select(
             F.col("_old_fact_id").alias("fact_id"), *[c for c in fact_cols if c != "fact_id"])
         new_rows = wh.stage(inserts.select(*fact_cols).unionByName(updates.select(*fact_cols)), "new_facts")
-
-        log = fact_change_set(classified, ut).withColumn("batch_id", F.lit(batch_id))
-        wh.write("change_log", log.select(*wh.schemas["change_log"].fieldNames()), mode="append")
+        if check:
+            # The rows about to be written (keys, ranges, references); dimension keys are
+            # unique by construction (grouped), the user-type names are checked here.
+            _gate({"dim_user_type": ut, "fact_trip": new_rows}, dims)
 
         months_new = new_rows.select("start_year", "start_month")
         months_old = classified.filter(F.col("change") == UPDATE).select(
             F.col("_old_start_year").alias("start_year"), F.col("_old_start_month").alias("start_month"))
         touched = sorted({(r[0], r[1]) for r in months_new.unionByName(months_old).distinct().collect()})
         res.touched_months = touched
-        ym = F.struct("start_year", "start_month")
-        in_touched = ym.isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in touched])
+        changed.append("fact_trip")
+        wh.note_pending(batch_id)
+        wh.store_last_id("fact_id", top + res.inserted)
+        wh.write_batch("change_log", wh.stage(fact_change_set(classified, ut), "changes"), batch_id)
+
+    # Times are stamped first: a rerun finds tables that are already written unchanged.
+    res.changed_tables = changed
+    wh.touch(changed, at)
+    wh.write_batch("quarantine", rejected, batch_id)
+    for name, rows in replaced.items():
+        wh.write(name, rows)
+    for name, rows in appended.items():
+        wh.write(name, rows, mode="append")
+    if res.inserted or res.updated:
         if first_load:
             month_rows = new_rows
         else:
+            in_touched = F.struct("start_year", "start_month").isin(
+                *[F.struct(F.lit(y), F.lit(m)) for y, m in touched])
             keep = fact.filter(in_touched).join(new_rows.select("source_id"), "source_id", "left_anti")
             month_rows = keep.select(*fact_cols).unionByName(new_rows)
-
-        if check:
-            # The rows about to be written (keys, ranges, references); dimension keys are
-            # unique by construction (grouped), the user-type names are checked here.
-            _gate({
-                "dim_user_type": ut,
-                "fact_trip": new_rows,
-            }, reference_dims={
-                "dim_time": wh.read("dim_time"),
-                "dim_station": wh.read("dim_station"),
-                "dim_bike": wh.read("dim_bike"),
-                "dim_user_type": ut,
-            })
         wh.overwrite_months("fact_trip", month_rows, touched, reads_target=not first_load)
-        changed.append("fact_trip")
-
-    res.changed_tables = changed
-    wh.touch(changed, at)
     wh.cleanup()
     return res
 
@@ -231,9 +244,7 @@ def merge_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None,
     logged change set; the other summaries are recomputed by `refresh_complete`.
     """
     res = run_batch(wh, raw, at=at, batch_id=batch_id)
-    stored = [n for n in INCREMENTAL_SUMMARIES if wh.exists(wh.summary_path(n))]
-    if stored and (res.inserted or res.updated):
-        refresh_incremental(wh, res.batch_id, stored)
+    refresh_pending(wh, res.batch_id)
     return res
 
 
@@ -258,27 +269,43 @@ def load_star_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 def refresh_complete(wh: Warehouse, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Recompute the named stored summaries (default: all five) from the stored star."""
+    names = names or list(M.STORED_SUMMARIES)
     star = warehouse_star(wh)
     out = {}
-    for name in names or list(M.STORED_SUMMARIES):
+    for name in names:
         df = M.STORED_SUMMARIES[name](star)
         out[name] = wh.write_summary(name, df, ["year"] if name == "time_trip" else None)
+    if set(stored_incremental(wh)) <= set(names):
+        wh.clear_pending()
     return out
 
 
 INCREMENTAL_SUMMARIES = ["time_trip", "station_route"]
 
 
+def stored_incremental(wh: Warehouse) -> list[str]:
+    return [n for n in INCREMENTAL_SUMMARIES if wh.exists(wh.summary_path(n))]
+
+
+def refresh_pending(wh: Warehouse, batch_id: str) -> None:
+    """Bring the stored incremental summaries up to date if any batch is not in them yet."""
+    stored = stored_incremental(wh)
+    if stored and wh.pending(batch_id) != (0, 0):
+        refresh_incremental(wh, batch_id, stored)
+
+
 def refresh_incremental(wh: Warehouse, batch_id: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Apply one batch's logged change set to stored time_trip and station_route.
 
-    A batch whose change set was applied before falls back to a complete
-    refresh, since adding the same deltas twice would double them.
+    That is right only if this batch alone is missing from them and was written in
+    one go. In every other case (applied before, an earlier batch missing too, a
+    load or refresh that stopped midway) they are recomputed completely.
     """
     names = names or INCREMENTAL_SUMMARIES
-    marker = f"{wh.root}/summaries/_applied/batch_id={batch_id}"
-    if wh.exists(marker):
+    if wh.pending(batch_id) != (1, 1) or set(stored_incremental(wh)) != set(names):
         return refresh_complete(wh, names)
+    # Noted a second time: if this refresh stops midway, the next one starts from the fact.
+    wh.note_pending(batch_id)
     changes = wh.read("change_log").filter(F.col("batch_id") == batch_id)
     out = {}
     if "time_trip" in names:
@@ -288,7 +315,7 @@ def refresh_incremental(wh: Warehouse, batch_id: str, names: list[str] | None =
         out["station_route"] = wh.write_summary(
             "station_route", refresh_station_route(wh.read_summary("station_route"), changes,
                                                    wh.read("dim_station")))
-    wh.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(marker)
+    wh.clear_pending()
     return out
 
 

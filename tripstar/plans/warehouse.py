@@ -5,8 +5,9 @@ Layout under `root`:
     dim_time/ dim_station/ dim_bike/ dim_user_type/     type-1 dimensions
     fact_trip/start_year=Y/start_month=M/               the trip fact
     staging/                                            text rows of the current batch
-    quarantine/                                         rows rejected by width, per batch
-    change_log/                                         signed old/new fact images, per batch
+    quarantine/batch_id=B/                              rows rejected by width
+    change_log/batch_id=B/                              signed old/new fact images
+    pending_refresh/                                    batches that stored summaries lack
     summaries/<name>/                                   stored summaries
     metadata_table/                                     data dictionary: table times
     _work/                                              scratch of a running job
@@ -15,9 +16,9 @@ Parquet has no MERGE, so a batch is merged with joins and only the months it
 touches are rewritten: a month's new content is staged under `_work`, then
 swapped in with a dynamic partition overwrite; a month left without trips is
 emptied with a static partition overwrite of no rows. Dimensions are small
-and are replaced whole. A batch is not atomic: after a failure rerun it (a
-re-merge of the same rows finds them unchanged) and refresh summaries
-completely.
+and are replaced whole. A batch is not atomic: after a failure run it again. It
+replaces what it stored under its batch id, finds written trips unchanged, and
+summaries that may lack a part of it are recomputed.
 """
 
 from __future__ import annotations
@@ -64,6 +65,7 @@ SCHEMAS: dict[str, StructType] = {
                           ("end_time_id", L), ("start_station_id", I), ("end_station_id", I), ("bike_id", I),
                           ("user_type_id", I), ("user_type", S)),
     "sequences": _schema(("name", S), ("last_value", L)),
+    "pending_refresh": _schema(("batch_id", S)),
 }
 
 # The older strict warehouse: natural keys, no week, no model, fact keyed by trip id.
@@ -140,6 +142,26 @@ class Warehouse:
             w = w.partitionBy(*PARTITIONED[name])
         w.parquet(self.path(name))
 
+    def write_batch(self, name: str, df: DataFrame, batch_id: str) -> None:
+        """Store a batch's own rows of a table kept per batch, replacing those it stored before."""
+        path = f"{self.path(name)}/batch_id={batch_id}"
+        if self.exists(path) or not df.isEmpty():
+            df.select(*[c for c in self.schemas[name].fieldNames() if c != "batch_id"]) \
+                .write.mode("overwrite").parquet(path)
+
+    def note_pending(self, batch_id: str) -> None:
+        """Note, before the fact changes, that stored summaries will lack this batch."""
+        self.write("pending_refresh", self.spark.createDataFrame([(batch_id,)], self.schemas["pending_refresh"]),
+                   mode="append")
+
+    def pending(self, batch_id: str) -> tuple[int, int]:
+        """How many notes of missing batches there are, and how many of them name this batch."""
+        r = self.read("pending_refresh").agg(F.count("*"), F.count_if(F.col("batch_id") == batch_id)).first()
+        return int(r[0]), int(r[1])
+
+    def clear_pending(self) -> None:
+        self.write("pending_refresh", self._empty("pending_refresh"))
+
     def work_path(self, label: str) -> str:
         p = f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
         self._made.append(p)
@@ -197,20 +219,19 @@ class Warehouse:
             self.write("metadata_table", add, mode="append")
         return created
 
-    def reserve_ids(self, name: str, count: int, fallback) -> int:
-        """Reserve `count` ids of the counter `name`; returns the last id before them.
+    def last_id(self, name: str, fallback) -> int:
+        """The last id given out by the counter `name`; `fallback()` if it was never stored.
 
-        The counter is stored before the rows that use the ids are written, so
-        a rerun after a failure reserves a fresh range (gaps, never reuse), and
-        no batch has to scan the whole fact for its highest id. `fallback()`
-        gives the starting point of a counter that was never stored.
+        With a stored counter no batch has to scan the whole fact for its highest id.
         """
-        seq = self.read("sequences")
-        last = seq.filter(F.col("name") == name).agg(F.max("last_value")).first()[0]
-        start = int(last) if last is not None else int(fallback() or 0)
-        row = self.spark.createDataFrame([(name, start + count)], self.schemas["sequences"])
-        self.replace("sequences", seq.filter(F.col("name") != name).unionByName(row))
-        return start
+        last = self.read("sequences").filter(F.col("name") == name).agg(F.max("last_value")).first()[0]
+        return int(last) if last is not None else int(fallback() or 0)
+
+    def store_last_id(self, name: str, last: int) -> None:
+        """Store the counter. Done before the rows that use the ids are written, so that a
+        rerun after a failure takes fresh ids (gaps, never reuse)."""
+        row = self.spark.createDataFrame([(name, last)], self.schemas["sequences"])
+        self.replace("sequences", self.read("sequences").filter(F.col("name") != name).unionByName(row))
 
     def drop_tables(self, names: list[str]) -> None:
         """Drop tables by replacing them with empty ones (their files are Spark's to remove)."""

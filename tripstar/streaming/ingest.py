@@ -8,9 +8,8 @@ first when de-duplicating so that the latest file wins.
 
 Exactly once: a micro-batch replayed after a failure carries the same stream
 and epoch id. A batch already merged completely is skipped; a batch interrupted
-midway is merged again (merging is idempotent) and, because its change set
-may have been logged twice, the stored summaries are recomputed completely
-instead of incrementally.
+midway is merged again (merging is idempotent), and stored summaries that may
+lack a part of it are recomputed completely instead of incrementally.
 """
 
 from __future__ import annotations
@@ -22,13 +21,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.plans.jobs import refresh_complete, refresh_incremental, run_batch
+from tripstar.plans.jobs import refresh_pending, run_batch
 from tripstar.plans.warehouse import Warehouse
 from tripstar.sources.schemas import RAW_TRIP_SCHEMA, TRIP_FIELDS
 from tripstar.sources.trip_files import CSV_READ_OPTIONS
 
-STREAM_SUMMARIES = ["time_trip", "station_route"]
-
 
 def trip_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Raw text rows of trip files as they land under `landing/<year>/`."""
@@ -52,19 +49,11 @@ def _merge_micro_batch(wh: Warehouse, stream_id: Callable[[], str], at: dt.datet
         # Each checkpoint counts its epochs from 0, so the epoch alone does not name a batch.
         batch_id = f"stream-{stream_id()}-{epoch_id}"
         done = f"{wh.root}/_batches/done/batch_id={batch_id}"
-        started = f"{wh.root}/_batches/started/batch_id={batch_id}"
         if wh.exists(done):
             return
-        replay = wh.exists(started)
-        marker = wh.spark.createDataFrame([(batch_id,)], "batch_id string")
-        marker.write.mode("overwrite").parquet(started)
         run_batch(wh, df, at=at, batch_id=batch_id, priority=["source_file"])
-        if wh.exists(wh.summary_path(STREAM_SUMMARIES[0])):
-            if replay:
-                refresh_complete(wh, STREAM_SUMMARIES)
-            else:
-                refresh_incremental(wh, batch_id)
-        marker.write.mode("overwrite").parquet(done)
+        refresh_pending(wh, batch_id)
+        wh.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
 
     return merge
 
