@@ -8,7 +8,7 @@ rows and are partitioned by period or station, never over raw facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,7 +22,7 @@ from tripstar.functions.timekeys import (
     season_of_month,
     season_year,
 )
-from tripstar.plans.star import Star, with_user_type_name
+from tripstar.plans.star import Star, trips_in, with_user_type_name
 
 WEEKEND_DAYS = (1, 7)  # Sunday and Saturday, with Sunday = 1
 RUSH_HOURS = (7, 8, 9, 16, 17, 18)
@@ -155,25 +155,28 @@ def event_day_lift(star: Star, calendar: DataFrame, kind: str = "event") -> Data
 
 def station_rank(star: Star) -> DataFrame:
     """Stations ranked each start year by starts plus ends (a round trip counts twice)."""
-    f = star.fact.select(F.col("start_year").alias("year"), "start_station_id", "end_station_id")
-    act = (
-        f.select("year", F.explode(F.array("start_station_id", "end_station_id")).alias("station_id"))
-        .groupBy("year", "station_id").agg(F.count(F.lit(1)).alias("activity"))
-    )
+    ends = F.explode(F.array("start_station_id", "end_station_id")).alias("station_id")
+    f = star.fact.select(F.col("start_year").alias("year"), trips_in(star.fact).alias("n"), ends)
+    act = f.groupBy("year", "station_id").agg(F.sum("n").alias("activity"))
     ranked = act.withColumn("rank", F.rank().over(Window.partitionBy("year").orderBy(F.col("activity").desc())))
     names = star.dim_station.select("station_id", "station_name")
     return ranked.join(names, "station_id").select(
         F.col("year").cast("int"), "station_id", "station_name", "activity", F.col("rank").cast("int"))
 
 
-def peak_congestion(star: Star, rush_hours=RUSH_HOURS) -> DataFrame:
-    """Share of each station's departures in weekday rush hours (Monday-Friday)."""
+def in_rush_hour(rush_hours=RUSH_HOURS) -> Column:
+    """Whether a trip starts in a rush hour from Monday to Friday."""
     k = F.col("start_time_id")
-    wd = F.dayofweek(key_date(k))
-    rush = (wd.between(2, 6)) & key_hour(k).isin(*rush_hours)
+    return F.dayofweek(key_date(k)).between(2, 6) & key_hour(k).isin(*rush_hours)
+
+
+def peak_congestion(star: Star) -> DataFrame:
+    """Share of each station's departures in weekday rush hours (a grouped fact tells them in `rush`)."""
+    n = trips_in(star.fact)
+    rush = F.col("rush") if "rush" in star.fact.columns else in_rush_hour()
     t = star.fact.groupBy(F.col("start_station_id").alias("station_id")).agg(
-        F.count(F.lit(1)).alias("departures"),
-        F.count_if(rush).alias("rush_departures"),
+        F.sum(n).alias("departures"),
+        F.sum(F.when(rush, n).otherwise(0)).alias("rush_departures"),
     )
     names = star.dim_station.select("station_id", "station_name")
     return t.join(names, "station_id").select(
@@ -215,9 +218,11 @@ def user_type_share(star: Star) -> DataFrame:
 def holiday_duration(star: Star, calendar: DataFrame, kind: str = "holiday") -> DataFrame:
     """Mean duration per user type on holidays against other days."""
     hol = distinct_days(calendar, kind).select(F.col("day").alias("_hday"), F.lit(True).alias("_hol"))
-    f = with_user_type_name(star).withColumn("_day", key_date(F.col("start_time_id")))
-    j = f.join(hol, f["_day"] == hol["_hday"], "left")
-    t = _totals(j, "user_type_name", F.coalesce(F.col("_hol"), F.lit(False)).alias("on_holiday"))
+    # Days are joined after grouping: a few rows per date instead of every trip.
+    daily = _totals(with_user_type_name(star), "user_type_name", key_date(F.col("start_time_id")).alias("_day"))
+    t = daily.join(hol, daily["_day"] == hol["_hday"], "left").groupBy(
+        "user_type_name", F.coalesce(F.col("_hol"), F.lit(False)).alias("on_holiday")).agg(
+        F.sum("trip_count").alias("trip_count"), F.sum("total_duration").alias("total_duration"))
     return _mean2(t).select("user_type_name", "on_holiday", "trip_count", "avg_duration")
 
 

@@ -26,16 +26,24 @@ TRIP_COLUMNS = [
 
 
 def dedupe_trips(trips: DataFrame, key: str = "trip_id", order: list[str] | None = None,
-                 priority: list[str] | None = None) -> DataFrame:
+                 priority: list[str] | None = None, through: str | None = None) -> DataFrame:
     """Keep one typed row per `key`, the greatest by `priority` then `order`.
 
     `priority` columns (e.g. the source file of a streamed batch) take
     precedence over the standard order. Rows equal in every ordered column are
     one row; columns outside the order (such as source_file) are dropped.
+
+    `through` names the last ordered column that the caller reads. Later ones
+    cannot change which values win before them, so they are neither compared
+    nor shuffled and are left out of the result.
     """
     order = [c for c in (order or DEDUPE_ORDER) if c in trips.columns]
+    if through:
+        order = order[:order.index(through) + 1]
     priority = priority or []
     fields = priority + order
+    if len(fields) == 1:
+        return trips.groupBy(key).agg(F.max(fields[0]).alias(fields[0]))
     best = trips.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_best"))
     out_cols = [key] + [c for c in TRIP_COLUMNS if c != key and c in order]
     return best.select(*[

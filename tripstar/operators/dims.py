@@ -12,7 +12,7 @@ scan tasks and never gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.timekeys import time_key
@@ -57,18 +57,34 @@ def build_dim_time(trips: DataFrame, with_week: bool = True) -> DataFrame:
     return minutes.select(*time_attributes("ts", with_week))
 
 
-def _station_candidates(trips: DataFrame) -> DataFrame:
-    ends = F.array(
-        F.struct(F.col("start_station_id").alias("station_id"), F.col("start_station_name").alias("name")),
-        F.struct(F.col("end_station_id").alias("station_id"), F.col("end_station_name").alias("name")),
-    )
-    c = trips.select("trip_id", "start_time", F.inline(ends))
-    return c.select(
-        "station_id",
-        (~F.col("name").isin(UNKNOWN, NULL_TEXT)).alias("name_real"),
+def name_candidate(end: str) -> Column:
+    """The name a trip gives its `start` or `end` station, after what ranks it."""
+    name = F.col(f"{end}_station_name")
+    return F.struct(
+        (~name.isin(UNKNOWN, NULL_TEXT)).alias("name_real"),
         F.col("start_time").alias("name_seen"),
         F.col("trip_id").alias("name_trip"),
-        "name",
+        name.alias("name"),
+    )
+
+
+def station_ends(start_name: Column, end_name: Column) -> Column:
+    """Both stations of a row, each with its name candidate, for `F.inline`."""
+    return F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), start_name.alias("candidate")),
+        F.struct(F.col("end_station_id").alias("station_id"), end_name.alias("candidate")),
+    )
+
+
+def choose_station_names(candidates: DataFrame) -> DataFrame:
+    """The station dimension from rows of (station_id, candidate)."""
+    best = candidates.groupBy("station_id").agg(F.max("candidate").alias("b"))
+    return best.select(
+        F.col("station_id").cast("int"),
+        F.when(F.col("b.name_real"), F.col("b.name")).otherwise(F.lit(UNKNOWN)).alias("station_name"),
+        F.col("b.name_real").alias("name_real"),
+        F.col("b.name_seen").alias("name_seen"),
+        F.col("b.name_trip").alias("name_trip"),
     )
 
 
@@ -80,19 +96,11 @@ def load_dim_station(trips: DataFrame, existing: DataFrame | None = None) -> Dat
     real candidate the name is UNKNOWN. `existing` is a stored dimension with
     its rank columns, which then competes with the new candidates.
     """
-    cand = _station_candidates(trips)
+    cand = trips.select(F.inline(station_ends(name_candidate("start"), name_candidate("end"))))
     if existing is not None:
         cand = cand.unionByName(existing.select(
-            "station_id", *STATION_RANK_COLUMNS, F.col("station_name").alias("name")))
-    best = cand.groupBy("station_id").agg(
-        F.max(F.struct("name_real", "name_seen", "name_trip", "name")).alias("b"))
-    return best.select(
-        F.col("station_id").cast("int"),
-        F.when(F.col("b.name_real"), F.col("b.name")).otherwise(F.lit(UNKNOWN)).alias("station_name"),
-        F.col("b.name_real").alias("name_real"),
-        F.col("b.name_seen").alias("name_seen"),
-        F.col("b.name_trip").alias("name_trip"),
-    )
+            "station_id", F.struct(*STATION_RANK_COLUMNS, F.col("station_name").alias("name")).alias("candidate")))
+    return choose_station_names(cand)
 
 
 def load_dim_bike(trips: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -18,23 +18,26 @@ from pyspark.sql.window import Window
 
 from tripstar.functions.measures import rounded_mean
 from tripstar.functions.timekeys import hour_key_parts
-from tripstar.plans.star import Star, with_user_type_id, with_user_type_name
+from tripstar.plans.star import Star, trips_in, with_user_type_id, with_user_type_name
 
 TIME_GRAIN = ["year", "quarter", "month", "day", "week", "weekday", "hour"]
 TEMPORAL_GRAIN = ["year", "month", "hour", "quarter", "weekday"]
 
 
 def hourly_totals(fact: DataFrame) -> DataFrame:
-    """Trips and total seconds per start hour key (YYYYMMDDHH): the base of the time summaries."""
-    return fact.groupBy((F.col("start_time_id") / 100).cast("long").alias("hour_key")).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("duration").cast("long").alias("total_duration"),
-    )
+    """Trips and total seconds per start hour key (YYYYMMDDHH): the base of the time summaries.
+
+    A fact narrowed to start times has no total seconds.
+    """
+    measures = [F.count(F.lit(1)).alias("trip_count")]
+    if "duration" in fact.columns:
+        measures.append(F.sum("duration").cast("long").alias("total_duration"))
+    return fact.groupBy((F.col("start_time_id") / 100).cast("long").alias("hour_key")).agg(*measures)
 
 
 def _with_calendar(hourly: DataFrame) -> DataFrame:
     parts = hour_key_parts(F.col("hour_key"))
-    return hourly.select(*[parts[c].alias(c) for c in TIME_GRAIN], "trip_count", "total_duration")
+    return hourly.select(*[parts[c].alias(c) for c in TIME_GRAIN], *hourly.columns[1:])
 
 
 def time_totals(star: Star) -> DataFrame:
@@ -63,12 +66,13 @@ def station_names(star: Star, prefix: str = "") -> DataFrame:
 def station_trip(star: Star) -> DataFrame:
     """Trips started and ended per station; a round trip adds 1 to each.
 
-    Each trip becomes two rows (its start and its end) with 0/1 flags, so a
+    Each fact row becomes two (its start and its end) with a count each, so a
     single grouped sum gives both counts: no OR-join, no nested loop.
     """
+    n, none = trips_in(star.fact).cast("long"), F.lit(0).cast("long")
     ends = F.array(
-        F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("s"), F.lit(0).alias("e")),
-        F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("s"), F.lit(1).alias("e")),
+        F.struct(F.col("start_station_id").alias("station_id"), n.alias("s"), none.alias("e")),
+        F.struct(F.col("end_station_id").alias("station_id"), none.alias("s"), n.alias("e")),
     )
     counts = star.fact.select(F.inline(ends)).groupBy("station_id").agg(
         F.sum("s").cast("long").alias("trips_started"),
@@ -80,7 +84,7 @@ def station_trip(star: Star) -> DataFrame:
 
 def route_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("start_station_id", "end_station_id").agg(
-        F.count(F.lit(1)).alias("trip_count"),
+        F.sum(trips_in(fact)).alias("trip_count"),
         F.sum("duration").cast("long").alias("total_duration"),
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators import analyses as A
@@ -33,7 +33,7 @@ from tripstar.operators.dims import build_dim_time as _dim_time
 from tripstar.operators.dims import load_dim_bike as _dim_bike
 from tripstar.operators.dims import load_dim_station as _dim_station
 from tripstar.operators.dims import load_dim_user_type as _dim_user_type
-from tripstar.plans.star import Star, build_star, trips_from_raw
+from tripstar.plans.star import Star, build_star, build_station_star, trips_from_raw
 from tripstar.sources.tables import read_table
 
 # Parameters of the fixed-parameter reports.
@@ -48,9 +48,19 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ridership")
 
 
-def star_of(spark: SparkSession, data_dir: str, shared: bool = False) -> Star:
-    """The star of a load of `ridership`; `shared` for reports that join a dimension."""
-    return build_star(raw_trips(spark, data_dir), shared)
+def star_of(spark: SparkSession, data_dir: str, through: str | None = None, shared: bool = False) -> Star:
+    """The star of a load of `ridership`.
+
+    `through` is the last column, in the order that de-duplication compares
+    them, that a report reads from the fact; `shared` is for jobs that read all
+    columns of several tables.
+    """
+    return build_star(raw_trips(spark, data_dir), shared, through)
+
+
+def station_star(spark: SparkSession, data_dir: str, *by: Column) -> Star:
+    """The same trips grouped by station pair and `by`, with station names."""
+    return build_station_star(raw_trips(spark, data_dir), *by)
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +121,7 @@ def filter_time_range(spark, data_dir):
 # ---------------------------------------------------------------- dimensions
 
 def build_dim_time(spark, data_dir):
-    return _dim_time(trips_from_raw(raw_trips(spark, data_dir)))
+    return _dim_time(trips_from_raw(raw_trips(spark, data_dir), "end_time"))
 
 
 def load_dim_station(spark, data_dir):
@@ -119,99 +129,99 @@ def load_dim_station(spark, data_dir):
 
 
 def load_dim_bike(spark, data_dir):
-    return _dim_bike(trips_from_raw(raw_trips(spark, data_dir))).select("bike_id", "model")
+    return _dim_bike(trips_from_raw(raw_trips(spark, data_dir), "model")).select("bike_id", "model")
 
 
 def load_dim_user_type(spark, data_dir):
-    return _dim_user_type(trips_from_raw(raw_trips(spark, data_dir)))
+    return _dim_user_type(trips_from_raw(raw_trips(spark, data_dir), "user_type"))
 
 
 # ----------------------------------------------------------------- summaries
 
 def time_trip(spark, data_dir):
-    return M.time_trip(star_of(spark, data_dir))
+    return M.time_trip(star_of(spark, data_dir, "start_time"))
 
 
 def time_duration(spark, data_dir):
-    return M.time_duration(star_of(spark, data_dir))
+    return M.time_duration(star_of(spark, data_dir, "duration"))
 
 
 def station_trip(spark, data_dir):
-    return M.station_trip(star_of(spark, data_dir, shared=True))
+    return M.station_trip(station_star(spark, data_dir))
 
 
 def station_route(spark, data_dir):
-    return M.station_route(star_of(spark, data_dir, shared=True))
+    return M.station_route(station_star(spark, data_dir))
 
 
 def bike_trip_duration(spark, data_dir):
-    return M.bike_trip_duration(star_of(spark, data_dir))
+    return M.bike_trip_duration(star_of(spark, data_dir, "bike_id"))
 
 
 def user_segmentation(spark, data_dir):
-    return M.user_segmentation(star_of(spark, data_dir))
+    return M.user_segmentation(star_of(spark, data_dir, "user_type"))
 
 
 def temporal_summary(spark, data_dir):
-    return M.temporal_summary(star_of(spark, data_dir))
+    return M.temporal_summary(star_of(spark, data_dir, "duration"))
 
 
 def station_summary(spark, data_dir):
-    return M.station_summary(star_of(spark, data_dir, shared=True))
+    return M.station_summary(station_star(spark, data_dir))
 
 
 def user_summary(spark, data_dir):
-    return M.user_summary(star_of(spark, data_dir))
+    return M.user_summary(star_of(spark, data_dir, "user_type"))
 
 
 # ------------------------------------------------------------------- reports
 
 def trips_by_year(spark, data_dir):
-    return R.trips_by_year(M.time_trip(star_of(spark, data_dir)))
+    return R.trips_by_year(M.time_trip(star_of(spark, data_dir, "start_time")))
 
 
 def top_routes(spark, data_dir):
-    return R.top_routes(M.station_route(star_of(spark, data_dir, shared=True)), TOP_K)
+    return R.top_routes(M.station_route(station_star(spark, data_dir)), TOP_K)
 
 
 def top_routes_with_round_trips(spark, data_dir):
-    return R.top_routes(M.station_route(star_of(spark, data_dir, shared=True)), TOP_K, round_trips=True)
+    return R.top_routes(M.station_route(station_star(spark, data_dir)), TOP_K, round_trips=True)
 
 
 def top_bikes(spark, data_dir):
-    return R.top_bikes(M.bike_trip_duration(star_of(spark, data_dir)), TOP_K)
+    return R.top_bikes(M.bike_trip_duration(star_of(spark, data_dir, "bike_id")), TOP_K)
 
 
 def segments_by_year(spark, data_dir):
-    return R.segments_by_year(M.user_segmentation(star_of(spark, data_dir)))
+    return R.segments_by_year(M.user_segmentation(star_of(spark, data_dir, "user_type")))
 
 
 def segments_in_year(spark, data_dir):
-    return R.segments_by_year(M.user_segmentation(star_of(spark, data_dir)), SEGMENT_YEAR)
+    return R.segments_by_year(M.user_segmentation(star_of(spark, data_dir, "user_type")), SEGMENT_YEAR)
 
 
 def yearly_profile(spark, data_dir):
-    return R.yearly_profile(M.temporal_summary(star_of(spark, data_dir)))
+    return R.yearly_profile(M.temporal_summary(star_of(spark, data_dir, "duration")))
 
 
 def monthly_profile(spark, data_dir):
-    return R.monthly_profile(M.temporal_summary(star_of(spark, data_dir)))
+    return R.monthly_profile(M.temporal_summary(star_of(spark, data_dir, "duration")))
 
 
 def hourly_profile(spark, data_dir):
-    return R.hourly_profile(M.temporal_summary(star_of(spark, data_dir)))
+    return R.hourly_profile(M.temporal_summary(star_of(spark, data_dir, "duration")))
 
 
 def start_station_profile(spark, data_dir):
-    return R.start_station_profile(M.station_summary(star_of(spark, data_dir, shared=True)))
+    return R.start_station_profile(M.station_summary(station_star(spark, data_dir)))
 
 
 def user_profile(spark, data_dir):
-    return R.user_profile(M.user_summary(star_of(spark, data_dir)))
+    return R.user_profile(M.user_summary(star_of(spark, data_dir, "user_type")))
 
 
 def hourly_series(spark, data_dir):
-    return R.hourly_series(M.time_trip(star_of(spark, data_dir)))
+    return R.hourly_series(M.time_trip(star_of(spark, data_dir, "start_time")))
 
 
 def trip_details(spark, data_dir):
@@ -221,59 +231,59 @@ def trip_details(spark, data_dir):
 # ------------------------------------------------------------------ analyses
 
 def daily_volume(spark, data_dir):
-    return A.daily_volume(star_of(spark, data_dir))
+    return A.daily_volume(star_of(spark, data_dir, "duration"))
 
 
 def hourly_volume(spark, data_dir):
-    return A.volume_over_time(star_of(spark, data_dir), "hour")
+    return A.volume_over_time(star_of(spark, data_dir, "duration"), "hour")
 
 
 def yearly_volume(spark, data_dir):
-    return A.volume_over_time(star_of(spark, data_dir), "year")
+    return A.volume_over_time(star_of(spark, data_dir, "duration"), "year")
 
 
 def monthly_volume(spark, data_dir):
-    return A.monthly_volume(star_of(spark, data_dir))
+    return A.monthly_volume(star_of(spark, data_dir, "duration"))
 
 
 def seasonal_volume(spark, data_dir):
-    return A.seasonal_volume(star_of(spark, data_dir))
+    return A.seasonal_volume(star_of(spark, data_dir, "duration"))
 
 
 def busiest_hours(spark, data_dir):
-    return A.busiest_hours(star_of(spark, data_dir), BUSIEST_K)
+    return A.busiest_hours(star_of(spark, data_dir, "start_time"), BUSIEST_K)
 
 
 def weekday_vs_weekend(spark, data_dir):
-    return A.weekday_vs_weekend(star_of(spark, data_dir))
+    return A.weekday_vs_weekend(star_of(spark, data_dir, "duration"))
 
 
 def weekday_vs_weekend_by_user_type(spark, data_dir):
-    return A.weekday_vs_weekend(star_of(spark, data_dir), by_user_type=True)
+    return A.weekday_vs_weekend(star_of(spark, data_dir, "user_type"), by_user_type=True)
 
 
 def event_day_lift(spark, data_dir):
-    return A.event_day_lift(star_of(spark, data_dir), calendar(spark, data_dir))
+    return A.event_day_lift(star_of(spark, data_dir, "start_time"), calendar(spark, data_dir))
 
 
 def station_rank(spark, data_dir):
-    return A.station_rank(star_of(spark, data_dir, shared=True))
+    return A.station_rank(station_star(spark, data_dir, F.year("start_time").alias("start_year")))
 
 
 def peak_congestion(spark, data_dir):
-    return A.peak_congestion(star_of(spark, data_dir, shared=True))
+    return A.peak_congestion(station_star(spark, data_dir, A.in_rush_hour().alias("rush")))
 
 
 def seasonal_station_shift(spark, data_dir):
-    return A.seasonal_station_shift(star_of(spark, data_dir))
+    return A.seasonal_station_shift(star_of(spark, data_dir, "end_station_id"))
 
 
 def user_type_share(spark, data_dir):
-    return A.user_type_share(star_of(spark, data_dir))
+    return A.user_type_share(star_of(spark, data_dir, "user_type"))
 
 
 def holiday_duration(spark, data_dir):
-    return A.holiday_duration(star_of(spark, data_dir), calendar(spark, data_dir))
+    return A.holiday_duration(star_of(spark, data_dir, "user_type"), calendar(spark, data_dir))
 
 
 # ------------------------------------------------------- changes of a batch

@@ -9,13 +9,21 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.timekeys import time_key
 from tripstar.operators.clean import clean_trips
 from tripstar.operators.dedupe import dedupe_trips
-from tripstar.operators.dims import build_dim_time, load_dim_bike, load_dim_station, load_dim_user_type
+from tripstar.operators.dims import (
+    build_dim_time,
+    choose_station_names,
+    load_dim_bike,
+    load_dim_station,
+    load_dim_user_type,
+    name_candidate,
+    station_ends,
+)
 from tripstar.session import ensure_checkpoint_dir
 
 FACT_COLUMNS = [
@@ -70,9 +78,12 @@ class Star:
         }
 
 
-def trips_from_raw(raw: DataFrame) -> DataFrame:
-    """Quarantine, clean and de-duplicate raw rows: the trip set a load keeps."""
-    return dedupe_trips(clean_trips(raw))
+def trips_from_raw(raw: DataFrame, through: str | None = None) -> DataFrame:
+    """Quarantine, clean and de-duplicate raw rows: the trip set a load keeps.
+
+    `through` is the last column read of those in `DEDUPE_ORDER`, if not all are.
+    """
+    return dedupe_trips(clean_trips(raw), through=through)
 
 
 def resolve_fact_keys(trips: DataFrame, dim_user_type: DataFrame) -> DataFrame:
@@ -101,19 +112,26 @@ def fact_from_trips(trips: DataFrame) -> DataFrame:
 
     Reports join the user-type dimension only when they need its id, so most
     of them plan as one scan, one de-duplicating shuffle and one aggregate.
+    Columns that the trips were narrowed by are missing here too.
     """
-    return trips.select(
-        F.col("trip_id").alias("source_id"),
-        F.col("duration").cast("long"),
-        time_key(F.col("start_time")).alias("start_time_id"),
-        time_key(F.col("end_time")).alias("end_time_id"),
-        F.col("start_station_id").cast("int"),
-        F.col("end_station_id").cast("int"),
-        F.col("bike_id").cast("int"),
-        F.col("user_type").alias("user_type_name"),
-        F.year("start_time").alias("start_year"),
-        F.month("start_time").alias("start_month"),
-    )
+    columns = [
+        ("trip_id", F.col("trip_id").alias("source_id")),
+        ("duration", F.col("duration").cast("long")),
+        ("start_time", time_key(F.col("start_time")).alias("start_time_id")),
+        ("end_time", time_key(F.col("end_time")).alias("end_time_id")),
+        ("start_station_id", F.col("start_station_id").cast("int")),
+        ("end_station_id", F.col("end_station_id").cast("int")),
+        ("bike_id", F.col("bike_id").cast("int")),
+        ("user_type", F.col("user_type").alias("user_type_name")),
+        ("start_time", F.year("start_time").alias("start_year")),
+        ("start_time", F.month("start_time").alias("start_month")),
+    ]
+    return trips.select(*[column for source, column in columns if source in trips.columns])
+
+
+def trips_in(fact: DataFrame) -> Column:
+    """How many trips a row of the fact stands for: 1, unless trips are grouped."""
+    return F.col("trips") if "trips" in fact.columns else F.lit(1)
 
 
 def with_user_type_name(star: "Star") -> DataFrame:
@@ -130,22 +148,52 @@ def with_user_type_id(star: "Star") -> DataFrame:
     return star.fact.join(star.dim_user_type.select("user_type_id", "user_type_name"), "user_type_name")
 
 
-def build_star(raw: DataFrame, shared: bool = False) -> Star:
+def build_star(raw: DataFrame, shared: bool = False, through: str | None = None) -> Star:
     """The star of a single batch load, as lazily planned DataFrames.
 
     With `shared`, the cleaned and de-duplicated trips are checkpointed once
     (to the session's reliable checkpoint folder), so a report that reads the
     fact and a dimension does not clean and de-duplicate the raw rows once per
     table; Spark does not reuse those identical shuffles across branches.
+
+    Without it, each table de-duplicates only the columns it needs. `through`
+    says which the fact needs: those of `DEDUPE_ORDER` up to this one.
     """
-    trips = trips_from_raw(raw)
     if shared:
         ensure_checkpoint_dir(raw.sparkSession)
-        trips = trips.checkpoint()
+        stored = trips_from_raw(raw).checkpoint()
+
+    def trips(last: str | None) -> DataFrame:
+        return stored if shared else trips_from_raw(raw, last)
+
+    return Star(
+        fact=lambda: fact_from_trips(trips(through)),
+        dim_time=lambda: build_dim_time(trips("end_time")),
+        dim_station=lambda: load_dim_station(trips(None)),
+        dim_bike=lambda: load_dim_bike(trips("model")),
+        dim_user_type=lambda: load_dim_user_type(trips("user_type")),
+    )
+
+
+def build_station_star(raw: DataFrame, *by: Column) -> Star:
+    """Fact and station dimension for reports that count trips per station.
+
+    The fact is grouped by start and end station and the given columns of the
+    fact; `trips` says how many trips a row stands for, `duration` is their total.
+    Each row also keeps its best name candidates, so the dimension comes from the
+    same pass over the trips, and only grouped rows are checkpointed.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    trips = trips_from_raw(raw).withColumns({"start_name": name_candidate("start"), "end_name": name_candidate("end"),
+                                             "start_time_id": time_key(F.col("start_time"))})
+    grouped = trips.groupBy("start_station_id", "end_station_id", *by).agg(
+        F.count("*").alias("trips"), F.sum("duration").cast("long").alias("duration"),
+        F.max("start_name").alias("start_name"), F.max("end_name").alias("end_name")).checkpoint()
     return Star(
-        fact=lambda: fact_from_trips(trips),
-        dim_time=lambda: build_dim_time(trips),
-        dim_station=lambda: load_dim_station(trips),
-        dim_bike=lambda: load_dim_bike(trips),
-        dim_user_type=lambda: load_dim_user_type(trips),
+        fact=lambda: grouped.drop("start_name", "end_name"),
+        dim_time=None,
+        dim_station=lambda: choose_station_names(
+            grouped.select(F.inline(station_ends(F.col("start_name"), F.col("end_name"))))),
+        dim_bike=None,
+        dim_user_type=None,
     )
