@@ -12,6 +12,8 @@ the scan tasks), and names are attached to the small grouped result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -179,6 +181,32 @@ STORED_SUMMARIES = {
 }
 
 
+def summary_members(stored: dict[str, DataFrame]) -> DataFrame:
+    """The rows of the five stored summaries in one table, each group named by a text."""
+    def text(form: str, *columns: str):
+        return F.format_string(form, *columns)
+
+    members = {
+        "time_trip": text("%04d%02d%02d%02d", "year", "month", "day", "hour"),
+        "station_trip": F.col("station_id").cast("string"),
+        "station_route": text("%d/%d", "start_station_id", "end_station_id"),
+        "bike_trip_duration": F.col("bike_id").cast("string"),
+        "user_segmentation": text("%d/%s", "year", "user_type_name"),
+    }
+    parts = []
+    for name, rows in stored.items():
+        def given(column: str, kind: str, rows: DataFrame = rows):
+            return (F.col(column) if column in rows.columns else F.lit(None)).cast(kind)
+
+        trips = "trips_started" if name == "station_trip" else "trip_count"
+        parts.append(rows.select(
+            F.lit(name).alias("summary_name"), members[name].alias("member"),
+            given("station_name", "string").alias("station_name"), F.col(trips).alias("trip_count"),
+            given("trips_ended", "long").alias("trips_ended"),
+            given("avg_trip_duration", "double").alias("avg_trip_duration")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB) for tests; bodies follow tripstar/plans/star_reference.sql.
 # Means: (200 * total + n) // (2 * n) / 100 is total / n rounded half up to 2 decimals.
 TIME_TRIP_SQL = """

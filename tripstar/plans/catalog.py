@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tripstar.operators import analyses as A
 from tripstar.operators import clean as C
 from tripstar.operators import dictionary as DI
+from tripstar.operators import fleet as FL
+from tripstar.operators import reconcile as RC
 from tripstar.operators import refresh as RF
 from tripstar.operators import reports as R
 from tripstar.operators import summaries as M
@@ -286,6 +288,18 @@ def holiday_duration(spark, data_dir):
     return A.holiday_duration(star_of(spark, data_dir, "user_type"), calendar(spark, data_dir))
 
 
+def bike_relocations(spark, data_dir):
+    return FL.bike_relocations(star_of(spark, data_dir, "bike_id"))
+
+
+def station_hourly_balance(spark, data_dir):
+    return FL.station_hourly_balance(star_of(spark, data_dir, "end_station_id"))
+
+
+def station_name_history(spark, data_dir):
+    return FL.station_name_history(trips_from_raw(raw_trips(spark, data_dir)))
+
+
 # ------------------------------------------------------- changes of a batch
 
 def classify_batch_changes(spark, data_dir):
@@ -306,6 +320,7 @@ def fact_change_set(spark, data_dir):
 
 FIRST_BATCH_AT = dt.datetime(2024, 10, 1)
 UPDATE_BATCH_AT = dt.datetime(2024, 11, 1)
+REDATED_BATCH_AT = dt.datetime(2024, 12, 1)
 EXPORT_YEARS = [2019, 2020, 2021, 2022, 2023]
 BACKFILL_YEARS = [2019, 2020, 2021, 2022, 2023, 2024]
 STRICT_YEARS = [2019, 2020, 2021, 2022, 2023]
@@ -412,3 +427,43 @@ def quarantine_report(spark, data_dir):
 
 def storage_report(spark, data_dir):
     return DI.storage_report(loaded_warehouse(spark, data_dir))
+
+
+def storage_report_after_merge(spark, data_dir):
+    """Storage after two revised deliveries; the second empties two months of trips."""
+    wh = loaded_warehouse(spark, data_dir)
+    for table, at in (("ridership_updates", UPDATE_BATCH_AT), ("ridership_redated", REDATED_BATCH_AT)):
+        J.merge_batch(wh, read_table(spark, data_dir, table), at=at, batch_id=table)
+    return DI.storage_report(wh)
+
+
+def reconcile_load(spark, data_dir):
+    """What became of every delivered line, per trip file."""
+    return RC.reconcile_load(raw_trips(spark, data_dir), loaded_warehouse(spark, data_dir).read("fact_trip"))
+
+
+def load_archives(spark, data_dir):
+    """The fact after unpacking and loading all zipped archives, with the rider category by name."""
+    wh = new_warehouse(spark)
+    J.load_archives(wh, read_table(spark, data_dir, "ridership_archives"), scratch_path(spark, "unpacked"), FIRST_BATCH_AT)
+    return wh.read("fact_trip").join(wh.read("dim_user_type"), "user_type_id").select(
+        "fact_id", "source_id", "duration", "start_time_id", "end_time_id", "start_station_id", "end_station_id",
+        "bike_id", "user_type_name", "start_year", "start_month")
+
+
+def rebuild_warehouse(spark, data_dir):
+    """The fact of a warehouse that was emptied and loaded anew with another delivery."""
+    wh = loaded_warehouse(spark, data_dir)
+    J.refresh_complete(wh)
+    wh.recreate(list(M.STORED_SUMMARIES), UPDATE_BATCH_AT)
+    J.run_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="initial")
+    J.refresh_complete(wh)
+    return wh.read("fact_trip")
+
+
+def refresh_all_after_merge(spark, data_dir):
+    """All rows of the five stored summaries after a revised delivery was merged."""
+    wh = loaded_warehouse(spark, data_dir)
+    J.refresh_complete(wh)
+    J.merge_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
+    return M.summary_members({name: wh.read_summary(name) for name in M.STORED_SUMMARIES})

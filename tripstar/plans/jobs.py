@@ -45,6 +45,9 @@ from tripstar.operators.refresh import (
 )
 from tripstar.plans.star import Star, resolve_fact_keys
 from tripstar.plans.warehouse import STAR_TABLES, Warehouse
+from tripstar.sources.archives import read_zipped_csv
+from tripstar.sources.schemas import TRIP_FIELDS
+from tripstar.sources.trip_files import CSV_READ_OPTIONS, read_trips_csv
 
 
 @dataclass
@@ -214,6 +217,8 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         wh.note_pending(batch_id)
         wh.store_last_id("fact_id", top + res.inserted)
         wh.write_batch("change_log", wh.stage(fact_change_set(classified, ut), "changes"), batch_id)
+    elif "dim_station" in changed:
+        wh.note_pending(batch_id)  # stored summaries hold station names
 
     # Times are stamped first: a rerun finds tables that are already written unchanged.
     res.changed_tables = changed
@@ -238,10 +243,10 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
 
 def merge_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None,
                 batch_id: str | None = None) -> BatchResult:
-    """Merge a revised delivery and bring the stored incremental summaries up to date.
+    """Merge a revised delivery and bring every stored summary up to date.
 
-    time_trip and station_route, when stored, are refreshed from the batch's
-    logged change set; the other summaries are recomputed by `refresh_complete`.
+    time_trip and station_route are refreshed from the batch's logged change
+    set; the other summaries that are stored are recomputed.
     """
     res = run_batch(wh, raw, at=at, batch_id=batch_id)
     refresh_pending(wh, res.batch_id)
@@ -261,6 +266,28 @@ def backfill(wh: Warehouse, raw: DataFrame, years: list[int], at: dt.datetime |
     return out
 
 
+def load_archives(wh: Warehouse, archives: DataFrame, folder: str, at: dt.datetime | None = None) -> list[BatchResult]:
+    """Unpack zipped archives into one folder per year under `folder`, then load year by year.
+
+    `archives` has rows of (path, content) with paths `archives/<year>/<name>`.
+    Trip files of the same name in several archives end up side by side. A later
+    year's version of a trip replaces an earlier one.
+    """
+    lines = read_zipped_csv(archives).withColumns({
+        "year": F.regexp_extract("path", r"archives/([^/]+)/", 1),
+        "file": F.regexp_extract("member", r"([^/]+)$", 1)})
+    writing = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
+    lines.select(*TRIP_FIELDS, "year", "file").write.partitionBy("year", "file").options(**writing).csv(folder)
+    years = sorted(r[0] for r in archives.select(F.regexp_extract("path", r"archives/([^/]+)/", 1)).distinct().collect())
+    out = []
+    for year in years:
+        raw = read_trips_csv(wh.spark, f"{folder}/year={year}", glob="*.csv")
+        name = F.regexp_extract("source_file", r"file=([^/]+)/", 1)
+        raw = raw.withColumn("source_file", F.concat(F.lit(f"{year}/"), name))
+        out.append(run_batch(wh, raw, at=at, batch_id=f"year-{year}"))
+    return out
+
+
 def load_star_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {n: wh.read(n) for n in STAR_TABLES}
 
@@ -275,7 +302,7 @@ def refresh_complete(wh: Warehouse, names: list[str] | None = None) -> dict[str,
     for name in names:
         df = M.STORED_SUMMARIES[name](star)
         out[name] = wh.write_summary(name, df, ["year"] if name == "time_trip" else None)
-    if set(stored_incremental(wh)) <= set(names):
+    if set(stored_summaries(wh)) <= set(names):
         wh.clear_pending()
     return out
 
@@ -283,15 +310,29 @@ def refresh_complete(wh: Warehouse, names: list[str] | None = None) -> dict[str,
 INCREMENTAL_SUMMARIES = ["time_trip", "station_route"]
 
 
+def stored_summaries(wh: Warehouse) -> list[str]:
+    return [n for n in M.STORED_SUMMARIES if wh.exists(wh.summary_path(n))]
+
+
 def stored_incremental(wh: Warehouse) -> list[str]:
-    return [n for n in INCREMENTAL_SUMMARIES if wh.exists(wh.summary_path(n))]
+    return [n for n in stored_summaries(wh) if n in INCREMENTAL_SUMMARIES]
 
 
 def refresh_pending(wh: Warehouse, batch_id: str) -> None:
-    """Bring the stored incremental summaries up to date if any batch is not in them yet."""
-    stored = stored_incremental(wh)
-    if stored and wh.pending(batch_id) != (0, 0):
-        refresh_incremental(wh, batch_id, stored)
+    """Bring the stored summaries up to date if any batch is not in them yet.
+
+    Those that are recomputed come first: only when the incremental ones are
+    done too is the batch no longer noted as missing.
+    """
+    if wh.pending(batch_id) == (0, 0):
+        return
+    stored = stored_summaries(wh)
+    incremental = stored_incremental(wh)
+    others = [n for n in stored if n not in incremental]
+    if others:
+        refresh_complete(wh, others)
+    if incremental:
+        refresh_incremental(wh, batch_id, incremental)
 
 
 def refresh_incremental(wh: Warehouse, batch_id: str, names: list[str] | None = None) -> dict[str, DataFrame]:
@@ -303,7 +344,9 @@ def refresh_incremental(wh: Warehouse, batch_id: str, names: list[str] | None =
     """
     names = names or INCREMENTAL_SUMMARIES
     if wh.pending(batch_id) != (1, 1) or set(stored_incremental(wh)) != set(names):
-        return refresh_complete(wh, names)
+        out = refresh_complete(wh, names)
+        wh.clear_pending()
+        return out
     # Noted a second time: if this refresh stops midway, the next one starts from the fact.
     wh.note_pending(batch_id)
     changes = wh.read("change_log").filter(F.col("batch_id") == batch_id)

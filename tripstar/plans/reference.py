@@ -14,6 +14,8 @@ from tripstar.operators import analyses as A
 from tripstar.operators import clean as C
 from tripstar.operators import dedupe as D
 from tripstar.operators import dims as DM
+from tripstar.operators import fleet as FL
+from tripstar.operators import reconcile as RC
 from tripstar.operators import reports as R
 from tripstar.operators import summaries as M
 
@@ -79,5 +81,9 @@ def reference_queries() -> dict[str, str]:
         "seasonal_station_shift": A.SEASONAL_STATION_SHIFT_SQL,
         "user_type_share": A.USER_TYPE_SHARE_SQL,
         "holiday_duration": A.HOLIDAY_DURATION_SQL,
+        "bike_relocations": FL.BIKE_RELOCATIONS_SQL,
+        "station_hourly_balance": FL.STATION_HOURLY_BALANCE_SQL,
+        "station_name_history": FL.STATION_NAME_HISTORY_SQL,
+        "reconcile_load": RC.RECONCILE_LOAD_SQL,
     }
     return {name: with_star(body) for name, body in bodies.items()}

@@ -210,14 +210,25 @@ class Warehouse:
                 fs, p = self._fs(path)
                 fs.mkdirs(p)
                 created.append(name)
-        new_entries = [n for n in STAR_TABLES if n in created]
-        if new_entries:
-            meta = self.read("metadata_table")
-            top = meta.agg(F.max("table_id")).first()[0] or 0
-            rows = [(top + i + 1, n, TABLE_DESCRIPTIONS[n], at, None) for i, n in enumerate(new_entries)]
+        self._describe([n for n in STAR_TABLES if n in created], at)
+        return created
+
+    def _describe(self, tables: list[str], at: dt.datetime) -> None:
+        """Enter tables created at `at` in the data dictionary."""
+        if tables:
+            top = self.read("metadata_table").agg(F.max("table_id")).first()[0] or 0
+            rows = [(top + i + 1, n, TABLE_DESCRIPTIONS[n], at, None) for i, n in enumerate(tables)]
             add = self.spark.createDataFrame(rows, self.schemas["metadata_table"])
             self.write("metadata_table", add, mode="append")
-        return created
+
+    def recreate(self, summaries: list[str], at: dt.datetime) -> None:
+        """Drop every table and the given stored summaries with all their rows and create them empty."""
+        self.create_missing(at)
+        self.drop_tables(list(self.schemas))
+        for name in summaries:
+            if self.exists(self.summary_path(name)):
+                self.write_summary(name, self.read_summary(name).limit(0))
+        self._describe(STAR_TABLES, at)
 
     def last_id(self, name: str, fallback) -> int:
         """The last id given out by the counter `name`; `fallback()` if it was never stored.
