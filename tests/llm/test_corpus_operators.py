@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,21 @@ def test_near_copies_form_one_class(docs):
     assert classes[36] == classes[37] == 35 and classes[31] == classes[32] == 30
 
 
+def test_near_copies_in_a_large_group_equal_brute_force(spark):
+    """Texts made up for the test: copies of one text, each with three to five words changed."""
+    r, n, words = random.Random(3), 2000, 300
+    changed = [r.sample(range(words), r.randint(3, 5)) for _ in range(n)]
+    rows = [(i, " ".join(f"new{i}x{w}" if w in c else f"w{w}" for w in range(words))) for i, c in enumerate(changed)]
+    kept = np.array([[not any(s <= w < s + 5 for w in c) for s in range(words - 4)] for c in changed], np.float32)
+    both = kept @ kept.T
+    alike = both / (2 * (words - 4) - both) >= 0.8
+    want = np.arange(n)
+    while (new := np.where(alike, want, n).min(axis=1)).tolist() != want.tolist():
+        want = new
+    got = {x.doc_id: x.class_id for x in near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(want.tolist()))
+
+
 def test_leaks_are_found_with_small_changes(spark, docs, texts):
     item = texts[33][2000:2200]
     changed = item[:50] + "x" + item[51:120] + item[122:]

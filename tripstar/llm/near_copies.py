@@ -7,16 +7,15 @@ signature costs one look at each run of words, and two texts agree in a coordina
 that equals their weighted Jaccard similarity.
 
 Texts that agree in a whole band of coordinates share a bucket. Each is compared with one leader of the
-bucket, the text with the most neighbours, so a bucket of any size costs one comparison per text. Texts
-unlike their leader may still resemble each other: they are dealt again into finer buckets, of texts that
-agree in two bands, then in three and four, where only closer ones meet. Links are then joined to classes.
+bucket, the text with the most neighbours, which joins most copies at one comparison per text. Buckets that
+still hold several classes are then searched completely: their texts are dealt into blocks, and each pair
+of blocks looks for links between texts of different classes. Links are then joined to classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -32,9 +31,8 @@ from tripstar.llm.staging import staged
 RUN, WIDTH, BANDS = 5, 4, 20
 COORDINATES = WIDTH * BANDS
 
-#: How many combinations of that many bands make the buckets of each round. A pair with a similarity of 0.8
-#: shares eight bands on average and so meets several times in every round.
-ROUNDS = ((1, BANDS), (2, 60), (3, 120), (4, 120), (4, 120))
+#: Texts in a block. Workers hold two blocks at a time, and a text of a bucket goes to one worker per other block.
+BLOCK = 500
 
 #: Pairs whose signatures agree less are not compared run by run: at 0.8, one pair in 5,000 agrees so little.
 WORTH_COMPARING = 0.15
@@ -154,17 +152,18 @@ def signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(id_column, text_column).mapInArrow(sign, schema)
 
 
+def jaccard(x: np.ndarray, y: np.ndarray) -> float:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both / max(1, len(x) + len(y) - both)
+
+
 def similarities(a: pa.Array, b: pa.Array) -> list[float]:
     """Weighted Jaccard similarity of the runs of five words of two texts, row by row."""
     def sets(texts: pa.Array) -> list[np.ndarray]:
         runs, text = word_runs(texts)
         return np.split(runs, np.searchsorted(text, np.arange(1, len(texts))))
 
-    found = []
-    for x, y in zip(sets(a), sets(b)):
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        found.append(both / max(1, len(x) + len(y) - both))
-    return found
+    return [jaccard(x, y) for x, y in zip(sets(a), sets(b))]
 
 
 @F.pandas_udf(T.DoubleType())
@@ -179,50 +178,89 @@ def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((x == y).mean(axis=1))
 
 
-def dealt(texts: DataFrame, bands: int, ways: int, turn: int) -> DataFrame:
-    """Rows of (bucket, id): texts that agree in `bands` bands at once, for `ways` choices of bands,
-    other ones each turn."""
-    every = list(combinations(range(BANDS), bands))
-    chosen = [every[i] for i in np.random.default_rng(turn).permutation(len(every))[:ways]]
-    choices = F.array(*(F.array(*map(F.lit, c)) for c in chosen))
-    keys = F.transform(choices, lambda c: F.xxhash64(c, F.transform(c, lambda b: F.get("bands", b))))
-    return texts.select("id", F.explode(keys).alias("bucket"))
+def links_between(least: float):
+    """For a pair of blocks of one bucket: links that connect texts of different classes.
+
+    Pairs that meet in several buckets are compared in that of their first common band only.
+    """
+    def find(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
+        marks = np.frombuffer(b"".join(rows["marks"]), "<u2").reshape(-1, COORDINATES)
+        part, band = rows["part"].to_numpy(), rows["band"].iloc[0]
+        label = pd.factorize(rows["label"])[0]
+        ones, others = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        met = []
+        for i in range(0, len(ones), 50):
+            some = ones[i:i + 50]
+            same = marks[some][:, None] == marks[others][None]
+            agree = same.mean(axis=2)
+            fit = (agree >= least - WORTH_COMPARING) & (label[some][:, None] != label[others][None])
+            if low == high:
+                fit &= some[:, None] < others[None]
+            x, y = np.nonzero(fit)
+            new = same[x, y].reshape(-1, BANDS, WIDTH).all(axis=2).argmax(axis=1) == band
+            met.append(np.stack([some[x[new]], others[y[new]], -agree[x[new], y[new]] * COORDINATES], axis=1))
+        met = np.concatenate(met) if met else np.zeros((0, 3))
+        met = met[np.argsort(met[:, 2], kind="stable"), :2].astype(np.int64)
+        used, place = np.unique(met, return_inverse=True)
+        runs, text = word_runs(pa.array(rows["text"].iloc[used], pa.string()))
+        runs = np.split(runs, np.searchsorted(text, np.arange(1, max(1, len(used)))))
+        above = list(range(len(rows)))
+
+        def top(x: int) -> int:
+            while above[x] != x:
+                above[x] = x = above[above[x]]
+            return x
+
+        links = []
+        # The most alike come first: each link saves all other comparisons between its two classes.
+        for (a, b), (i, j) in zip(met.tolist(), place.reshape(-1, 2).tolist()):
+            x, y = top(label[a]), top(label[b])
+            if x != y and jaccard(runs[i], runs[j]) >= least:
+                above[x] = y
+                links.append((a, b))
+        ids, links = rows["id"].to_numpy(), np.array(links, np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    return find
 
 
 def linked(signed_texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """`id` and `label` of the texts that links of at least `least` similarity connect to others."""
-    left, found, tried, texts = signed_texts, None, None, None
-    marks = [signed_texts.select(F.col("id").alias(c), F.col("marks").alias(f"marks_{c}")) for c in "ab"]
-    for turn, (bands, ways) in enumerate(ROUNDS):
-        buckets = dealt(left, bands, ways, turn)
-        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-        shared = staged(buckets.join(sizes, "bucket"), "buckets")
-        met = shared.groupBy("id").agg(F.sum("n").alias("met"))
-        leaders = shared.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", F.xxhash64("bucket", "id"))).alias("leader"))
-        led = shared.join(leaders, "bucket").filter("id != leader")
-        pairs = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        close = pairs.join(marks[0], "a").join(marks[1], "b").select("a", "b", agreement("marks_a", "marks_b").alias("agreement"))
-        close = staged(close, "agreement")
-        if texts is None:
-            ids = shared.select("id").distinct()
-            texts = staged(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
-        judged = close.filter(F.col("agreement") >= least - WORTH_COMPARING)
-        for c in "ab":
-            judged = judged.join(texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")), c)
-        judged = staged(judged.select("a", "b", compared("text_a", "text_b").alias("similarity")).filter(F.col("similarity") >= least).select("a", "b"), "alike")
-        found = judged if found is None else found.union(judged)
-        tried = close.select("a", "b") if tried is None else tried.union(close.select("a", "b"))
-        labels = components(found)
-        # Where links already join all texts of a bucket, no other link there can change a class.
-        label = F.coalesce("label", "id")
-        open_ = shared.join(labels, "id", "left").groupBy("bucket").agg(F.min(label).alias("low"), F.max(label).alias("high")).filter("low != high")
-        unlike = close.select("a", "b").join(judged, ["a", "b"], "left_anti")
-        unlike = unlike.select(F.col("a").alias("id")).union(unlike.select("b"))
-        unlike = unlike.join(shared.join(open_, "bucket", "left_semi"), "id", "left_semi").distinct()
-        left = staged(left.join(unlike, "id", "left_semi"), "unlike")
-    return labels
+    buckets = signed_texts.select("id", F.posexplode("bands").alias("band", "value")).select("id", "band", F.xxhash64("band", "value").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = staged(buckets.join(sizes, "bucket"), "buckets")
+    texts = staged(docs.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).join(signed_texts.select("id", "marks"), "id"), "texts")
+
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    leaders = staged(shared.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", F.xxhash64("bucket", "id"))).alias("leader")), "leaders")
+    led = shared.join(leaders, "bucket").filter("id != leader")
+    close = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    for c in "ab":
+        close = close.join(signed_texts.select(F.col("id").alias(c), F.col("marks").alias(f"marks_{c}")), c)
+    close = staged(close.select("a", "b", agreement("marks_a", "marks_b").alias("agreement")).filter(F.col("agreement") >= least - WORTH_COMPARING), "agreement")
+    for c in "ab":
+        close = close.join(texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")), c)
+    links = staged(close.select("a", "b", compared("text_a", "text_b").alias("similarity")).filter(F.col("similarity") >= least).select("a", "b"), "alike")
+    labels = components(links)
+
+    # Leaders have met all texts of their bucket. Of the others, those in the leader's class need no comparison with each other.
+    main = leaders.join(labels.withColumnRenamed("id", "leader"), "leader", "left").select("bucket", "leader", F.coalesce("label", "leader").alias("main"))
+    rest = shared.drop("n").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")).join(main, "bucket").filter("id != leader")
+    rest = staged(rest.select("bucket", "band", "id", "label", (F.col("label") != F.col("main")).alias("apart")), "rest")
+    open_ = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"), F.min("label").alias("first"), F.max("label").alias("last")).filter("first != last")
+    small = F.col("n") <= BLOCK
+    blocks = open_.select(
+        "bucket", small.alias("small"), F.when(small, 1).otherwise(F.ceil(F.col("n_apart") / BLOCK)).cast("int").alias("apart_blocks"),
+        F.when(small, 0).otherwise(F.ceil((F.col("n") - F.col("n_apart")) / BLOCK)).cast("int").alias("main_blocks"))
+    free, spread = F.col("apart") | F.col("small"), F.xxhash64("id", "bucket")
+    part = F.when(free, F.pmod(spread, "apart_blocks")).otherwise(F.col("apart_blocks") + F.pmod(spread, F.greatest("main_blocks", F.lit(1)))).cast("int")
+    partners = F.sequence(F.lit(0), F.col("apart_blocks") + F.when(free, F.col("main_blocks")).otherwise(0) - 1)
+    dealt = rest.join(blocks, "bucket").select("bucket", "band", "id", "label", part.alias("part"), F.explode(partners).alias("other"))
+    dealt = dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("other")
+    id_type = signed_texts.schema["id"].dataType
+    more = dealt.join(texts, "id").groupBy("bucket", "low", "high").applyInPandas(links_between(least), T.StructType([T.StructField(c, id_type) for c in "ab"]))
+    return components(links.union(staged(more, "links-between")))
 
 
 def components(edges: DataFrame) -> DataFrame:
