@@ -106,6 +106,14 @@ def test_near_copies_in_a_large_group_equal_brute_force(spark):
     assert got == dict(enumerate(want.tolist()))
 
 
+def test_near_copies_without_an_id_or_with_a_shared_one(spark):
+    rows = [(None, "alone and unnamed"), (None, "also unnamed but another text"), (7, "one text of seven"), (7, "quite another one"), (8, "twice"), (None, "twice"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.class_id, r.class_size) for r in near_copies.near_copies(docs).collect())
+    assert got == {(None, None, 1): 3, (7, 7, 1): 2, (8, 8, 2): 1, (None, 8, 2): 1}
+    assert Counter(map(tuple, near_copies.one_of_each(docs).collect())) == Counter(rows) - Counter([(None, "twice")])
+
+
 def test_leaks_are_found_with_small_changes(spark, docs, texts):
     item = texts[33][2000:2200]
     changed = item[:50] + "x" + item[51:120] + item[122:]

@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,10 +128,14 @@ def all_signatures(texts: pa.Array) -> np.ndarray:
     return found
 
 
+def text_key(text_column: str) -> Column:
+    return F.xxhash64(F.coalesce(text_column, F.lit("")))
+
+
 def signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Per document its id, `print` (a hash of the whole signature), `bands` (one hash each) and `marks`
-    (16 bits of each coordinate)."""
-    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), *T.StructType.fromDDL("print long, bands array<long>, marks binary")])
+    """Per document its id, `key` (a hash of its text), `print` (a hash of the whole signature), `bands`
+    (one hash each) and `marks` (16 bits of each coordinate)."""
+    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), *T.StructType.fromDDL("key long, print long, bands array<long>, marks binary")])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -147,9 +151,9 @@ def signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 marks = [x.tobytes() for x in bits.reshape(len(bits), -1).astype("<u2")]
                 ends = pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(whole_print.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64))), pa.array(marks, pa.binary())], names=schema.names)
+                    [batch.column(0), batch.column(2), pa.array(whole_print.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64))), pa.array(marks, pa.binary())], names=schema.names)
 
-    return docs.select(id_column, text_column).mapInArrow(sign, schema)
+    return docs.select(id_column, text_column, text_key(text_column)).mapInArrow(sign, schema)
 
 
 def jaccard(x: np.ndarray, y: np.ndarray) -> float:
@@ -230,7 +234,8 @@ def linked(signed_texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     buckets = signed_texts.select("id", F.posexplode("bands").alias("band", "value")).select("id", "band", F.xxhash64("band", "value").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     shared = staged(buckets.join(sizes, "bucket"), "buckets")
-    texts = staged(docs.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).join(signed_texts.select("id", "marks"), "id"), "texts")
+    wanted = signed_texts.join(shared.select("id").distinct(), "id", "left_semi").select("id", "key", "marks")
+    texts = staged(docs.join(wanted, "key").drop("key").dropDuplicates(["id"]), "texts")
 
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
     leaders = staged(shared.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", F.xxhash64("bucket", "id"))).alias("leader")), "leaders")
@@ -280,24 +285,38 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def classified(docs: DataFrame, least: float, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """Per document its `id`, `key` and `label`, the class; and per `label` the `first` document and `class_size`.
+
+    Classes are told apart by signatures, not by ids, which may be null or shared by different texts.
+    """
+    prints = staged(signed(docs, id_column, text_column), "signatures")
+    firsts = staged(prints.groupBy("print").agg(F.min("key").alias("key"), F.first("bands").alias("bands"), F.first("marks").alias("marks")), "distinct")
+    texts = docs.select(text_key(text_column).alias("key"), F.coalesce(text_column, F.lit("")).alias("text"))
+    labels = linked(firsts.withColumnRenamed("print", "id"), texts, least)
+    classes = firsts.select("print").join(labels.withColumnRenamed("id", "print"), "print", "left").select("print", F.coalesce("label", "print").alias("label"))
+    members = staged(prints.select("id", "key", "print").join(classes, "print").drop("print"), "members")
+    # Documents without an id come last.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")
+    return members, staged(members.groupBy("label").agg(first, F.count("*").alias("class_size")), "classes")
+
+
 def near_copies(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, `class_id` (the smallest id in its class) and `class_size`.
 
     Documents are in one class if links of at least `least` similarity connect them. Texts without words,
     null ones included, are equal to each other. Repeated rows are in the same class, each with its row.
+    `class_id` is null if no document of the class has an id; different texts with one id can be in different
+    classes of the same `class_id`.
     """
-    prints = staged(signed(docs, id_column, text_column), "signatures")
-    firsts = staged(prints.groupBy("print").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("marks").alias("marks"), F.count("*").alias("copies")), "distinct")
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    labels = linked(firsts.select("id", "bands", "marks").filter("id is not null"), texts, least)
-    classes = staged(firsts.select("print", "id", "copies").join(labels, "id", "left").select("print", "copies", F.coalesce("label", "id").alias("class_id")), "classes")
-    sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    classes = staged(classes.drop("copies").join(sizes, "class_id"), "sized")
-    return prints.select("id", "print").join(classes, "print").select(F.col("id").alias(id_column), "class_id", "class_size")
+    members, classes = classified(docs, least, id_column, text_column)
+    return members.join(classes, "label").select(F.col("id").alias(id_column), F.col("first.id").alias("class_id"), "class_size")
 
 
 def one_of_each(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents, all columns, that are the first of their class; of repeated rows one stays."""
-    classes = near_copies(docs, least, id_column, text_column)
-    first = classes.filter(F.col(id_column) == F.col("class_id")).select(id_column).distinct()
-    return docs.join(first, id_column, "left_semi").dropDuplicates([id_column])
+    _, classes = classified(docs, least, id_column, text_column)
+    first = classes.select(F.col("first.id").alias("_id"), F.col("first.key").alias("_first"))
+    keyed = docs.withColumn("_key", text_key(text_column))
+    kept = keyed.join(first, keyed[id_column].eqNullSafe(first["_id"]) & (keyed["_key"] == first["_first"]), "left_semi")
+    return kept.dropDuplicates([id_column, "_key"]).drop("_key")
