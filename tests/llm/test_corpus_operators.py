@@ -152,6 +152,16 @@ def test_page_text_leaves_out_template(spark):
     assert got == {i: f"Own text {'w' * (i + 1)} & more bold" for i in range(8)} | {8: "", 9: ""}
 
 
+def test_names_of_elements_do_not_hide_an_article():
+    read = lambda html: page_text.PageReader().read(html).text()
+    assert read('<article class="post comments-open"><p>Own text</p><div class="comments">side</div></article>') == "Own text"
+    assert read('<div class="content has-sidebar"><p>Own text</p></div><div class="sidebar">side</div>') == "Own text"
+    assert read('<div class="sidebar widget">side<article class="related"><p>Own text</p></article></div>') == "Own text"
+    assert read('<p>Own <span class="ad">side</span>text</p>') == "Own text"
+    around = page_text.PageReader().read('<div class="ad"><p>a</p><p>b</p></div><p>Own text</p>').surroundings()
+    assert around[0] == page_text.PageReader().read("<p>Own text</p>").surroundings()[0]
+
+
 def test_models_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     known, held = labels.filter("doc_id % 3 != 0"), labels.filter("doc_id % 3 = 0")

@@ -9,7 +9,6 @@ there can be template.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -31,7 +30,7 @@ MAIN = frozenset("article main".split())
 CLOSED_BY = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 BLOCKS_THAT_END_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 
-#: Words in an element's class, id or role that say it is not part of the article.
+#: Names in an element's class, id or role that say it is not part of the article.
 NOT_ARTICLE = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal nav navbar navigation "
     "newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
@@ -44,10 +43,12 @@ def _hash(text: str) -> int:
 class _Open:
     """An element whose end has not come yet."""
 
-    __slots__ = ("tag", "seen", "blocks", "hidden", "main", "chars", "linked")
+    __slots__ = ("tag", "seen", "blocks", "hidden", "main", "aside", "muted", "chars", "linked")
 
-    def __init__(self, tag: str, blocks: int, hidden: bool, main: bool):
+    def __init__(self, tag: str, blocks: int, hidden: bool, main: bool, aside: bool = False, muted: bool = False):
         self.tag, self.blocks, self.hidden, self.main = tag, blocks, hidden, main
+        self.aside = aside  # a name says that it is not part of the article
+        self.muted = muted  # it is, or lies in, such an element inside a line
         self.seen, self.chars, self.linked = [tag], 0, 0
 
 
@@ -72,8 +73,8 @@ class PageReader(HTMLParser):
 
     def text(self) -> str:
         """Blocks of the article if the page declares one, else all; a space between two."""
-        main = [t for inside, t in self.blocks if inside]
-        return " ".join(main or [t for _, t in self.blocks])
+        main = [t for inside, t in self.blocks if inside and t]
+        return " ".join(main or [t for _, t in self.blocks if t])
 
     def surroundings(self) -> dict[int, int]:
         """For each element a hash of the longest text block outside of it; for 0 one of the whole text."""
@@ -83,7 +84,7 @@ class PageReader(HTMLParser):
         texts = [t for _, t in self.blocks]
         before = list(accumulate(texts, longer, initial=""))
         after = list(accumulate(reversed(texts), longer, initial=""))[::-1]
-        return {0: _hash(" ".join(texts))} | {key: _hash(longer(before[a], after[b])) for key, (a, b) in self.elements.items()}
+        return {0: _hash(" ".join(filter(None, texts)))} | {key: _hash(longer(before[a], after[b])) for key, (a, b) in self.elements.items()}
 
     def _flush(self) -> None:
         text = " ".join("".join(self.line).split())
@@ -100,11 +101,15 @@ class PageReader(HTMLParser):
         if closes:
             self._close_open(closes)
         above = self.stack[-1]
-        said = set(re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        whole = tag in ("html", "body") or tag == "main"
-        hidden = above.hidden or tag in NEVER_TEXT or (not whole and bool(said & NOT_ARTICLE)) or (tag == "header" and not above.main)
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+        aside = tag not in MAIN and tag not in ("html", "body") and not NOT_ARTICLE.isdisjoint(names)
+        hidden = above.hidden or tag in NEVER_TEXT or (tag == "header" and not above.main)
         hidden = hidden or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        self.stack.append(_Open(tag, len(self.blocks), hidden, above.main or tag in MAIN))
+        if tag in MAIN and not hidden:
+            for around in self.stack:  # what holds an article is no side matter, whatever its name
+                around.aside = False
+        muted = tag not in MAIN and (above.muted or (aside and tag in INLINE))
+        self.stack.append(_Open(tag, len(self.blocks), hidden, above.main or tag in MAIN, aside, muted))
 
     def _close_open(self, tags: list[str]) -> None:
         """End an open element of these kinds, if nothing but inline elements lies inside it."""
@@ -127,6 +132,8 @@ class PageReader(HTMLParser):
         if done.tag not in INLINE:
             self._flush()
         self.stack.pop()
+        if done.aside and done.tag not in INLINE:  # emptied, as elements are known by the numbers of their blocks
+            self.blocks[done.blocks:] = [(inside, "") for inside, _ in self.blocks[done.blocks:]]
         above = self.stack[-1]
         key = _hash("\x00".join(done.seen))
         above.seen.append(str(key))
@@ -144,7 +151,7 @@ class PageReader(HTMLParser):
         if data.strip():
             at.seen.append(" ".join(data.split()))
             at.chars += len(data)
-        if not at.hidden:
+        if not at.hidden and not at.muted:
             self.line.append(data)
 
 
