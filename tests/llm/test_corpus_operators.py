@@ -131,6 +131,19 @@ def test_licence_phrases(spark):
     assert found[3].n_base == 0 and found[4].base_labels == "apache,gpl"
 
 
+def test_licence_notices_are_matched_in_order(spark):
+    notice = next(t.text for t in license_scan.NOTICES if t.label == "gpl")
+    words = notice.split()
+    pairs = [" ".join(words[i:i + 2]) for i in range(len(words) - 1)]
+    rows = [
+        (1, "free software " * 20), (2, notice), (3, "free software " * 9 + notice), (4, notice.replace("software", "software and more")),
+        (5, " x ".join(reversed(pairs))), (6, "free software " * 5000)]
+    found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    notices = {i: r.score for i, r in found.items() if i not in (2, 3, 4)}
+    assert notices == {1: 0.0, 5: 0.0, 6: 0.0} and found[1].labels == ""
+    assert found[2].score == found[3].score == 1.0 and found[4].labels == "gpl"
+
+
 def test_top_k_with_ties_and_unsound_vectors(spark):
     r = random.Random(3)
     rows = [(i, [r.choice([-0.5, 0.0, 0.25, 0.5]) for _ in range(3)]) for i in range(200)]

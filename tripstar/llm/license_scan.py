@@ -3,11 +3,13 @@
 Every pair of neighbouring words of a text is looked up among the word pairs of the templates. A hit at
 word p of the text and word q of a template votes for the template standing at p - q: all hits of one
 copy lie on that diagonal. Inserted or missing words shift it a little, so close diagonals of a longer
-notice are merged before its share of matched pairs is checked. A phrase has to be matched in full.
+notice are merged. The merged hits are then checked: only those count that match different places of the
+notice, in its order and within a passage of about its length. A phrase has to be matched in full.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,6 +49,25 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
+def in_order(hits: Column, pairs: Column, length: Column, repeats: int) -> Column:
+    """The most places of a template that hits match in its order, within `length` words of the text.
+
+    Hits are (word of the text, minus the place in the template), sorted; `repeats` is how often a pair of
+    words occurs in one template at most.
+    """
+    def longer(best: Column, hit: Column) -> Column:
+        """`best` has for each place the most hits in order that end there."""
+        place = -hit["back"]
+        before = F.coalesce(F.array_max(F.slice(best, 1, place)), F.lit(0))
+        return F.transform(best, lambda n, q: F.when(q == place, F.greatest(n, before + 1)).otherwise(n))
+
+    def starting(first: Column, i: Column) -> Column:
+        near = F.filter(F.slice(hits, i + 1, length * repeats), lambda h: h["word"] < first["word"] + length)
+        return F.aggregate(near, F.array_repeat(F.lit(0), pairs), longer, F.array_max)
+
+    return F.array_max(F.transform(hits, starting))
+
+
 def scan_licenses(
     docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, coverage: float = 0.8, slack: int = 3,
     id_column: str = "doc_id", text_column: str = "text",
@@ -64,6 +85,7 @@ def scan_licenses(
         (i, q, a, b, t.label, t.exact, len(w) - 1)
         for i, t in enumerate(templates) for w in [t.text.split()] for q, (a, b) in enumerate(zip(w, w[1:]))
     ]
+    repeats = max(Counter((i, a, b) for i, _, a, b, *_ in pairs).values(), default=1)
     known = spark.createDataFrame(pairs, "template int, at int, a string, b string, label string, exact boolean, pairs int")
     known = known.select(F.xxhash64("a", "b").alias("pair"), "template", "at", "label", "exact", "pairs")
 
@@ -74,15 +96,20 @@ def scan_licenses(
     key = [F.col("_id"), F.col("_text"), "template", "label", "exact", "pairs"]
     # The templates are a short list that the caller gives, whatever the number of documents.
     hits = rolled.join(F.broadcast(known), "pair").select(*key, "_at", (F.col("_at") - F.col("at")).alias("diagonal")).distinct()
-    lines = hits.groupBy(*key, "diagonal").agg(F.count("*").alias("votes"), F.min("_at").alias("first"))
+    lines = hits.groupBy(*key, "diagonal").agg(F.collect_list("_at").alias("words"), F.min("_at").alias("first"))
 
     order = Window.partitionBy("_id", "_text", "template").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(order)) > F.when(F.col("exact"), 0).otherwise(slack)
+    places = F.transform("words", lambda w: F.struct(w.alias("word"), (F.col("diagonal") - w).alias("back")))
+    # A gap of up to `slack` words costs at least one pair, and only so many may be missing.
+    length = (F.col("pairs") + slack * F.floor((1 - coverage) * F.col("pairs") + 1e-9)).cast("int")
+    different = F.size(F.array_distinct(F.transform("hits", lambda h: h["back"])))
+    matched = F.when(F.col("exact") | (different < coverage * F.col("pairs")), different).otherwise(in_order(F.col("hits"), F.col("pairs"), length, repeats))
     spans = (
         lines.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("_span", F.sum("_new").over(order))
-        .groupBy(*key, "_span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
-        .withColumn("share", F.least(F.col("votes") / F.col("pairs"), F.lit(1.0)))
+        .groupBy(*key, "_span").agg(F.array_sort(F.flatten(F.collect_list(places))).alias("hits"), F.min("first").alias("first"))
+        .withColumn("share", matched / F.col("pairs"))
         .filter(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(coverage))
     )
     exact = F.col("exact")
