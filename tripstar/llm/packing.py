@@ -50,7 +50,7 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, piece, start, size, crc = [], [], [], [], []
-            for i, ids in enumerate(encoder(tokenizer_file, end_id).encode(batch.column(1).to_pylist())):
+            for i, ids in enumerate(encoder(tokenizer_file, end_id).encode(batch.column(1))):
                 n = len(ids) // 4
                 cuts = [0, *range(n % length or length, n + 1, length)] if n > length else [0, n]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):

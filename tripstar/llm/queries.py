@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm import decontaminate, license_scan, near_copies, packing, page_text, quality, shards, token_store, top_k, toxicity
+from tripstar.llm import (
+    decontaminate, license_scan, near_copies, packing, page_text, pattern_packing, quality, shards, simplex_clusters,
+    token_store, top_k, toxicity,
+)
 from tripstar.session import scratch_path
 
 
@@ -74,3 +77,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that stand in documents, also slightly changed."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of 16 that each embedding vector belongs to, and how far its centroid is."""
+    return simplex_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def padless_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in sequences of at most 2048 tokens that need next to no padding."""
+    return pattern_packing.pack_by_patterns(_table(spark, folder, "documents"), _tokenizer())

@@ -35,7 +35,7 @@ def write_token_table(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = encoder(tokenizer_file, end_id).encode(batch.column(1).to_pylist())
+            found = encoder(tokenizer_file, end_id).encode(batch.column(1))
             ends = np.cumsum([0, *(len(x) // 4 for x in found)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends), pa.int64()), ids], names=schema.names)
