@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripstar.llm import decontaminate, license_scan, near_copies, packing, page_text, quality, shards, token_store, top_k, toxicity
+from tripstar.llm.samples import labelled_sample
 from tripstar.session import scratch_path
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -116,12 +117,49 @@ def test_near_copies_without_an_id_or_with_a_shared_one(spark):
 def test_leaks_are_found_with_small_changes(spark, docs, texts):
     item = texts[33][2000:2200]
     changed = item[:50] + "x" + item[51:120] + item[122:]
-    bench = spark.createDataFrame([(1, item), (2, changed), (3, None), (4, "ab"), (5, "z" * 80)], "item_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, changed), (3, None), (4, ""), (5, "z" * 80)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_leaks(docs, bench).collect()}
     assert found.keys() == {(33, 1), (33, 2)} and found[33, 1] == 0 and 0 < found[33, 2] <= 4
     assert decontaminate.without_leaks(docs, bench).count() == docs.count() - 1
 
 
+def test_short_items_are_found_as_whole_words(spark, monkeypatch):
+    rows = [(1, "Say: What is the capital\nof France?"), (2, "somewhat is the capital of france"), (3, "what is the capital of frances"), (4, None), (5, "c++ or c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "what is the capital of france"), (2, "c++"), (3, "C"), (None, "or")], "item_id long, text string")
+    for chars in (8_000_000, 5):
+        monkeypatch.setattr(decontaminate, "ITEM_CHARS_A_PASS", chars)
+        found = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.find_leaks(docs, bench).collect()}
+        assert found == {(1, 1, 0), (5, 2, 0), (5, 3, 0)}
+        assert {r.doc_id for r in decontaminate.without_leaks(docs, bench).collect()} == {2, 3, 4}
+
+
+def test_columns_of_any_name_are_kept(spark, docs):
+    """Extra columns named like those that the operators add on the way."""
+    names = ["_site", "_rate", "_shift", "_evidence", "evidence", "probability", "_key", "key", "label", "host", "template", "_host", "id", "v", "p"]
+    more = docs.withColumns({n: F.lit(i) for i, n in enumerate(names)})
+    labels = spark.createDataFrame([(i, int(i != 3), int(i == 3)) for i in range(30)] * 3, "doc_id long, quality int, toxic int")
+    bench = spark.createDataFrame([(1, "no such text")], "item_id long, text string")
+    for kept in (quality.good_documents(more, labels), toxicity.without_toxic(more, labels), near_copies.one_of_each(more), decontaminate.without_leaks(more, bench)):
+        rows = kept.collect()
+        assert kept.columns == more.columns and rows and all(list(r)[4:] == list(range(len(names))) for r in rows)
+    assert quality.score_quality(more, labels).count() == more.count()
+    pages = more.select(F.col("doc_id").alias("page_id"), F.lit("http://a.example").alias("url"), F.col("text").alias("html"), *names)
+    assert page_text.extract_text(pages).count() == more.count()
+
+
+def test_a_repeated_id_gives_one_labelled_row(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (2, None), (3, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (4, 1), (3, None)], "doc_id long, toxic int")
+    assert sorted(map(tuple, labelled_sample(docs, labels, "toxic", 10).collect())) == [("", 0), ("a", 1)]
+
+
+def test_top_k_of_large_components(spark):
+    rows = [(i, [2e5 * i, -1e5]) for i in range(5)] + [(7, [1e30, 1.0])]
+    got = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 3, k=2).collect()
+    assert [(r.vec_id, r.score) for r in got] == [(4, 1024**2 * (12 * 4 * 10**10 + 10**10)), (2, 1024**2 * (6 * 4 * 10**10 + 10**10))]
+
+
 def test_licence_phrases(spark):
     rows = [(1, "The MIT License; mit license"), (2, None), (3, "mit x license"), (4, "GNU General Public License, APACHE LICENSE")]
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

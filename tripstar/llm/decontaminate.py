@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.llm.staging import staged
+
 #: Characters of benchmark items that one pass over the documents searches for.
 ITEM_CHARS_A_PASS = 8_000_000
 
@@ -61,12 +63,13 @@ class ItemSearch:
 
     items: tuple[tuple[int, str], ...]
     error_rate: float
+    min_chars: int
 
     def __reduce__(self):
-        return ItemSearch, (self.items, self.error_rate)
+        return ItemSearch, (self.items, self.error_rate, self.min_chars)
 
     def budget(self, item: str) -> int:
-        return int(len(item) * self.error_rate)
+        return int(len(item) * self.error_rate) if len(item) >= self.min_chars else 0
 
     @cached_property
     def pieces(self):
@@ -96,6 +99,11 @@ class ItemSearch:
                 item = self.items[k][1]
                 budget = self.budget(item)
                 start = end + 1 - size - offset
+                if len(item) < self.min_chars:
+                    # Such a piece is a whole item.
+                    if k not in best and not (whole[start - 1:start].isalnum() and item[0].isalnum() or whole[end + 1:end + 2].isalnum() and item[-1].isalnum()):
+                        best[k] = 0, end + 1
+                    continue
                 # Pieces of one passage point to starts at most twice the budget apart.
                 cell = start // (2 * budget + 1)
                 if best.get(k, (1,))[0] == 0 or (k, cell) in tried:
@@ -108,17 +116,25 @@ class ItemSearch:
         return [(self.items[k][0], edits, end) for k, (edits, end) in sorted(best.items())]
 
 
-def searches(benchmark: DataFrame, error_rate: float, min_chars: int, id_column: str, text_column: str) -> list[ItemSearch]:
-    """The benchmark in blocks of a bounded size."""
-    items = benchmark.filter(F.length(text_column) >= min_chars).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // ITEM_CHARS_A_PASS
-    found = []
-    for b in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).distinct().collect()
-        texts = sorted((r["id"], normal(r["text"])) for r in rows if r["id"] is not None)
-        found.append(ItemSearch(tuple((i, t) for i, t in texts if len(t) >= min_chars), error_rate))
-    return found
+@dataclass(frozen=True)
+class Benchmark:
+    """Benchmark items in blocks of a bounded size, of which one at a time is fetched."""
+
+    items: DataFrame
+    error_rate: float
+    min_chars: int
+    blocks: int
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, error_rate: float, min_chars: int, id_column: str, text_column: str) -> Benchmark:
+        items = benchmark.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).dropna()
+        chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+        return cls(items, error_rate, min_chars, 1 + chars // ITEM_CHARS_A_PASS)
+
+    def block(self, number: int) -> ItemSearch:
+        rows = self.items.filter(F.pmod(F.xxhash64("text"), F.lit(self.blocks)) == number).distinct().collect()
+        texts = sorted({(r["id"], normal(r["text"])) for r in rows})
+        return ItemSearch(tuple((i, t) for i, t in texts if t), self.error_rate, self.min_chars)
 
 
 def item_matches(text: Column, search: ItemSearch) -> Column:
@@ -136,19 +152,22 @@ def find_leaks(
     """One row per document and benchmark item in it: the document's id, `item_id`, `edits` (the fewest
     between the item and a passage) and `end` (of that passage, in the lower-case text with single spaces).
 
-    Up to `error_rate` edits per character of the item count as the same text. Items that are null, have
-    no id or are shorter than `min_chars` are too common to tell a leak and match nothing. Null and empty
-    documents match nothing. Repeated rows are searched each.
+    Up to `error_rate` edits per character of the item count as the same text. Items shorter than `min_chars`
+    count only unchanged and as whole words. Items that are null, empty or without an id match nothing, nor do null
+    and empty documents. Repeated rows are searched each.
     """
-    found = None
-    for search in searches(benchmark, error_rate, min_chars, item_id_column, item_text_column):
-        hits = docs.select(id_column, F.explode(item_matches(F.col(text_column), search)).alias("_m")).select(id_column, "_m.*")
-        found = hits if found is None else found.union(hits)
-    return found
+    items = Benchmark.of(benchmark, error_rate, min_chars, item_id_column, item_text_column)
+    found = []
+    for b in range(items.blocks):
+        hits = docs.select(id_column, F.explode(item_matches(F.col(text_column), items.block(b))).alias("_m")).select(id_column, "_m.*")
+        found.append(hits if b == items.blocks - 1 else staged(hits, "leaks"))
+    return reduce(DataFrame.union, found)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 40, text_column: str = "text", item_id_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """The documents, all columns, that hold no benchmark item."""
-    for search in searches(benchmark, error_rate, min_chars, item_id_column, item_text_column):
-        docs = docs.filter(F.size(item_matches(F.col(text_column), search)) == 0)
+    """The documents, all columns, that hold no benchmark item (see `find_leaks`)."""
+    items = Benchmark.of(benchmark, error_rate, min_chars, item_id_column, item_text_column)
+    for b in range(items.blocks):
+        docs = docs.filter(F.size(item_matches(F.col(text_column), items.block(b))) == 0)
+        docs = docs if b == items.blocks - 1 else staged(docs, "searched")
     return docs

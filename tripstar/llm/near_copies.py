@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.llm.staging import staged
+from tripstar.llm.staging import staged, unused
 
 #: Words in a run, coordinates in a band, and bands. At a similarity of 0.8 all bands differ once in 40,000 pairs.
 RUN, WIDTH, BANDS = 5, 4, 20
@@ -316,7 +316,8 @@ def near_copies(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id",
 def one_of_each(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents, all columns, that are the first of their class; of repeated rows one stays."""
     _, classes = classified(docs, least, id_column, text_column)
-    first = classes.select(F.col("first.id").alias("_id"), F.col("first.key").alias("_first"))
-    keyed = docs.withColumn("_key", text_key(text_column))
-    kept = keyed.join(first, keyed[id_column].eqNullSafe(first["_id"]) & (keyed["_key"] == first["_first"]), "left_semi")
-    return kept.dropDuplicates([id_column, "_key"]).drop("_key")
+    key, first_id, first_key = (unused(docs, name) for name in ("key", "first_id", "first_key"))
+    first = classes.select(F.col("first.id").alias(first_id), F.col("first.key").alias(first_key))
+    keyed = docs.withColumn(key, text_key(text_column))
+    kept = keyed.join(first, F.col(id_column).eqNullSafe(F.col(first_id)) & (F.col(key) == F.col(first_key)), "left_semi")
+    return kept.dropDuplicates([id_column, key]).drop(key)

@@ -204,6 +204,7 @@ def extract_text(
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=schema.names)
 
     # Stored, so that Spark knows the size and sends the templates to the pages only if they are few.
-    templates = staged(site_templates(pages, least, share, url_column, html_column).withColumnRenamed("host", "_host"), "templates")
-    joined = pages.join(templates, host(F.col(url_column)) == F.col("_host"), "left")
-    return joined.select(id_column, url_column, html_column, "template").mapInArrow(read, schema)
+    templates = staged(site_templates(pages, least, share, url_column, html_column), "templates")
+    columns = (F.col(c).alias(name) for c, name in ((id_column, "id"), (url_column, "url"), (html_column, "html")))
+    joined = pages.select(*columns, host(F.col(url_column)).alias("host")).join(templates, "host", "left")
+    return joined.select("id", "url", "html", "template").mapInArrow(read, schema)

@@ -127,15 +127,19 @@ def judged_documents(
     docs: DataFrame, labels: DataFrame, site_column: str = "source", section_column: str = "lang",
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
-    """The documents with `_probability` of being good and `_rate`, the share of good ones in their section."""
+    """The documents, their columns named by number, with `evidence`, `section_rate` (the share of good documents
+    in their section) and `probability` of being good."""
     weights = train_quality(docs, labels, id_column=id_column, text_column=text_column)
     own = evidence(F.col(text_column), weights)
     judged = docs.select(F.col(site_column).alias("site"), F.col(section_column).alias("section"), (1 / (1 + F.exp(-own))).alias("p"))
     # Stored, so that Spark knows the size and sends the priors to the documents only if they are few.
     priors = staged(site_priors(judged), "site-priors")
-    same = F.col(site_column).eqNullSafe(F.col("_site")) & F.col(section_column).eqNullSafe(F.col("_section"))
-    joined = docs.withColumn("_evidence", own).join(priors, same, "left")
-    return joined.withColumn("_probability", 1 / (1 + F.exp(-(F.col("_evidence") + F.coalesce("_shift", F.lit(0.0))))))
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))
+    site, section, text = (F.col(str(docs.columns.index(c))) for c in (site_column, section_column, text_column))
+    same = site.eqNullSafe(F.col("_site")) & section.eqNullSafe(F.col("_section"))
+    joined = numbered.withColumn("evidence", evidence(text, weights)).join(priors, same, "left")
+    odds = F.col("evidence") + F.coalesce("_shift", F.lit(0.0))
+    return joined.withColumnRenamed("_rate", "section_rate").withColumn("probability", 1 / (1 + F.exp(-odds)))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_column: str = "doc_id", **columns: str) -> DataFrame:
@@ -143,13 +147,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id
     `probability` and `keep`.
 
     Null and empty texts are judged like any other, by the model and their section. Repeated rows are
-    scored each.
+    scored each. Other columns are not read.
     """
     return judged_documents(docs, labels, id_column=id_column, **columns).select(
-        id_column, F.col("_evidence").alias("evidence"), F.col("_rate").alias("section_rate"),
-        F.col("_probability").alias("probability"), (F.col("_probability") >= threshold).alias("keep"))
+        F.col(str(docs.columns.index(id_column))).alias(id_column), "evidence", "section_rate", "probability",
+        (F.col("probability") >= threshold).alias("keep"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **columns: str) -> DataFrame:
     """The documents, with their own columns, that are probably good."""
-    return judged_documents(docs, labels, **columns).filter(F.col("_probability") >= threshold).select(*docs.columns)
+    good = judged_documents(docs, labels, **columns).filter(F.col("probability") >= threshold)
+    return good.select(*map(str, range(len(docs.columns)))).toDF(*docs.columns)

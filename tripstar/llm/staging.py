@@ -1,4 +1,4 @@
-"""Intermediate tables of a job, kept in the shared checkpoint folder."""
+"""Intermediate tables of a job, kept in the shared checkpoint folder, and names for columns added on the way."""
 
 from __future__ import annotations
 
@@ -17,3 +17,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with underscores in front if `df` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

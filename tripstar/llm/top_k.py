@@ -27,10 +27,13 @@ DIGIT = 10
 
 
 def as_integers(vectors: DataFrame, scale: int, id_column: str, vector_column: str) -> DataFrame:
-    """`id` and `v`, floor(scale * x) of each component; vectors with null or non-finite ones are left out."""
+    """`id` and `v`, floor(scale * x) of each component; vectors with null or non-finite ones are left out,
+    and so are those whose integers' squares sum to 2^62 or more."""
     x = F.transform(vector_column, lambda c: c.cast("double"))
     sound = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    sound = F.col(vector_column).isNotNull() & F.col(id_column).isNotNull() & sound
+    # Within this length no inner product of two vectors needs more than 64 bits.
+    short = F.aggregate(x, F.lit(0.0), lambda a, c: a + (F.abs(c * scale) + 1) ** 2) < 2.0**62
+    sound = F.col(vector_column).isNotNull() & F.col(id_column).isNotNull() & sound & short
     return vectors.filter(sound).select(F.col(id_column).cast("long").alias("id"), F.transform(x, lambda c: F.floor(c * scale).cast("long")).alias("v"))
 
 
@@ -42,7 +45,7 @@ def top_k(
     the vector's id and `score`.
 
     A query with fewer than `k` candidates gets them all. Only vectors of the same length are compared.
-    Scores and components have to fit a 64-bit integer. Repeated candidate rows are ranked each; a
+    Vectors too long for exact scores take no part (see `as_integers`). Repeated candidate rows are ranked each; a
     repeated query counts once. Rows with the query's own id are no candidates.
     """
     spark = vectors.sparkSession
@@ -98,7 +101,7 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: i
     largest = size * float(np.abs(queries).max(initial=0)) * width
     digits = 1 + int(np.ceil(np.log2(largest + 2))) // DIGIT
     # Scores at or above `low` and below `low + 2 ** (DIGIT * level)` are still in question; `above` are better.
-    low, above = np.full(len(ids), -(1 << DIGIT * digits), np.int64), np.zeros(len(ids), np.int64)
+    low, above = np.full(len(ids), -(1 << min(DIGIT * digits, 62)), np.int64), np.zeros(len(ids), np.int64)
     for level in range(digits, -1, -1):
         unit = DIGIT * level
         span = None if level == digits else DIGIT * (level + 1)
