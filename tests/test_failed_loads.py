@@ -68,27 +68,45 @@ def clean_outcome(spark, loaded):
     return outcome(wh)
 
 
-@pytest.mark.parametrize("step, before", [
-    ("touch:", False), ("overwrite_months:fact_trip", False), ("write_summary:station_route", True),
-])
-def test_rerun_after_a_stop_equals_a_clean_run(spark, loaded, clean_outcome, monkeypatch, step, before):
+class StopsInside(Warehouse):
+    """Fails on purpose while it writes `table`, when half of the new rows are stored and the old ones are gone."""
+
+    table = ""
+
+    def _write_rows(self, target, rows, mode, partitions="static"):
+        if target.split("/batch_id=")[0] != self.table:
+            return super()._write_rows(target, rows, mode, partitions)
+        super()._write_rows(target, rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 0), mode, partitions)
+        raise OSError("made-up failure")
+
+
+def merge_second(wh):
+    J.merge_batch(wh, wh.spark.createDataFrame(SECOND, RAW_STAGED_SCHEMA), at=T2, batch_id="second")
+
+
+def test_reruns_after_a_stop_inside_each_write_equal_a_clean_run(spark, loaded, clean_outcome):
+    """One merge that stops in one table after another; each new start first finishes what it finds."""
+    wh = StopsInside(spark, loaded().root)
+    tables = ["quarantine", "dim_time", "dim_user_type", "dim_station", "dim_bike", "change_log", "sequences",
+              "fact_trip", "metadata_table", "summaries/time_trip", "summaries/station_route"]
+    for wh.table in tables:
+        with pytest.raises(OSError, match="made-up"):
+            merge_second(wh)
+    merge_second(Warehouse(spark, wh.root))
+    assert outcome(wh) == clean_outcome
+
+
+def test_reruns_after_stops_between_steps_equal_a_clean_run(spark, loaded, clean_outcome, monkeypatch):
     wh = loaded()
-    method, table = step.split(":")
-    real = getattr(wh, method)
 
-    def stops(name, *args, **kwargs):
-        hit = not table or name == table
-        if not (hit and before):
-            out = real(name, *args, **kwargs)
-        if hit:
-            raise OSError("made-up failure")
-        return out
+    def stops(*args, **kwargs):
+        raise OSError("made-up failure")
 
-    second = spark.createDataFrame(SECOND, RAW_STAGED_SCHEMA)
-    with monkeypatch.context() as m, pytest.raises(OSError, match="made-up"):
-        m.setattr(wh, method, stops)
-        J.merge_batch(wh, second, at=T2, batch_id="second")
-    J.merge_batch(Warehouse(spark, wh.root), second, at=T2, batch_id="second")
+    for step in ("touched", "note_pending", "commit", "empty_partitions", "clear_pending"):
+        with monkeypatch.context() as m, pytest.raises(OSError, match="made-up"):
+            m.setattr(wh, step, stops)
+            merge_second(wh)
+    merge_second(Warehouse(spark, wh.root))
     assert outcome(wh) == clean_outcome
 
 

@@ -29,6 +29,7 @@ from tripstar.plans.warehouse import Warehouse
 from tripstar.session import scratch_path
 from tripstar.sources import archives as AR
 from tripstar.sources import export as EX
+from tripstar.sources import trip_files as TF
 from tripstar.operators.dedupe import dedupe_trips as _dedupe
 from tripstar.operators.dedupe import repeated_trip_ids as _repeated
 from tripstar.operators.dims import build_dim_time as _dim_time
@@ -80,6 +81,13 @@ def read_trips_csv_v1(spark, data_dir):
     return AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives"), "v1")
 
 
+def read_years(spark, data_dir):
+    """All lines of the trip files of 2019 to 2023, read from the folders of these years."""
+    root = scratch_path(spark, "delivered")
+    TF.write_year_folders(AR.read_zipped_csv(read_table(spark, data_dir, "ridership_archives")), root)
+    return TF.read_years(spark, root, EXPORT_YEARS).drop("source_file")
+
+
 def preview_raw(spark, data_dir):
     return R.preview(read_table(spark, data_dir, "ridership"), 9)
 

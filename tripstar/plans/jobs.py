@@ -11,18 +11,20 @@
    trips fresh fact ids;
 5. check keys, ranges and references of what is about to be written; a
    violation stops the load before any table but the staging one changes;
-6. note that stored summaries fall behind, stamp the data dictionary with the
-   batch time for every table that changes, log the signed change set, write the
-   dimensions and rewrite only the months the batch touches, old and new.
+6. note that stored summaries fall behind, then commit all changes together: the
+   data dictionary with the batch time for every changed table, the signed change
+   set, the rejects, the dimensions, and only those months of the fact that the
+   batch touches, old and new.
 
 Reloading the same batch, or an empty one, finds nothing to change. A load that
-stopped at any point is simply run again: rejects and changes are stored per
-batch and replaced, and summaries that may have missed a step are recomputed.
+stopped is simply run again: what it had decided to write is finished first (see
+`tripstar.plans.warehouse`), and summaries that may lack a part are recomputed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -44,10 +46,9 @@ from tripstar.operators.refresh import (
     refresh_time_trip,
 )
 from tripstar.plans.star import Star, resolve_fact_keys
-from tripstar.plans.warehouse import STAR_TABLES, Warehouse
-from tripstar.sources.archives import read_zipped_csv
-from tripstar.sources.schemas import TRIP_FIELDS
-from tripstar.sources.trip_files import CSV_READ_OPTIONS, read_trips_csv
+from tripstar.plans.warehouse import ADD, MONTHS, STAR_TABLES, Warehouse
+from tripstar.sources.archives import ARCHIVE_YEAR, read_zipped_csv
+from tripstar.sources.trip_files import read_years, write_year_folders
 
 
 @dataclass
@@ -93,15 +94,15 @@ def _changed_rows(old: DataFrame, new: DataFrame, key: str, cols: list[str],
     return int(r["any"]), int(r["vis"])
 
 
-def _months_holding(fact: DataFrame, trips: DataFrame) -> DataFrame:
+def _months_holding(fact: DataFrame, trips: DataFrame, key: str = "source_id") -> DataFrame:
     """The fact rows of the months that hold any of the batch's trip ids.
 
     A key-only scan (source id plus the partition columns, which cost
     nothing to read) finds those months; only they are then read in full, so
     a small batch does not read every column of the whole fact.
     """
-    keys = trips.select(F.col("trip_id").alias("source_id"))
-    months = (fact.select("source_id", "start_year", "start_month").join(keys, "source_id", "left_semi")
+    keys = trips.select(F.col("trip_id").alias(key))
+    months = (fact.select(key, "start_year", "start_month").join(keys, key, "left_semi")
               .select("start_year", "start_month").distinct().collect())
     if not months:
         return fact.limit(0)
@@ -127,12 +128,13 @@ def _fingerprint(raw: DataFrame) -> str:
 
 
 def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batch_id: str | None = None,
-              priority: list[str] | None = None, check: bool = True) -> BatchResult:
+              priority: list[str] | None = None, check: bool = True, backup: bool = False) -> BatchResult:
     """Load one delivery of raw text rows into the warehouse (see module docstring).
 
     Without a `batch_id` the batch is named after its rows. `priority` lists raw
     columns that outrank the usual de-duplication order (a streamed batch passes
-    source_file, so the latest file wins). After a `ConstraintViolation` the
+    source_file, so the latest file wins). With `backup` the rows that the batch replaces
+    are kept, so that it can be withdrawn later. After a `ConstraintViolation` the
     scratch folders stay, so that its rows can be read, until `wh.cleanup()`.
     """
     at = at or _now()
@@ -143,25 +145,26 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
     accepted, rejected = split_rejects(raw)
     rejected = wh.stage(rejected, "rejects")
     res.rejected = rejected.count()
+    backup_for = batch_id if backup else None
+    changes = wh.batch_change("quarantine", "rejects", batch_id)
     # The batch never reads the staging table, so it is overwritten directly.
     wh.write("staging", accepted.select(*wh.schemas["staging"].fieldNames()))
     staged = wh.read("staging")
 
     trips = wh.stage(dedupe_trips(clean_trips(staged), priority=priority), "trips")
     if trips.isEmpty():
-        wh.write_batch("quarantine", rejected, batch_id)
+        wh.commit(changes, backup_for)
         wh.cleanup()
         return res
 
-    appended: dict[str, DataFrame] = {}
-    replaced: dict[str, DataFrame] = {}
     changed: list[str] = []
     # dim_time: only unseen minutes.
     old_time = wh.read("dim_time")
     minutes = wh.stage(build_dim_time(trips).join(old_time.select("time_id"), "time_id", "left_anti"), "minutes")
     minutes = minutes.select(*wh.schemas["dim_time"].fieldNames())
     if not minutes.isEmpty():
-        appended["dim_time"] = minutes
+        changes.append(wh.change("dim_time", "minutes", ADD))
+        changed.append("dim_time")
 
     # dim_user_type: unseen names get the next ids.
     old_ut = wh.read("dim_user_type")
@@ -169,9 +172,9 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
                                                            "left_anti"), "user_types")
     new_ut = new_ut.select("user_type_id", "user_type_name")
     if not new_ut.isEmpty():
-        appended["dim_user_type"] = new_ut
+        changes.append(wh.change("dim_user_type", "user_types", ADD))
+        changed.append("dim_user_type")
     ut = old_ut.unionByName(new_ut)
-    changed += appended
 
     # dim_station and dim_bike: ranked choice against the stored winners.
     dims = {"dim_time": old_time.unionByName(minutes), "dim_user_type": ut}
@@ -184,7 +187,7 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         if visible_change:
             changed.append(name)
         if any_change:
-            replaced[name] = dims[name]
+            changes.append(wh.change(name, name))
 
     # fact: classify the batch and number new trips.
     fact = wh.read("fact_trip")
@@ -214,45 +217,50 @@ def run_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None, batc
         touched = sorted({(r[0], r[1]) for r in months_new.unionByName(months_old).distinct().collect()})
         res.touched_months = touched
         changed.append("fact_trip")
-        wh.note_pending(batch_id)
-        wh.store_last_id("fact_id", top + res.inserted)
-        wh.write_batch("change_log", wh.stage(fact_change_set(classified, ut), "changes"), batch_id)
-    elif "dim_station" in changed:
-        wh.note_pending(batch_id)  # stored summaries hold station names
-
-    # Times are stamped first: a rerun finds tables that are already written unchanged.
-    res.changed_tables = changed
-    wh.touch(changed, at)
-    wh.write_batch("quarantine", rejected, batch_id)
-    for name, rows in replaced.items():
-        wh.write(name, rows)
-    for name, rows in appended.items():
-        wh.write(name, rows, mode="append")
-    if res.inserted or res.updated:
-        if first_load:
-            month_rows = new_rows
-        else:
+        wh.stage(fact_change_set(classified, ut), "change_set")
+        changes += wh.batch_change("change_log", "change_set", batch_id)
+        changes.append(wh.last_id_change("fact_id", top + res.inserted))
+        if not first_load:
             in_touched = F.struct("start_year", "start_month").isin(
                 *[F.struct(F.lit(y), F.lit(m)) for y, m in touched])
             keep = fact.filter(in_touched).join(new_rows.select("source_id"), "source_id", "left_anti")
-            month_rows = keep.select(*fact_cols).unionByName(new_rows)
-        wh.overwrite_months("fact_trip", month_rows, touched, reads_target=not first_load)
+            wh.stage(keep.select(*fact_cols).unionByName(new_rows), "months")
+        changes.append(wh.change("fact_trip", "new_facts" if first_load else "months", MONTHS, touched))
+    if changed:
+        changes.append(wh.touched(changed, at))
+    if "fact_trip" in changed or "dim_station" in changed:
+        wh.note_pending(batch_id)  # stored summaries hold station names too
+    res.changed_tables = changed
+    wh.commit(changes, backup_for)
     wh.cleanup()
     return res
 
 
 def merge_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None,
-                batch_id: str | None = None) -> BatchResult:
+                batch_id: str | None = None, backup: bool = False) -> BatchResult:
     """Merge a revised delivery and bring every stored summary up to date.
 
     time_trip and station_route are refreshed from the batch's logged change
     set; the other summaries that are stored are recomputed.
     """
-    res = run_batch(wh, raw, at=at, batch_id=batch_id)
+    res = run_batch(wh, raw, at=at, batch_id=batch_id, backup=backup)
     refresh_pending(wh, res.batch_id)
     return res
 
 
+def withdraw_batch(wh: Warehouse, batch_id: str) -> list[str]:
+    """Undo a delivery that was merged with a backup, and all that came after it.
+
+    The warehouse returns to its state before that delivery, stored summaries included. Returns the ids of
+    the later batches, the earliest first: they have to be merged again.
+    """
+    undone = wh.withdraw(batch_id)
+    wh.note_pending(batch_id)
+    refresh_complete(wh, stored_summaries(wh))
+    wh.clear_pending()
+    return [b for b in reversed(undone) if b != batch_id]
+
+
 def backfill(wh: Warehouse, raw: DataFrame, years: list[int], at: dt.datetime | None = None) -> list[BatchResult]:
     """Load the given years as successive batches, ascending, each merged on trip id.
 
@@ -271,20 +279,15 @@ def load_archives(wh: Warehouse, archives: DataFrame, folder: str, at: dt.dateti
 
     `archives` has rows of (path, content) with paths `archives/<year>/<name>`.
     Trip files of the same name in several archives end up side by side. A later
-    year's version of a trip replaces an earlier one.
+    year's version of a trip replaces an earlier one. Each run unpacks into a folder
+    of its own, so the job can be run again with the same `folder`.
     """
-    lines = read_zipped_csv(archives).withColumns({
-        "year": F.regexp_extract("path", r"archives/([^/]+)/", 1),
-        "file": F.regexp_extract("member", r"([^/]+)$", 1)})
-    writing = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
-    lines.select(*TRIP_FIELDS, "year", "file").write.partitionBy("year", "file").options(**writing).csv(folder)
-    years = sorted(r[0] for r in archives.select(F.regexp_extract("path", r"archives/([^/]+)/", 1)).distinct().collect())
+    root = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    write_year_folders(read_zipped_csv(archives), root)
+    years = archives.select(F.regexp_extract("path", ARCHIVE_YEAR, 1).cast("int")).distinct().collect()
     out = []
-    for year in years:
-        raw = read_trips_csv(wh.spark, f"{folder}/year={year}", glob="*.csv")
-        name = F.regexp_extract("source_file", r"file=([^/]+)/", 1)
-        raw = raw.withColumn("source_file", F.concat(F.lit(f"{year}/"), name))
-        out.append(run_batch(wh, raw, at=at, batch_id=f"year-{year}"))
+    for year in sorted(r[0] for r in years if r[0] is not None):
+        out.append(run_batch(wh, read_years(wh.spark, root, [year]).drop("year"), at=at, batch_id=f"year-{year}"))
     return out
 
 
@@ -296,12 +299,13 @@ def load_star_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 def refresh_complete(wh: Warehouse, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Recompute the named stored summaries (default: all five) from the stored star."""
-    names = names or list(M.STORED_SUMMARIES)
+    wh.recover()
+    names = list(M.STORED_SUMMARIES) if names is None else names
     star = warehouse_star(wh)
     out = {}
     for name in names:
         df = M.STORED_SUMMARIES[name](star)
-        out[name] = wh.write_summary(name, df, ["year"] if name == "time_trip" else None)
+        out[name] = wh.write_summary(name, df)
     if set(stored_summaries(wh)) <= set(names):
         wh.clear_pending()
     return out
@@ -353,7 +357,7 @@ def refresh_incremental(wh: Warehouse, batch_id: str, names: list[str] | None =
     out = {}
     if "time_trip" in names:
         out["time_trip"] = wh.write_summary(
-            "time_trip", refresh_time_trip(wh.read_summary("time_trip"), changes), ["year"])
+            "time_trip", refresh_time_trip(wh.read_summary("time_trip"), changes))
     if "station_route" in names:
         out["station_route"] = wh.write_summary(
             "station_route", refresh_station_route(wh.read_summary("station_route"), changes,
@@ -375,35 +379,37 @@ def run_strict_year(wh: Warehouse, raw: DataFrame, at: dt.datetime) -> None:
     """One year of the older strict job: typed staging, natural keys, upsert on trip id."""
     wh.create_missing(at)
     typed = dedupe_trips(clean_strict(raw))
-    staged = wh.replace("staging", typed.select(*wh.schemas["staging"].fieldNames()))
-    changed = []
+    wh.write("staging", typed.select(*wh.schemas["staging"].fieldNames()))
+    staged = wh.read("staging")
+    changed, changes = [], []
     old_time = wh.read("dim_time")
     minutes = build_dim_time(staged, with_week=False).join(old_time.select("time_id"), "time_id", "left_anti")
     minutes = wh.stage(minutes, "minutes")
     if not minutes.isEmpty():
-        wh.write("dim_time", minutes.select(*wh.schemas["dim_time"].fieldNames()), mode="append")
+        changes.append(wh.change("dim_time", "minutes", ADD))
         changed.append("dim_time")
     old_st = wh.read("dim_station")
     new_st = wh.stage(load_dim_station(staged, old_st), "stations")
     if _changed_rows(old_st, new_st, "station_id", ["station_name", "name_real", "name_seen", "name_trip"])[0]:
-        wh.write("dim_station", new_st.select(*wh.schemas["dim_station"].fieldNames()))
+        changes.append(wh.change("dim_station", "stations"))
         changed.append("dim_station")
     old_bike = wh.read("dim_bike")
     new_bike = wh.stage(staged.select("bike_id").distinct().join(old_bike, "bike_id", "left_anti"), "bikes")
     if not new_bike.isEmpty():
-        wh.write("dim_bike", new_bike, mode="append")
+        changes.append(wh.change("dim_bike", "bikes", ADD))
         changed.append("dim_bike")
     old_ut = wh.read("dim_user_type")
     new_ut = wh.stage(load_dim_user_type(staged, old_ut).join(old_ut.select("user_type_id"), "user_type_id",
                                                             "left_anti"), "user_types")
     if not new_ut.isEmpty():
-        wh.write("dim_user_type", new_ut, mode="append")
+        changes.append(wh.change("dim_user_type", "user_types", ADD))
         changed.append("dim_user_type")
-    ut = wh.read("dim_user_type")
+    ut = old_ut.unionByName(new_ut.select(*old_ut.columns))
     rows = resolve_fact_keys(staged, ut).withColumnRenamed("source_id", "trip_id")
     fact = wh.read("fact_trip")
     compare = [c for c in wh.schemas["fact_trip"].fieldNames() if c != "trip_id"]
-    classified = wh.stage(classify_changes(fact, rows, "trip_id", compare, fact_period), "classified")
+    loaded = _months_holding(fact, staged, "trip_id")
+    classified = wh.stage(classify_changes(loaded, rows, "trip_id", compare, fact_period), "classified")
     cols = wh.schemas["fact_trip"].fieldNames()
     new_rows = wh.stage(classified.filter(F.col("change").isin(INSERT, UPDATE)).select(*cols), "new_facts")
     if not new_rows.isEmpty():
@@ -414,9 +420,12 @@ def run_strict_year(wh: Warehouse, raw: DataFrame, at: dt.datetime) -> None:
         ym = F.struct("start_year", "start_month")
         in_touched = ym.isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in touched])
         keep = fact.filter(in_touched).join(new_rows.select("trip_id"), "trip_id", "left_anti")
-        wh.overwrite_months("fact_trip", keep.select(*cols).unionByName(new_rows), touched)
+        wh.stage(keep.select(*cols).unionByName(new_rows), "months")
+        changes.append(wh.change("fact_trip", "months", MONTHS, touched))
         changed.append("fact_trip")
-    wh.touch(changed, at)
+    if changed:
+        changes.append(wh.touched(changed, at))
+    wh.commit(changes)
     wh.drop_tables(["staging"])
     wh.cleanup()
 

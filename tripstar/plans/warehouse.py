@@ -8,27 +8,33 @@ Layout under `root`:
     quarantine/batch_id=B/                              rows rejected by width
     change_log/batch_id=B/                              signed old/new fact images
     pending_refresh/                                    batches that stored summaries lack
+    writes_begun/ writes_finished/                      what a stopped job has yet to write
+    backups/                                            rows that batches replaced, where they are kept
     summaries/<name>/                                   stored summaries
     metadata_table/                                     data dictionary: table times
     _work/                                              scratch of a running job
 
-Parquet has no MERGE, so a batch is merged with joins and only the months it
-touches are rewritten: a month's new content is staged under `_work`, then
-swapped in with a dynamic partition overwrite; a month left without trips is
-emptied with a static partition overwrite of no rows. Dimensions are small
-and are replaced whole. A batch is not atomic: after a failure run it again. It
-replaces what it stored under its batch id, finds written trips unchanged, and
-summaries that may lack a part of it are recomputed.
+Parquet has no MERGE and no transactions. A job first stages everything that it
+will store under `_work`, then notes all of it in `writes_begun` as one file, and
+only then overwrites tables: whole dimensions, and the months of the fact that a
+batch touches. If it stops before that note, no table has changed; if it stops
+after it, even in the middle of a table, the next job finishes the writes from the
+staged copies before it does anything else. One job at a time may write to a
+warehouse. Folders of a stopped job stay under `_work`; once the next job has run
+they are not needed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     IntegerType,
     LongType,
@@ -45,6 +51,9 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
+# How staged rows change a table: all rows anew, rows with new keys added, or the rows of some months anew.
+REPLACE, ADD, MONTHS = "replace", "add", "months"
+
 L, I, S, B, T = LongType(), IntegerType(), StringType(), BooleanType(), TimestampNTZType()
 
 SCHEMAS: dict[str, StructType] = {
@@ -66,6 +75,12 @@ SCHEMAS: dict[str, StructType] = {
                           ("user_type_id", I), ("user_type", S)),
     "sequences": _schema(("name", S), ("last_value", L)),
     "pending_refresh": _schema(("batch_id", S)),
+    "writes_begun": _schema(("write_id", L), ("position", I), ("target", S), ("source", S), ("row_schema", S), ("how", S),
+                            ("months", ArrayType(I))),
+    "writes_finished": _schema(("write_id", L)),
+    "backups": _schema(("batch_id", S), ("write_id", L), ("position", I), ("target", S), ("source", S),
+                       ("row_schema", S), ("months", ArrayType(I))),
+    "backups_used": _schema(("write_id", L)),
 }
 
 # The older strict warehouse: natural keys, no week, no model, fact keyed by trip id.
@@ -84,10 +99,12 @@ V1_SCHEMAS: dict[str, StructType] = {
                        ("end_station_name", S), ("bike_id", I), ("user_type", S)),
     "quarantine": SCHEMAS["quarantine"],
     "change_log": SCHEMAS["change_log"],
+    "writes_begun": SCHEMAS["writes_begun"],
+    "writes_finished": SCHEMAS["writes_finished"],
 }
 
 STAR_TABLES = ["dim_time", "dim_station", "dim_bike", "dim_user_type", "fact_trip"]
-PARTITIONED = {"fact_trip": ["start_year", "start_month"]}
+PARTITIONED = {"fact_trip": ["start_year", "start_month"], "summaries/time_trip": ["year"]}
 
 TABLE_DESCRIPTIONS = {
     "dim_time": "Calendar minutes at which trips start or end, keyed YYYYMMDDHHMI.",
@@ -107,6 +124,7 @@ class Warehouse:
         self.layout = layout
         self.schemas = SCHEMAS if layout == "v2" else V1_SCHEMAS
         self._made: list[str] = []
+        self._staged: dict[str, tuple[str, str]] = {}
 
     # ---------------------------------------------------------------- paths
     def path(self, name: str) -> str:
@@ -137,17 +155,120 @@ class Warehouse:
         return self.spark.createDataFrame([], self.schemas[name])
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
-        w = df.write.mode(mode)
-        if name in PARTITIONED:
-            w = w.partitionBy(*PARTITIONED[name])
-        w.parquet(self.path(name))
-
-    def write_batch(self, name: str, df: DataFrame, batch_id: str) -> None:
-        """Store a batch's own rows of a table kept per batch, replacing those it stored before."""
-        path = f"{self.path(name)}/batch_id={batch_id}"
-        if self.exists(path) or not df.isEmpty():
-            df.select(*[c for c in self.schemas[name].fieldNames() if c != "batch_id"]) \
-                .write.mode("overwrite").parquet(path)
+        """Write a small table or one that can be made again; stored rows that matter go through `commit`."""
+        df.write.mode(mode).parquet(self.path(name))
+
+    # -------------------------------------------------------- stored changes
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write `df` to a fresh scratch folder and read it back: lineage is cut and
+        the rows are fixed, so later steps and retried tasks see the same data."""
+        p = self.work_path(label)
+        df.write.mode("overwrite").parquet(p)
+        self._staged[label] = p, df.schema.json()
+        return self.spark.read.schema(df.schema).parquet(p)
+
+    def change(self, target: str, label: str, how: str = REPLACE, months: list[tuple[int, int]] = ()) -> tuple:
+        """The change that the rows staged as `label` make to the folder `target`, for `commit`.
+
+        MONTHS replaces exactly the given months; those without staged rows end up empty.
+        """
+        source, schema = self._staged[label]
+        return target, source, schema, how, [y * 100 + m for y, m in months]
+
+    def commit(self, changes: list[tuple], backup_for: str | None = None) -> None:
+        """Store all changes, or none if the job stops before they are noted.
+
+        With `backup_for` the rows that they replace are kept as the backup of that batch.
+        """
+        if not changes:
+            return
+        write_id = time.time_ns()
+        if backup_for is not None:
+            self._back_up(changes, write_id, backup_for)
+        self._note("writes_begun", [(write_id, i, *c) for i, c in enumerate(changes)])
+        for c in changes:
+            self._store(*c)
+        self._note("writes_finished", [(write_id,)])
+
+    def recover(self) -> int:
+        """Finish the writes of a job that stopped; returns how many tables were written."""
+        open_ = self.read("writes_begun").join(self.read("writes_finished"), "write_id", "left_anti")
+        rows = open_.orderBy("write_id", "position").collect()
+        for r in rows:
+            self._store(r["target"], r["source"], r["row_schema"], r["how"], r["months"])
+        if rows:
+            self._note("writes_finished", [(i,) for i in sorted({r["write_id"] for r in rows})])
+        return len(rows)
+
+    def _note(self, name: str, rows: list[tuple]) -> None:
+        """Append rows as one file, so that either all of them are stored or none."""
+        self.write(name, self.spark.createDataFrame(rows, self.schemas[name]).coalesce(1), mode="append")
+
+    def _staged_rows(self, source: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(source)
+
+    def _store(self, target: str, source: str, schema: str, how: str, months: list[int]) -> None:
+        """Write staged rows to their table. Doing it again gives the same table, whatever was stored of it."""
+        rows = self._staged_rows(source, schema)
+        if target in self.schemas:
+            rows = rows.select(*self.schemas[target].fieldNames())
+        if how == MONTHS:
+            self._overwrite_months(target, rows, months)
+        elif how == ADD:
+            key = rows.columns[0]
+            self._write_rows(target, rows.join(self.read(target).select(key), key, "left_anti"), "append")
+        else:
+            self._write_rows(target, rows, "overwrite")
+
+    def _write_rows(self, target: str, rows: DataFrame, mode: str, partitions: str = "static") -> None:
+        rows.write.mode(mode).option("partitionOverwriteMode", partitions).partitionBy(*PARTITIONED.get(target, [])) \
+            .parquet(self.path(target))
+
+    def batch_change(self, name: str, label: str, batch_id: str) -> list[tuple]:
+        """The change that stores a batch's own rows of a table kept per batch, replacing those it stored before."""
+        target = f"{name}/batch_id={batch_id}"
+        source, schema = self._staged[label]
+        if not self.exists(self.path(target)) and self._staged_rows(source, schema).isEmpty():
+            return []
+        return [self.change(target, label)]
+
+    # --------------------------------------------------------------- backups
+    def _back_up(self, changes: list[tuple], write_id: int, batch_id: str) -> None:
+        """Keep what the changes will replace: the months that they touch, other tables whole."""
+        kept = []
+        for i, (target, _, schema, how, months) in enumerate(changes):
+            if target == "sequences":
+                continue  # ids are never given twice, not even after a batch is withdrawn
+            if target in self.schemas:
+                old = self.read(target)
+            elif self.exists(self.path(target)):
+                old = self.spark.read.parquet(self.path(target))
+            else:
+                old = self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))
+            if how == MONTHS:
+                year, month = PARTITIONED[target]
+                old = old.filter((F.col(year) * 100 + F.col(month)).isin(months))
+            source = f"{self.root}/backups/kept/{write_id}-{i}"
+            old.write.parquet(source)
+            kept.append((batch_id, write_id, i, target, source, old.schema.json(), months))
+        self._note("backups", kept)
+
+    def withdraw(self, batch_id: str) -> list[str]:
+        """Take every table back to before `batch_id` was merged; returns the batches undone, the latest first.
+
+        Later batches are undone too and have to be merged again. All of them must have been merged with a backup.
+        """
+        self.recover()
+        kept = self.read("backups").join(self.read("backups_used"), "write_id", "left_anti")
+        first = kept.filter(F.col("batch_id") == batch_id).agg(F.min("write_id")).first()[0]
+        if first is None:
+            raise ValueError(f"no backup from before batch {batch_id}")
+        rows = kept.filter(F.col("write_id") >= first).orderBy(F.desc("write_id"), "position").collect()
+        # The newest first: where several batches changed a table, the oldest backup is written last.
+        undo = [(r["target"], r["source"], r["row_schema"], MONTHS if r["months"] else REPLACE, r["months"]) for r in rows]
+        self.commit(undo)
+        self._note("backups_used", [(i,) for i in sorted({r["write_id"] for r in rows})])
+        return list(dict.fromkeys(r["batch_id"] for r in rows))
 
     def note_pending(self, batch_id: str) -> None:
         """Note, before the fact changes, that stored summaries will lack this batch."""
@@ -167,28 +288,10 @@ class Warehouse:
         self._made.append(p)
         return p
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write `df` to a fresh scratch folder and read it back: lineage is cut and
-        the rows are fixed, so later steps and retried tasks see the same data."""
-        p = self.work_path(label)
-        df.write.mode("overwrite").parquet(p)
-        return self.spark.read.schema(df.schema).parquet(p)
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Overwrite a whole (unpartitioned) table with `df`, which may read that table."""
-        staged = self.stage(df, name)
-        self.write(name, staged)
-        return self.read(name)
-
-    def write_summary(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def write_summary(self, name: str, df: DataFrame, backup_for: str | None = None) -> DataFrame:
         """Store a summary, replacing any stored version whole."""
-        p = self.summary_path(name)
-        if self.exists(p):
-            df = self.stage(df, f"summary-{name}")
-        w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(p)
+        self.stage(df, f"summary-{name}")
+        self.commit([self.change(f"summaries/{name}", f"summary-{name}")], backup_for)
         return self.read_summary(name)
 
     def cleanup(self) -> None:
@@ -201,7 +304,8 @@ class Warehouse:
 
     # ---------------------------------------------------------- lifecycle
     def create_missing(self, at: dt.datetime) -> list[str]:
-        """Create every missing table empty; record created star tables in the dictionary."""
+        """Create every missing table empty, record created star tables in the dictionary, and finish
+        what a stopped job left unwritten."""
         created = []
         for name in self.schemas:
             path = self.path(name)
@@ -211,6 +315,7 @@ class Warehouse:
                 fs.mkdirs(p)
                 created.append(name)
         self._describe([n for n in STAR_TABLES if n in created], at)
+        self.recover()
         return created
 
     def _describe(self, tables: list[str], at: dt.datetime) -> None:
@@ -227,7 +332,7 @@ class Warehouse:
         self.drop_tables(list(self.schemas))
         for name in summaries:
             if self.exists(self.summary_path(name)):
-                self.write_summary(name, self.read_summary(name).limit(0))
+                self._write_rows(f"summaries/{name}", self.read_summary(name).limit(0), "overwrite")
         self._describe(STAR_TABLES, at)
 
     def last_id(self, name: str, fallback) -> int:
@@ -238,11 +343,11 @@ class Warehouse:
         last = self.read("sequences").filter(F.col("name") == name).agg(F.max("last_value")).first()[0]
         return int(last) if last is not None else int(fallback() or 0)
 
-    def store_last_id(self, name: str, last: int) -> None:
-        """Store the counter. Done before the rows that use the ids are written, so that a
-        rerun after a failure takes fresh ids (gaps, never reuse)."""
+    def last_id_change(self, name: str, last: int) -> tuple:
+        """The change that stores the counter."""
         row = self.spark.createDataFrame([(name, last)], self.schemas["sequences"])
-        self.replace("sequences", self.read("sequences").filter(F.col("name") != name).unionByName(row))
+        self.stage(self.read("sequences").filter(F.col("name") != name).unionByName(row), "sequences")
+        return self.change("sequences", "sequences")
 
     def drop_tables(self, names: list[str]) -> None:
         """Drop tables by replacing them with empty ones (their files are Spark's to remove)."""
@@ -254,14 +359,12 @@ class Warehouse:
             elif n in self.schemas:
                 self.write(n, self._empty(n))
 
-    def touch(self, tables: list[str], at: dt.datetime) -> None:
-        """Set updated_at of the given star tables to the batch time `at`."""
-        if not tables:
-            return
-        meta = self.read("metadata_table")
+    def touched(self, tables: list[str], at: dt.datetime) -> tuple:
+        """The change that sets updated_at of the given star tables to the batch time `at`."""
         ts = F.lit(at).cast("timestamp_ntz")
-        self.replace("metadata_table", meta.withColumn(
-            "updated_at", F.when(F.col("table_name").isin(*tables), ts).otherwise(F.col("updated_at"))))
+        self.stage(self.read("metadata_table").withColumn(
+            "updated_at", F.when(F.col("table_name").isin(*tables), ts).otherwise(F.col("updated_at"))), "metadata")
+        return self.change("metadata_table", "metadata")
 
     def empty_partitions(self, name: str, months: list[tuple[int, int]]) -> None:
         """Remove all rows of the given (year, month) partitions, through Spark's own
@@ -283,15 +386,12 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
-    def overwrite_months(self, name: str, rows: DataFrame, months: list[tuple[int, int]],
-                         reads_target: bool = True) -> None:
-        """Replace exactly the partitions `months` of a partitioned table with `rows`.
+    def _overwrite_months(self, name: str, rows: DataFrame, months: list[int]) -> None:
+        """Replace exactly the partitions `months` (YYYYMM) of a partitioned table with `rows`.
 
         Rows are range partitioned on (year, month, time key) so a large month
         is written by several tasks and every file covers a narrow, sorted
-        time range. When `rows` reads the table itself they are staged first,
-        since Spark cannot overwrite a path it is reading. Months in `months`
-        without rows end up empty.
+        time range. Months without rows end up empty.
         """
         parts = PARTITIONED[name]
         # The unique trip id ends the range key, so even a single minute that
@@ -299,13 +399,6 @@ class Warehouse:
         # No fixed partition count: adaptive execution sizes the tasks.
         sort_keys = ["start_time_id", "source_id" if "source_id" in rows.columns else "trip_id"]
         laid_out = rows.repartitionByRange(*parts, *sort_keys).sortWithinPartitions(*parts, *sort_keys)
-        if reads_target:
-            p = self.work_path(f"{name}-months")
-            laid_out.write.mode("overwrite").partitionBy(*parts).parquet(p)
-            source = self.spark.read.schema(self.schemas[name]).parquet(p)
-        else:
-            source = laid_out
-        present = {(r[0], r[1]) for r in rows.select(*parts).distinct().collect()}
-        source.select(*self.schemas[name].fieldNames()).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.path(name))
-        self.empty_partitions(name, [m for m in months if m not in present])
+        self._write_rows(name, laid_out, "overwrite", partitions="dynamic")
+        present = {r[0] * 100 + r[1] for r in rows.select(*parts).distinct().collect()}
+        self.empty_partitions(name, [divmod(m, 100) for m in months if m not in present])
