@@ -36,7 +36,7 @@ def stored(wh, names):
 def outcome(wh):
     tables = stored(wh, [*J.STAR_TABLES, "quarantine", "change_log", "metadata_table"])
     star = J.warehouse_star(wh)
-    for name in J.INCREMENTAL_SUMMARIES:
+    for name in list(J.M.STORED_SUMMARIES):
         found = wh.read_summary(name)
         tables[name] = sorted(map(repr, found.collect()))
         fresh = J.M.STORED_SUMMARIES[name](star).select(*found.columns)
@@ -50,7 +50,7 @@ def loaded(spark):
     root = scratch_path(spark, "wh-first")
     wh = Warehouse(spark, root)
     J.run_batch(wh, spark.createDataFrame(FIRST, RAW_STAGED_SCHEMA), at=T1, batch_id="first")
-    J.refresh_complete(wh, J.INCREMENTAL_SUMMARIES)
+    J.refresh_complete(wh, list(J.M.STORED_SUMMARIES))
 
     def copy():
         to = scratch_path(spark, "wh-copy")
@@ -88,7 +88,7 @@ def test_reruns_after_a_stop_inside_each_write_equal_a_clean_run(spark, loaded,
     """One merge that stops in one table after another; each new start first finishes what it finds."""
     wh = StopsInside(spark, loaded().root)
     tables = ["quarantine", "dim_time", "dim_user_type", "dim_station", "dim_bike", "change_log", "sequences",
-              "fact_trip", "metadata_table", "summaries/time_trip", "summaries/station_route"]
+              "fact_trip", "metadata_table", *(f"summaries/{n}" for n in J.M.STORED_SUMMARIES)]
     for wh.table in tables:
         with pytest.raises(OSError, match="made-up"):
             merge_second(wh)
@@ -110,6 +110,23 @@ def test_reruns_after_stops_between_steps_equal_a_clean_run(spark, loaded, clean
     assert outcome(wh) == clean_outcome
 
 
+def test_a_withdrawn_delivery_leaves_no_trace(spark, loaded):
+    """Made-up deliveries: the second one is withdrawn, the third one stays."""
+    third = spark.createDataFrame([trip(2, "09/02/2021 09:00", dur="700"), trip(6, "06/09/2021 07:00", s="7004")], RAW_STAGED_SCHEMA)
+    wh, never = loaded(), loaded()
+    before = outcome(wh)
+    J.merge_batch(wh, spark.createDataFrame(SECOND, RAW_STAGED_SCHEMA), at=T2, batch_id="second", backup=True)
+    assert J.withdraw_batch(wh, "second") == [] and outcome(wh) == before
+    J.merge_batch(wh, spark.createDataFrame(SECOND, RAW_STAGED_SCHEMA), at=T2, batch_id="second", backup=True)
+    J.merge_batch(wh, third, at=T2, batch_id="third", backup=True)
+    assert J.withdraw_batch(wh, "second") == ["third"] and outcome(wh) == before
+    for w in (wh, never):
+        J.merge_batch(w, third, at=T2, batch_id="third")
+    assert outcome(wh) == outcome(never)
+    with pytest.raises(ValueError, match="no backup"):
+        J.withdraw_batch(wh, "first")
+
+
 def test_the_same_delivery_without_an_id_is_the_same_batch(spark, loaded):
     wh = loaded()
     second = spark.createDataFrame(SECOND, RAW_STAGED_SCHEMA)

@@ -36,7 +36,7 @@ def test_files_load_once_and_latest_file_wins(spark):
         "2,300,7001,06/02/2021 09:00,Alpha St,7002,,Beta Ave,12,Casual Member,",
     ], 1_700_000_000)
     ingest_new_files(spark, landing, wh, checkpoint, at=at)
-    J.refresh_complete(wh, J.INCREMENTAL_SUMMARIES)
+    J.refresh_complete(wh, list(J.M.STORED_SUMMARIES))
     land(landing, "2021/Ridership-2021-07.csv", [
         "2,360,7001,06/02/2021 09:00,Alpha St,7002,,Beta Ave,12,Casual Member,",
         "3,120,7003,07/04/2021 10:00,Gamma Rd,7003,07/04/2021 10:02,Gamma Rd,13,Annual Member,",

@@ -5,17 +5,21 @@ insert (unknown key), an update (a compared column differs) or unchanged.
 The change set holds the old image of every updated row with sign -1 and
 the new image of every inserted or updated row with sign +1, so summing
 signed counts over any grouping turns the old summary into the new one.
-Incremental refresh adds those signed counts to the stored summary groups
+Incremental refresh adds those signed counts and durations to the stored summary groups
 and drops groups that reach zero; it must equal a complete recompute.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.timekeys import hour_key_parts, time_key
 from tripstar.operators.merge import INSERT, UNCHANGED, UPDATE, differs
+from tripstar.operators.summaries import attach_route_names, station_names, with_mean
+from tripstar.plans.star import Star
 
 # Trip columns whose change makes a re-sent trip an update (names and model are not compared).
 TRIP_COMPARE = ["duration", "start_time", "end_time", "start_station_id", "end_station_id", "bike_id", "user_type"]
@@ -100,35 +104,63 @@ def fact_change_set(classified: DataFrame, user_types: DataFrame) -> DataFrame:
     return new.unionByName(old).join(names, "user_type_id", "left")
 
 
-def apply_deltas(stored: DataFrame, deltas: DataFrame, grain: list[str], measure: str = "trip_count") -> DataFrame:
-    """Stored groups plus signed deltas; groups whose count reaches 0 disappear."""
-    both = stored.select(*grain, F.col(measure).cast("long").alias(measure)).unionByName(
-        deltas.select(*grain, F.col(measure).cast("long").alias(measure)))
-    return both.groupBy(*grain).agg(F.sum(measure).cast("long").alias(measure)).filter(F.col(measure) != 0)
+def apply_deltas(stored: DataFrame, deltas: DataFrame, grain: list[str], measures: list[str]) -> DataFrame:
+    """Stored groups plus signed deltas; groups left without trips disappear."""
+    both = stored.select(*grain, *measures).unionByName(deltas.select(*grain, *measures))
+    sums = both.groupBy(*grain).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+    trips = reduce(Column.__or__, [F.col(m) != 0 for m in measures if m != "total_duration"])
+    return sums.filter(trips)
 
 
 TIME_GRAIN = ["year", "quarter", "month", "day", "week", "weekday", "hour"]
+TRIPS = F.sum("sign").alias("trip_count")
+SECONDS = F.sum(F.col("sign") * F.col("duration")).alias("total_duration")
 
 
-def refresh_time_trip(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """time_trip after applying a change set."""
-    per_hour = changes.groupBy((F.col("start_time_id") / 100).cast("long").alias("hk")).agg(
-        F.sum("sign").cast("long").alias("trip_count"))
+def refresh_time_trip(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
+    per_hour = changes.groupBy((F.col("start_time_id") / 100).cast("long").alias("hk")).agg(TRIPS)
     parts = hour_key_parts(F.col("hk"))
     deltas = per_hour.select(*[parts[c].alias(c) for c in TIME_GRAIN], "trip_count")
-    return apply_deltas(stored, deltas, TIME_GRAIN).select(*TIME_GRAIN, "trip_count")
+    return apply_deltas(stored, deltas, TIME_GRAIN, ["trip_count"])
+
+
+def refresh_station_trip(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
+    none = F.lit(0).cast("int")
+    ends = F.array(*[
+        F.struct(F.col(f"{side}_station_id").alias("station_id"), s.alias("trips_started"), e.alias("trips_ended"))
+        for side, s, e in (("start", F.col("sign"), none), ("end", none, F.col("sign")))])
+    measures = ["trips_started", "trips_ended"]
+    deltas = changes.select(F.inline(ends)).groupBy("station_id").agg(*[F.sum(m).alias(m) for m in measures])
+    counts = apply_deltas(stored, deltas, ["station_id"], measures)
+    return counts.join(station_names(star), "station_id").select("station_id", "station_name", *measures)
 
 
-def refresh_station_route(stored: DataFrame, changes: DataFrame, dim_station: DataFrame) -> DataFrame:
-    """station_route after applying a change set; names come from the current dimension."""
+def refresh_station_route(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
     grain = ["start_station_id", "end_station_id"]
-    deltas = changes.groupBy(*grain).agg(F.sum("sign").cast("long").alias("trip_count"))
-    counts = apply_deltas(stored, deltas, grain)
-    st = dim_station.select("station_id", "station_name")
-    return (
-        counts.join(st.withColumnsRenamed({"station_id": "start_station_id", "station_name": "start_station_name"}),
-                    "start_station_id")
-        .join(st.withColumnsRenamed({"station_id": "end_station_id", "station_name": "end_station_name"}),
-              "end_station_id")
-        .select("start_station_id", "start_station_name", "end_station_id", "end_station_name", "trip_count")
-    )
+    counts = apply_deltas(stored, changes.groupBy(*grain).agg(TRIPS), grain, ["trip_count"])
+    return attach_route_names(counts, star).select(
+        "start_station_id", "start_station_name", "end_station_id", "end_station_name", "trip_count")
+
+
+def refresh_bikes(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
+    deltas = changes.groupBy("bike_id").agg(TRIPS, SECONDS)
+    return with_mean(apply_deltas(stored, deltas, ["bike_id"], ["trip_count", "total_duration"]))
+
+
+def refresh_segments(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
+    grain = ["user_type_id", "year"]
+    year = (F.col("start_time_id") / 100_000_000).cast("int").alias("year")
+    deltas = changes.groupBy("user_type_id", year).agg(TRIPS, SECONDS)
+    totals = apply_deltas(stored, deltas, grain, ["trip_count", "total_duration"])
+    return with_mean(totals.join(star.dim_user_type, "user_type_id")).select(
+        "user_type_id", "user_type_name", "year", "trip_count", "total_duration", "avg_trip_duration")
+
+
+# How each stored summary follows a change set: (stored rows, changes, current star) -> new rows.
+REFRESH = {
+    "time_trip": refresh_time_trip,
+    "station_trip": refresh_station_trip,
+    "station_route": refresh_station_route,
+    "bike_trip_duration": refresh_bikes,
+    "user_segmentation": refresh_segments,
+}

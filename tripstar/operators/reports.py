@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripstar.functions.timekeys import format_minute, key_timestamp, time_key
-from tripstar.operators.summaries import roll_up, with_whole_second_mean
+from tripstar.operators.summaries import roll_up, time_totals, with_whole_second_mean
 from tripstar.plans.star import Star
 
 
@@ -129,6 +129,27 @@ def filter_period(df: DataFrame, year: int, month: int | None = None,
     return df.filter(cond)
 
 
+def named_trips(star: Star) -> DataFrame:
+    """Every trip of a stored star with the names its dimensions hold; a missing dimension row gives NULL names."""
+    stations = star.dim_station.select("station_id", "station_name")
+    start, end = (stations.toDF(f"{side}_station_id", f"{side}_station_name") for side in ("start", "end"))
+    return (
+        star.fact.join(start, "start_station_id", "left").join(end, "end_station_id", "left")
+        .join(star.dim_bike.select("bike_id", "model"), "bike_id", "left").join(star.dim_user_type, "user_type_id", "left")
+        .select("source_id", "duration", "start_time_id", "end_time_id", "start_station_id", "start_station_name",
+                "end_station_id", "end_station_name", "bike_id", "model", "user_type_name")
+    )
+
+
+def hours_against_summary(star: Star, stored: DataFrame) -> DataFrame:
+    """Trips and seconds per start hour in the fact, beside the trips that the stored time_trip has for that hour."""
+    hour = ["year", "month", "day", "hour"]
+    kept = stored.select(*hour, F.col("trip_count").alias("stored_trips"))
+    both = time_totals(star).join(kept, hour, "full_outer")
+    return both.select(*hour, *[F.coalesce(c, F.lit(0)).cast("long").alias(name) for c, name in (
+        ("trip_count", "fact_trips"), ("total_duration", "total_duration"), ("stored_trips", "stored_trips"))])
+
+
 def trip_details(star: Star, year: int, month: int) -> DataFrame:
     """The trips of one month with readable times, both station names, user type and model.
 

@@ -105,15 +105,24 @@ def station_route(star: Star) -> DataFrame:
                     "trip_count")
 
 
+def with_mean(totals: DataFrame) -> DataFrame:
+    """Add the exact 2-decimal mean duration to additive totals."""
+    return totals.withColumn("avg_trip_duration", rounded_mean(F.col("total_duration"), F.col("trip_count"), 2))
+
+
+def bike_totals(star: Star) -> DataFrame:
+    """Trips, total seconds and mean duration per bike, -1 included."""
+    return with_mean(star.fact.groupBy("bike_id").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("duration").cast("long").alias("total_duration")))
+
+
 def bike_trip_duration(star: Star) -> DataFrame:
     """Trip count and exact 2-decimal mean duration per bike, -1 included."""
-    return star.fact.groupBy("bike_id").agg(
-        F.count(F.lit(1)).alias("trip_count"), F.sum("duration").alias("total"),
-    ).select("bike_id", "trip_count", rounded_mean(F.col("total"), F.col("trip_count"), 2).alias("avg_trip_duration"))
+    return bike_totals(star).select("bike_id", "trip_count", "avg_trip_duration")
 
 
-def user_segmentation(star: Star) -> DataFrame:
-    """Trip count and exact 2-decimal mean duration per user type and start year.
+def segment_totals(star: Star) -> DataFrame:
+    """Trips, total seconds and mean duration per user type and start year.
 
     On a star fresh from raw rows (no stored ids), the ids are the fresh-load
     numbering, 1, 2, 3 ... in code-point order of the names, assigned on the
@@ -126,13 +135,17 @@ def user_segmentation(star: Star) -> DataFrame:
     else:
         keys = ["user_type_name"]
         f = star.fact
-    g = f.groupBy(*keys, F.col("start_year").alias("year")).agg(
-        F.count(F.lit(1)).alias("trip_count"), F.sum("duration").alias("total"))
+    g = f.groupBy(*keys, F.col("start_year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("duration").cast("long").alias("total_duration"))
     if "user_type_id" not in keys:
         # One row per (category, year): a window over grouped rows, not over trips.
         g = g.withColumn("user_type_id", F.dense_rank().over(Window.orderBy("user_type_name")).cast("int"))
-    return g.select("user_type_id", "user_type_name", F.col("year").cast("int"), "trip_count",
-                    rounded_mean(F.col("total"), F.col("trip_count"), 2).alias("avg_trip_duration"))
+    return with_mean(g).select("user_type_id", "user_type_name", "year", "trip_count", "total_duration", "avg_trip_duration")
+
+
+def user_segmentation(star: Star) -> DataFrame:
+    """Trip count and exact 2-decimal mean duration per user type and start year."""
+    return segment_totals(star).drop("total_duration")
 
 
 def temporal_summary(star: Star) -> DataFrame:
@@ -171,13 +184,13 @@ def with_whole_second_mean(df: DataFrame) -> DataFrame:
     return df.withColumn("avg_duration", rounded_mean(F.col("total_duration"), F.col("trip_count"), 0))
 
 
-# The five summaries the warehouse stores and refreshes, by name.
+# The five summaries the warehouse stores and refreshes, by name. Means are stored with their totals.
 STORED_SUMMARIES = {
     "time_trip": time_trip,
     "station_trip": station_trip,
     "station_route": station_route,
-    "bike_trip_duration": bike_trip_duration,
-    "user_segmentation": user_segmentation,
+    "bike_trip_duration": bike_totals,
+    "user_segmentation": segment_totals,
 }
 
 

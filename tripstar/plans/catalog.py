@@ -329,6 +329,7 @@ def fact_change_set(spark, data_dir):
 FIRST_BATCH_AT = dt.datetime(2024, 10, 1)
 UPDATE_BATCH_AT = dt.datetime(2024, 11, 1)
 REDATED_BATCH_AT = dt.datetime(2024, 12, 1)
+MERGE_SUMMARIES = ["time_trip", "station_route"]  # stored before the merges below
 EXPORT_YEARS = [2019, 2020, 2021, 2022, 2023]
 BACKFILL_YEARS = [2019, 2020, 2021, 2022, 2023, 2024]
 STRICT_YEARS = [2019, 2020, 2021, 2022, 2023]
@@ -347,7 +348,7 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def merged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """ridership loaded, its incremental summaries stored, then ridership_updates merged."""
     wh = loaded_warehouse(spark, data_dir)
-    J.refresh_complete(wh, J.INCREMENTAL_SUMMARIES)
+    J.refresh_complete(wh, MERGE_SUMMARIES)
     J.merge_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
     return wh
 
@@ -475,3 +476,15 @@ def refresh_all_after_merge(spark, data_dir):
     J.refresh_complete(wh)
     J.merge_batch(wh, read_table(spark, data_dir, "ridership_updates"), at=UPDATE_BATCH_AT, batch_id="updates")
     return M.summary_members({name: wh.read_summary(name) for name in M.STORED_SUMMARIES})
+
+
+def withdraw_delivery(spark, data_dir):
+    """All trips, with names, after a merged delivery was withdrawn and the one after it merged again."""
+    wh = loaded_warehouse(spark, data_dir)
+    J.refresh_complete(wh, MERGE_SUMMARIES)
+    later = {"ridership_updates": UPDATE_BATCH_AT, "ridership_redated": REDATED_BATCH_AT}
+    for table, at in later.items():
+        J.merge_batch(wh, read_table(spark, data_dir, table), at=at, batch_id=table, backup=True)
+    for table in J.withdraw_batch(wh, "ridership_updates"):
+        J.merge_batch(wh, read_table(spark, data_dir, table), at=later[table], batch_id=table, backup=True)
+    return R.named_trips(J.warehouse_star(wh))

@@ -38,12 +38,11 @@ from tripstar.operators.dims import build_dim_time, load_dim_bike, load_dim_stat
 from tripstar.operators.keys import assign_surrogate_keys
 from tripstar.operators.merge import INSERT, UPDATE
 from tripstar.operators.refresh import (
+    REFRESH,
     FACT_COMPARE,
     classify_changes,
     fact_change_set,
     fact_period,
-    refresh_station_route,
-    refresh_time_trip,
 )
 from tripstar.plans.star import Star, resolve_fact_keys
 from tripstar.plans.warehouse import ADD, MONTHS, STAR_TABLES, Warehouse
@@ -240,11 +239,10 @@ def merge_batch(wh: Warehouse, raw: DataFrame, at: dt.datetime | None = None,
                 batch_id: str | None = None, backup: bool = False) -> BatchResult:
     """Merge a revised delivery and bring every stored summary up to date.
 
-    time_trip and station_route are refreshed from the batch's logged change
-    set; the other summaries that are stored are recomputed.
+    They are refreshed from the batch's logged change set (see `refresh_incremental`).
     """
     res = run_batch(wh, raw, at=at, batch_id=batch_id, backup=backup)
-    refresh_pending(wh, res.batch_id)
+    refresh_pending(wh, res.batch_id, res.batch_id if backup else None)
     return res
 
 
@@ -254,10 +252,11 @@ def withdraw_batch(wh: Warehouse, batch_id: str) -> list[str]:
     The warehouse returns to its state before that delivery, stored summaries included. Returns the ids of
     the later batches, the earliest first: they have to be merged again.
     """
-    undone = wh.withdraw(batch_id)
-    wh.note_pending(batch_id)
-    refresh_complete(wh, stored_summaries(wh))
-    wh.clear_pending()
+    missing = wh.pending(batch_id) != (0, 0)
+    undone, restored = wh.withdraw(batch_id)
+    stale = [n for n in stored_summaries(wh) if missing or f"summaries/{n}" not in restored]
+    if stale:
+        refresh_complete(wh, stale)
     return [b for b in reversed(undone) if b != batch_id]
 
 
@@ -297,71 +296,42 @@ def load_star_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 # ------------------------------------------------------------------ refresh
 
-def refresh_complete(wh: Warehouse, names: list[str] | None = None) -> dict[str, DataFrame]:
+def refresh_complete(wh: Warehouse, names: list[str] | None = None, backup_for: str | None = None) -> dict[str, DataFrame]:
     """Recompute the named stored summaries (default: all five) from the stored star."""
     wh.recover()
     names = list(M.STORED_SUMMARIES) if names is None else names
     star = warehouse_star(wh)
-    out = {}
-    for name in names:
-        df = M.STORED_SUMMARIES[name](star)
-        out[name] = wh.write_summary(name, df)
+    out = wh.write_summaries({name: M.STORED_SUMMARIES[name](star) for name in names}, backup_for)
     if set(stored_summaries(wh)) <= set(names):
         wh.clear_pending()
     return out
 
 
-INCREMENTAL_SUMMARIES = ["time_trip", "station_route"]
-
-
 def stored_summaries(wh: Warehouse) -> list[str]:
     return [n for n in M.STORED_SUMMARIES if wh.exists(wh.summary_path(n))]
 
 
-def stored_incremental(wh: Warehouse) -> list[str]:
-    return [n for n in stored_summaries(wh) if n in INCREMENTAL_SUMMARIES]
-
+def refresh_pending(wh: Warehouse, batch_id: str, backup_for: str | None = None) -> None:
+    """Bring the stored summaries up to date if any batch is not in them yet."""
+    if wh.pending(batch_id) != (0, 0):
+        refresh_incremental(wh, batch_id, backup_for)
 
-def refresh_pending(wh: Warehouse, batch_id: str) -> None:
-    """Bring the stored summaries up to date if any batch is not in them yet.
 
-    Those that are recomputed come first: only when the incremental ones are
-    done too is the batch no longer noted as missing.
-    """
-    if wh.pending(batch_id) == (0, 0):
-        return
-    stored = stored_summaries(wh)
-    incremental = stored_incremental(wh)
-    others = [n for n in stored if n not in incremental]
-    if others:
-        refresh_complete(wh, others)
-    if incremental:
-        refresh_incremental(wh, batch_id, incremental)
-
-
-def refresh_incremental(wh: Warehouse, batch_id: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Apply one batch's logged change set to stored time_trip and station_route.
+def refresh_incremental(wh: Warehouse, batch_id: str, backup_for: str | None = None) -> dict[str, DataFrame]:
+    """Apply one batch's logged change set to all stored summaries.
 
     That is right only if this batch alone is missing from them and was written in
     one go. In every other case (applied before, an earlier batch missing too, a
     load or refresh that stopped midway) they are recomputed completely.
     """
-    names = names or INCREMENTAL_SUMMARIES
-    if wh.pending(batch_id) != (1, 1) or set(stored_incremental(wh)) != set(names):
-        out = refresh_complete(wh, names)
-        wh.clear_pending()
-        return out
+    names = stored_summaries(wh)
+    if wh.pending(batch_id) != (1, 1):
+        return refresh_complete(wh, names, backup_for)
     # Noted a second time: if this refresh stops midway, the next one starts from the fact.
     wh.note_pending(batch_id)
     changes = wh.read("change_log").filter(F.col("batch_id") == batch_id)
-    out = {}
-    if "time_trip" in names:
-        out["time_trip"] = wh.write_summary(
-            "time_trip", refresh_time_trip(wh.read_summary("time_trip"), changes))
-    if "station_route" in names:
-        out["station_route"] = wh.write_summary(
-            "station_route", refresh_station_route(wh.read_summary("station_route"), changes,
-                                                   wh.read("dim_station")))
+    star = warehouse_star(wh)
+    out = wh.write_summaries({n: REFRESH[n](wh.read_summary(n), changes, star) for n in names}, backup_for)
     wh.clear_pending()
     return out
 
@@ -447,4 +417,4 @@ def run_strict(wh: Warehouse, raw: DataFrame, years: list[int], at: dt.datetime
     for y in sorted(years):
         run_strict_year(wh, raw.filter(F.col("source_file").startswith(f"{y}/")), at)
     star = strict_star(wh)
-    return {n: wh.write_summary(n, fn(star)) for n, fn in V1_SUMMARIES.items()}
+    return wh.write_summaries({n: fn(star) for n, fn in V1_SUMMARIES.items()})

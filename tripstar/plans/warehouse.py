@@ -253,8 +253,10 @@ class Warehouse:
             kept.append((batch_id, write_id, i, target, source, old.schema.json(), months))
         self._note("backups", kept)
 
-    def withdraw(self, batch_id: str) -> list[str]:
-        """Take every table back to before `batch_id` was merged; returns the batches undone, the latest first.
+    def withdraw(self, batch_id: str) -> tuple[list[str], set[str]]:
+        """Take every table back to before `batch_id` was merged.
+
+        Returns the batches undone, the latest first, and the tables and summaries restored.
 
         Later batches are undone too and have to be merged again. All of them must have been merged with a backup.
         """
@@ -268,7 +270,7 @@ class Warehouse:
         undo = [(r["target"], r["source"], r["row_schema"], MONTHS if r["months"] else REPLACE, r["months"]) for r in rows]
         self.commit(undo)
         self._note("backups_used", [(i,) for i in sorted({r["write_id"] for r in rows})])
-        return list(dict.fromkeys(r["batch_id"] for r in rows))
+        return list(dict.fromkeys(r["batch_id"] for r in rows)), {r["target"] for r in rows}
 
     def note_pending(self, batch_id: str) -> None:
         """Note, before the fact changes, that stored summaries will lack this batch."""
@@ -288,11 +290,12 @@ class Warehouse:
         self._made.append(p)
         return p
 
-    def write_summary(self, name: str, df: DataFrame, backup_for: str | None = None) -> DataFrame:
-        """Store a summary, replacing any stored version whole."""
-        self.stage(df, f"summary-{name}")
-        self.commit([self.change(f"summaries/{name}", f"summary-{name}")], backup_for)
-        return self.read_summary(name)
+    def write_summaries(self, summaries: dict[str, DataFrame], backup_for: str | None = None) -> dict[str, DataFrame]:
+        """Store summaries together, replacing any stored versions whole."""
+        for name, df in summaries.items():
+            self.stage(df, f"summary-{name}")
+        self.commit([self.change(f"summaries/{name}", f"summary-{name}") for name in summaries], backup_for)
+        return {name: self.read_summary(name) for name in summaries}
 
     def cleanup(self) -> None:
         """Remove the scratch folders this object created during this run."""

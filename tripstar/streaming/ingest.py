@@ -31,7 +31,6 @@ def trip_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     """Raw text rows of trip files as they land under `landing/<year>/`."""
     df = (
         spark.readStream.schema(RAW_TRIP_SCHEMA).options(**CSV_READ_OPTIONS)
-        .option("multiLine", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(f"{landing.rstrip('/')}/*/*.csv")
     )
@@ -51,6 +50,8 @@ def _merge_micro_batch(wh: Warehouse, stream_id: Callable[[], str], at: dt.datet
         done = f"{wh.root}/_batches/done/batch_id={batch_id}"
         if wh.exists(done):
             return
+        if wh.exists(wh.path("pending_refresh")) and wh.pending(batch_id)[1]:
+            wh.note_pending(batch_id)  # merged before, perhaps in part: summaries are then recomputed
         run_batch(wh, df, at=at, batch_id=batch_id, priority=["source_file"])
         refresh_pending(wh, batch_id)
         wh.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
