@@ -8,6 +8,8 @@ the rows they are about to write and refuse to write on any violation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,17 +122,19 @@ def constraint_report(tables: dict[str, DataFrame],
                 F.lit("unique").alias("check"), F.lit(table).alias("table_name"),
                 F.lit(",".join(keys)).alias("column_name"), "violations"))
     if "fact_trip" in tables:
-        # All six references in one pass: tag each key that finds its dimension
-        # row (distinct keys, so no row is multiplied), then count the untagged.
+        # The fact is reduced to its distinct keys, with their number of rows, before dimensions are compared.
         dims = reference_dims or tables
         f = tables["fact_trip"]
         cols = [c for c, (d, _) in FOREIGN_KEYS.items() if d in dims and c in f.columns]
-        for col in cols:
-            dim, pk = FOREIGN_KEYS[col]
-            found = dims[dim].select(F.col(pk).alias(col)).distinct().withColumn(f"_found_{col}", F.lit(True))
-            f = f.join(found, col, "left")
         if cols:
-            missing = f.agg(*[F.count_if(F.col(f"_found_{c}").isNull()).alias(c) for c in cols])
+            used = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(FOREIGN_KEYS[c][0]).alias("dim"),
+                                      F.col(c).cast("long").alias("key")) for c in cols])
+            used = f.select(F.inline(used)).groupBy("column_name", "dim", "key").count()
+            known = reduce(DataFrame.union, [
+                dims[d].select(F.lit(d).alias("dim"), F.col(pk).cast("long").alias("key"))
+                for d, pk in sorted({FOREIGN_KEYS[c] for c in cols})])
+            missing = used.join(known, ["dim", "key"], "left_anti").agg(*[
+                F.coalesce(F.sum(F.when(F.col("column_name") == c, F.col("count"))), F.lit(0)).alias(c) for c in cols])
             rows = F.array(*[
                 F.struct(F.lit("reference").alias("check"), F.lit("fact_trip").alias("table_name"),
                          F.lit(c).alias("column_name"), F.col(c).cast("long").alias("violations"))

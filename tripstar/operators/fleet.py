@@ -58,6 +58,51 @@ def bike_relocations(star: Star) -> DataFrame:
         (F.col("bikes_brought") - F.col("bikes_taken")).alias("net_change"))
 
 
+def station_gaps(star: Star) -> DataFrame:
+    """First and last day of use per station, and its longest run of days without a trip.
+
+    Expects a star whose fact has `start_day` and `end_day`. A station counts as used on the day when a trip
+    starts or ends there. Of equally long gaps the earliest is given.
+    """
+    ends = F.array(*[F.struct(F.col(f"{side}_station_id").alias("station_id"), F.col(f"{side}_day").alias("day")) for side in ("start", "end")])
+    days = star.fact.select(F.inline(ends)).distinct()
+    # A station has one row per day at most.
+    last = F.lag("day").over(Window.partitionBy("station_id").orderBy("day"))
+    gap = F.struct((F.date_diff("day", "last") - 1).alias("days"), (-F.unix_date("last")).alias("earlier"))
+    found = days.withColumn("last", last).groupBy("station_id").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days_used"),
+        F.max(F.when(F.col("last").isNotNull(), gap)).alias("gap"))
+    longest = F.coalesce("gap.days", F.lit(0)).cast("long")
+    return _named(found, star).select(
+        "station_id", "station_name", "first_day", "last_day", "days_used", longest.alias("longest_gap"),
+        F.when(longest > 0, F.date_from_unix_date(1 - F.col("gap.earlier"))).alias("gap_start"))
+
+
+def fleet_in_use(trips: DataFrame) -> DataFrame:
+    """Per day: the most trips under way in one minute, the first such minute, and all minutes ridden.
+
+    A trip is under way from its start minute up to its end minute. Trips are reduced to the change in each
+    minute; a day starts with what is left of the days before it.
+    """
+    moves = F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("n")), F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("n")))
+    minutes = trips.filter("end_time > start_time").select(F.inline(moves)).groupBy("at").agg(F.sum("n").alias("n"))
+    minutes = minutes.withColumn("day", F.to_date("at"))
+    # From here on one row per day: a calendar has few.
+    calendar = Window.orderBy("day")
+    days = minutes.groupBy("day").agg(F.sum("n").alias("n")).select(
+        "day", F.sum("n").over(calendar).alias("left"), F.lead("day").over(calendar).alias("next"))
+    # Each day starts at 00:00 with the trips from before; days without a start or end are filled in.
+    later = F.when(F.col("left") > 0, F.sequence(F.date_add("day", 1), "next"))
+    opening = days.select(F.explode(later).alias("day"), F.col("left").alias("n"))
+    every = minutes.unionByName(opening.withColumn("at", F.col("day").cast("timestamp_ntz"))).groupBy("day", "at").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("day").orderBy("at")
+    until = F.coalesce(F.lead("at").over(order), F.date_add("day", 1).cast("timestamp_ntz"))
+    spans = every.select("day", "at", F.sum("n").over(order).alias("n"), F.timestamp_diff("MINUTE", F.col("at"), until).alias("minutes"))
+    busiest = F.struct("n", (-F.timestamp_diff("MINUTE", F.col("day").cast("timestamp_ntz"), F.col("at"))).alias("earlier"), "at")
+    return spans.filter("n > 0").groupBy("day").agg(F.max(busiest).alias("b"), F.sum(F.col("n") * F.col("minutes")).alias("riding_minutes")).select(
+        "day", F.col("b.n").alias("peak_trips"), F.col("b.at").alias("peak_at"), "riding_minutes")
+
+
 def station_hourly_balance(star: Star) -> DataFrame:
     """Departures against arrivals per station and hour of the day, all days pooled."""
     ends = F.array(
@@ -123,3 +168,22 @@ SELECT c.station_id, c.name, min(c.start_time), max(c.start_time), count(*), c.n
 FROM station_candidates c JOIN dim_station d USING (station_id)
 WHERE c.name NOT IN ('UNKNOWN', 'NULL') GROUP BY c.station_id, c.name, d.station_name
 """
+
+STATION_GAPS_SQL = """
+SELECT u.station_id, s.station_name, min(day) AS first_day, max(day) AS last_day, count(*) AS days_used,
+       max(gap) AS longest_gap, CASE WHEN max(gap) > 0 THEN arg_max(last_use + 1, (gap, -epoch(last_use))) END AS gap_start
+FROM (SELECT *, coalesce(day - last_use - 1, 0) AS gap
+      FROM (SELECT *, lag(day) OVER (PARTITION BY station_id ORDER BY day) AS last_use
+            FROM (SELECT start_station_id AS station_id, CAST(start_time AS DATE) AS day FROM trips
+                  UNION SELECT end_station_id, CAST(end_time AS DATE) FROM trips))) u
+JOIN dim_station s ON s.station_id = u.station_id GROUP BY ALL
+"""
+
+# Every minute of every trip, counted one by one.
+FLEET_IN_USE_SQL = """
+SELECT CAST(m AS DATE) AS day, max(n) AS peak_trips, arg_max(m, (n, -epoch(m))) AS peak_at, CAST(sum(n) AS BIGINT) AS riding_minutes
+FROM (SELECT m, count(*) AS n
+      FROM (SELECT unnest(range(CAST(start_time AS TIMESTAMP), CAST(end_time AS TIMESTAMP), INTERVAL 1 MINUTE)) AS m FROM trips)
+      GROUP BY m)
+GROUP BY ALL
+"""

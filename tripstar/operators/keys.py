@@ -3,10 +3,10 @@
 No global `row_number()` (one task) and no `monotonically_increasing_id()`
 (depends on partitioning, so a retried task could renumber rows). Instead:
 
-* `assign_surrogate_keys` hashes the unique key into buckets, counts the
-  rows per bucket (a tiny aggregate), turns the counts into offsets, and
-  numbers rows inside each bucket by the key. Every step depends only on the
-  data, so recomputing a lost partition reproduces the same ids.
+* `assign_surrogate_keys` cuts the integer keys into ranges of a fixed width,
+  which bounds the rows of each, counts the rows per range, and turns the counts
+  into offsets by sums within blocks of ranges and over blocks. Every step
+  depends only on the data, so recomputing a lost partition reproduces the same ids.
 * `assign_ordered_keys` numbers rows in a global order (used where ids must
   follow names). It range-partitions, checkpoints the result so the
   partition boundaries are fixed, then offsets each partition by the sizes
@@ -15,7 +15,7 @@ No global `row_number()` (one task) and no `monotonically_increasing_id()`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,21 +33,21 @@ def _offsets(counts: DataFrame, part_col: str) -> DataFrame:
     return counts.select(part_col, F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("long").alias("_offset"))
 
 
-def assign_surrogate_keys(new: DataFrame, key: str, id_col: str, start_after: int | Column = 0,
-                          buckets: int | None = None) -> DataFrame:
-    """Give each row of `new` (unique in `key`) an id above `start_after`."""
-    buckets = buckets or _default_buckets(new.sparkSession)
-    tagged = new.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, "_bucket")
-    numbered = tagged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key)))
-    )
-    start = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
+def assign_surrogate_keys(new: DataFrame, key: str, id_col: str, start_after: int = 0, width: int = 100_000) -> DataFrame:
+    """Give each row of `new` the next id above `start_after`, in the order of `key`, a unique integer."""
+    tagged = new.withColumn("_range", F.floor(F.col(key) / width))
+    ranges = tagged.groupBy("_range").agg(F.count("*").alias("_n")).withColumn("_block", F.floor(F.col("_range") / width))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each `width` ranges is left for the sum over all blocks.
+    blocks = ranges.groupBy("_block").agg(F.sum("_n").alias("_in_block"))
+    blocks = blocks.select("_block", F.coalesce(F.sum("_in_block").over(earlier.orderBy("_block")), F.lit(0)).alias("_before_block"))
+    before = F.coalesce(F.sum("_n").over(earlier.partitionBy("_block").orderBy("_range")), F.lit(0))
+    offsets = ranges.withColumn("_before", before).join(blocks, "_block").select("_range", (F.col("_before") + F.col("_before_block")).alias("_offset"))
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(key))
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (start.cast("long") + F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_rn", "_offset")
+        tagged.withColumn("_number", number).join(offsets, "_range")
+        .withColumn(id_col, (F.lit(int(start_after)) + F.col("_offset") + F.col("_number")).cast("long"))
+        .drop("_range", "_number", "_offset")
     )
 
 

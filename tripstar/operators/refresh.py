@@ -74,34 +74,35 @@ def trip_change_set(fact_trips: DataFrame, batch_trips: DataFrame) -> DataFrame:
     existing = fact_trips.select("trip_id", *TRIP_COMPARE)
     c = classify_changes(existing, batch_trips, "trip_id", TRIP_COMPARE, trip_period)
 
-    def image(prefix: str, sign: int) -> list:
+    def image(prefix: str) -> list[Column]:
         return [
-            F.col("trip_id"), F.lit(sign).alias("sign"),
-            F.col(f"{prefix}duration").cast("long").alias("duration"),
-            time_key(F.col(f"{prefix}start_time")).alias("start_time_id"),
-            time_key(F.col(f"{prefix}end_time")).alias("end_time_id"),
-            F.col(f"{prefix}start_station_id").cast("int").alias("start_station_id"),
-            F.col(f"{prefix}end_station_id").cast("int").alias("end_station_id"),
-            F.col(f"{prefix}bike_id").cast("int").alias("bike_id"),
-            F.col(f"{prefix}user_type").alias("user_type"),
+            F.col(f"{prefix}duration").cast("long"), time_key(F.col(f"{prefix}start_time")),
+            time_key(F.col(f"{prefix}end_time")), F.col(f"{prefix}start_station_id").cast("int"),
+            F.col(f"{prefix}end_station_id").cast("int"), F.col(f"{prefix}bike_id").cast("int"),
+            F.col(f"{prefix}user_type"),
         ]
 
-    new = c.filter(F.col("change").isin(INSERT, UPDATE)).select(*image("", 1))
-    old = c.filter(F.col("change") == UPDATE).select(*image("_old_", -1))
-    return new.unionByName(old)
+    return signed_images(c, "trip_id", CHANGE_COLUMNS, image)
+
+
+def signed_images(classified: DataFrame, key: str, columns: list[str], image) -> DataFrame:
+    """The new image (+1) of each inserted or updated row and the old one (-1) of each updated row.
+
+    Both come from one pass over the classified rows. `image` gives the columns of an image by their prefix.
+    """
+    def signed(sign: int, prefix: str) -> Column:
+        return F.struct(F.lit(sign).alias("sign"), *[x.alias(c) for x, c in zip(image(prefix), columns, strict=True)])
+
+    new, old = signed(1, ""), signed(-1, "_old_")
+    images = F.when(F.col("change") == UPDATE, F.array(new, old)).when(F.col("change") == INSERT, F.array(new))
+    return classified.select(F.col(key).alias("trip_id"), F.inline(images))
 
 
 def fact_change_set(classified: DataFrame, user_types: DataFrame) -> DataFrame:
     """Change-log rows from classified fact rows (see `classify_changes` on FACT_COMPARE)."""
-    cols = ["duration", "start_time_id", "end_time_id", "start_station_id", "end_station_id",
-            "bike_id", "user_type_id"]
-    new = classified.filter(F.col("change").isin(INSERT, UPDATE)).select(
-        F.col("source_id").alias("trip_id"), F.lit(1).alias("sign"), *cols)
-    old = classified.filter(F.col("change") == UPDATE).select(
-        F.col("source_id").alias("trip_id"), F.lit(-1).alias("sign"),
-        *[F.col(f"_old_{c}").alias(c) for c in cols])
+    images = signed_images(classified, "source_id", FACT_COMPARE, lambda prefix: [F.col(f"{prefix}{c}") for c in FACT_COMPARE])
     names = user_types.select("user_type_id", F.col("user_type_name").alias("user_type"))
-    return new.unionByName(old).join(names, "user_type_id", "left")
+    return images.join(names, "user_type_id", "left")
 
 
 def apply_deltas(stored: DataFrame, deltas: DataFrame, grain: list[str], measures: list[str]) -> DataFrame:
@@ -113,12 +114,14 @@ def apply_deltas(stored: DataFrame, deltas: DataFrame, grain: list[str], measure
 
 
 TIME_GRAIN = ["year", "quarter", "month", "day", "week", "weekday", "hour"]
-TRIPS = F.sum("sign").alias("trip_count")
-SECONDS = F.sum(F.col("sign") * F.col("duration")).alias("total_duration")
+
+
+def trips_and_seconds() -> list[Column]:
+    return [F.sum("sign").alias("trip_count"), F.sum(F.col("sign") * F.col("duration")).alias("total_duration")]
 
 
 def refresh_time_trip(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
-    per_hour = changes.groupBy((F.col("start_time_id") / 100).cast("long").alias("hk")).agg(TRIPS)
+    per_hour = changes.groupBy((F.col("start_time_id") / 100).cast("long").alias("hk")).agg(F.sum("sign").alias("trip_count"))
     parts = hour_key_parts(F.col("hk"))
     deltas = per_hour.select(*[parts[c].alias(c) for c in TIME_GRAIN], "trip_count")
     return apply_deltas(stored, deltas, TIME_GRAIN, ["trip_count"])
@@ -137,20 +140,20 @@ def refresh_station_trip(stored: DataFrame, changes: DataFrame, star: Star) -> D
 
 def refresh_station_route(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
     grain = ["start_station_id", "end_station_id"]
-    counts = apply_deltas(stored, changes.groupBy(*grain).agg(TRIPS), grain, ["trip_count"])
+    counts = apply_deltas(stored, changes.groupBy(*grain).agg(F.sum("sign").alias("trip_count")), grain, ["trip_count"])
     return attach_route_names(counts, star).select(
         "start_station_id", "start_station_name", "end_station_id", "end_station_name", "trip_count")
 
 
 def refresh_bikes(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
-    deltas = changes.groupBy("bike_id").agg(TRIPS, SECONDS)
+    deltas = changes.groupBy("bike_id").agg(*trips_and_seconds())
     return with_mean(apply_deltas(stored, deltas, ["bike_id"], ["trip_count", "total_duration"]))
 
 
 def refresh_segments(stored: DataFrame, changes: DataFrame, star: Star) -> DataFrame:
     grain = ["user_type_id", "year"]
     year = (F.col("start_time_id") / 100_000_000).cast("int").alias("year")
-    deltas = changes.groupBy("user_type_id", year).agg(TRIPS, SECONDS)
+    deltas = changes.groupBy("user_type_id", year).agg(*trips_and_seconds())
     totals = apply_deltas(stored, deltas, grain, ["trip_count", "total_duration"])
     return with_mean(totals.join(star.dim_user_type, "user_type_id")).select(
         "user_type_id", "user_type_name", "year", "trip_count", "total_duration", "avg_trip_duration")

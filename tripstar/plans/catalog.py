@@ -304,6 +304,15 @@ def station_hourly_balance(spark, data_dir):
     return FL.station_hourly_balance(star_of(spark, data_dir, "end_station_id"))
 
 
+def station_gaps(spark, data_dir):
+    days = (F.to_date(f"{side}_time").alias(f"{side}_day") for side in ("start", "end"))
+    return FL.station_gaps(station_star(spark, data_dir, *days))
+
+
+def fleet_in_use(spark, data_dir):
+    return FL.fleet_in_use(trips_from_raw(raw_trips(spark, data_dir), "end_time"))
+
+
 def station_name_history(spark, data_dir):
     return FL.station_name_history(trips_from_raw(raw_trips(spark, data_dir)))
 

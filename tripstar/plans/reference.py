@@ -83,6 +83,8 @@ def reference_queries() -> dict[str, str]:
         "holiday_duration": A.HOLIDAY_DURATION_SQL,
         "bike_relocations": FL.BIKE_RELOCATIONS_SQL,
         "station_hourly_balance": FL.STATION_HOURLY_BALANCE_SQL,
+        "station_gaps": FL.STATION_GAPS_SQL,
+        "fleet_in_use": FL.FLEET_IN_USE_SQL,
         "station_name_history": FL.STATION_NAME_HISTORY_SQL,
         "reconcile_load": RC.RECONCILE_LOAD_SQL,
     }
