@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Token ids of words that one Python worker remembers before it forgets those that are not in use.
-REMEMBERED_IDS = 2_000_000
+REMEMBERED_IDS = 1_200_000
 
 #: Bytes of text whose words are held in memory at a time; a longer text is held by itself.
-BYTES_AT_ONCE = 16_000_000
+BYTES_AT_ONCE = 2_000_000
 
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 500
