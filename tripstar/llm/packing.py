@@ -60,6 +60,7 @@ def cut_documents(
                 batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
                 pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(crc, pa.int64()),
             ], names=schema.names)
+        encoder(tokenizer_file, end_id).forget()
 
     return docs.select(id_column, text_column).mapInArrow(cut, schema)
 

@@ -49,6 +49,7 @@ def measured(docs: DataFrame, tokenizer_file: str, length: int, end_id: int, id_
                     crc.append(None if loose else zlib.crc32(ids[4 * a:4 * b])), kept.append(ids if loose else None)
             numbers = [pa.array(x, pa.int64()) for x in (start, size, crc, total)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), *numbers, pa.array(kept, pa.binary())], names=schema.names)
+        encoder(tokenizer_file, end_id).forget()
 
     loose = F.pmod(F.xxhash64(id_column), F.lit(LOOSE)) == 0
     return docs.select(id_column, text_column, loose).mapInArrow(measure, schema)

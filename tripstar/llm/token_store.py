@@ -39,6 +39,7 @@ def write_token_table(
             ends = np.cumsum([0, *(len(x) // 4 for x in found)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends), pa.int64()), ids], names=schema.names)
+        encoder(tokenizer_file, end_id).forget()
 
     # Texts are put in order before they are encoded, so that each is encoded once.
     ordered = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column, text_column)

@@ -48,8 +48,13 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.starts_word[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Give the word memory back. To be called at the end of a task: Spark keeps workers for other stages."""
         self.row: dict[str, int] = {}  # of words that follow a space
         self.ids, self.offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, the end id last; a null text is empty."""
