@@ -6,6 +6,8 @@ Archive contents, station names and trips below are made up for the test.
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from tripstar.plans.star import build_star
 from tripstar.session import scratch_path
 from tripstar.sources import export as EX
@@ -48,6 +50,18 @@ def test_zipped_csv_fields(spark):
     assert "model" not in v1.columns and v1.count() == 4
 
 
+def test_one_archive_is_unpacked_by_many_tasks(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for i in range(40):
+            how = (zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED, zipfile.ZIP_BZIP2)[i % 3]
+            z.writestr(f"2019/Ridership-é-{i}.csv", HEADER + "".join(f"\n{i}-{k},60" for k in range(i)), compress_type=how)
+    archives = spark.createDataFrame([("archives/2019/a.zip", bytearray(buf.getvalue()))], "path string, content binary")
+    rows = read_zipped_csv(archives).select("trip_id", "member", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.trip_id, r.member) for r in rows) == sorted((f"{i}-{k}", f"2019/Ridership-é-{i}.csv") for i in range(40) for k in range(i))
+    assert len({r.task for r in rows}) == spark.sparkContext.defaultParallelism
+
+
 def test_station_export_round_trip(spark):
     names = ['Alpha St, North', 'Beta "B" Ave', "  spaced  ", "Line\nbreak", "Café Niño", "Café Niño"]
     rows = [(str(i + 1), "60", str(7000 + i), "01/05/2019 08:00", n, str(7000 + i), None, n, "1",

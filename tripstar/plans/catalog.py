@@ -19,14 +19,17 @@ from tripstar.operators import analyses as A
 from tripstar.operators import clean as C
 from tripstar.operators import dictionary as DI
 from tripstar.operators import fleet as FL
+from tripstar.operators import forecast as FC
+from tripstar.operators import network as NW
 from tripstar.operators import reconcile as RC
 from tripstar.operators import refresh as RF
 from tripstar.operators import reports as R
 from tripstar.operators import summaries as M
 from tripstar.operators.checks import constraint_report
 from tripstar.plans import jobs as J
+from tripstar.plans import scheduled_export as SE
 from tripstar.plans.warehouse import Warehouse
-from tripstar.session import scratch_path
+from tripstar.session import ensure_checkpoint_dir, scratch_path
 from tripstar.sources import archives as AR
 from tripstar.sources import export as EX
 from tripstar.sources import trip_files as TF
@@ -45,6 +48,7 @@ RANGE_LO, RANGE_HI = "2021-03-01 00:00:00", "2021-06-01 00:00:00"
 SEGMENT_YEAR = 2023
 TOP_K = 10
 BUSIEST_K = 5
+FORECAST_PERIOD = dt.date(2024, 7, 1), dt.date(2024, 9, 30)
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,6 +317,17 @@ def fleet_in_use(spark, data_dir):
     return FL.fleet_in_use(trips_from_raw(raw_trips(spark, data_dir), "end_time"))
 
 
+def station_connectivity(spark, data_dir):
+    return NW.station_connectivity(station_star(spark, data_dir))
+
+
+def forecast_station_demand(spark, data_dir):
+    """Expected against actual trip starts per station and day of the third quarter of 2024."""
+    starts = FC.daily_starts(star_of(spark, data_dir, "start_station_id").fact)
+    ensure_checkpoint_dir(spark)
+    return FC.forecast_station_demand(starts.checkpoint(), *FORECAST_PERIOD)
+
+
 def station_name_history(spark, data_dir):
     return FL.station_name_history(trips_from_raw(raw_trips(spark, data_dir)))
 
@@ -420,6 +435,16 @@ def export_dimensions_csv(spark, data_dir):
     return EX.read_numbered_csv(spark, f"{out}/station", EX.STATION_EXPORT_SCHEMA)
 
 
+def refresh_export(spark, data_dir):
+    """The monthly trip files after a load and two merged deliveries, each followed by an export of what changed."""
+    wh, out = loaded_warehouse(spark, data_dir), scratch_path(spark, "export")
+    SE.refresh_export(wh, out)
+    for table, at in (("ridership_updates", UPDATE_BATCH_AT), ("ridership_redated", REDATED_BATCH_AT)):
+        J.merge_batch(wh, read_table(spark, data_dir, table), at=at, batch_id=table)
+        SE.refresh_export(wh, out)
+    return SE.read_export(spark, out)
+
+
 def validate_warehouse(spark, data_dir):
     return constraint_report(J.load_star_tables(loaded_warehouse(spark, data_dir)))
 

@@ -15,6 +15,7 @@ from tripstar.operators import clean as C
 from tripstar.operators import dedupe as D
 from tripstar.operators import dims as DM
 from tripstar.operators import fleet as FL
+from tripstar.operators import forecast as FC
 from tripstar.operators import reconcile as RC
 from tripstar.operators import reports as R
 from tripstar.operators import summaries as M
@@ -85,6 +86,7 @@ def reference_queries() -> dict[str, str]:
         "station_hourly_balance": FL.STATION_HOURLY_BALANCE_SQL,
         "station_gaps": FL.STATION_GAPS_SQL,
         "fleet_in_use": FL.FLEET_IN_USE_SQL,
+        "forecast_station_demand": FC.FORECAST_STATION_DEMAND_SQL,
         "station_name_history": FL.STATION_NAME_HISTORY_SQL,
         "reconcile_load": RC.RECONCILE_LOAD_SQL,
     }
