@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripstar.plans.jobs import refresh_pending, run_batch
 from tripstar.plans.warehouse import Warehouse
 from tripstar.sources.schemas import RAW_TRIP_SCHEMA, TRIP_FIELDS
-from tripstar.sources.trip_files import CSV_READ_OPTIONS
+from tripstar.sources.trip_files import CSV_READ_OPTIONS, name_with_folder
 
 
 def trip_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -34,8 +34,7 @@ def trip_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(f"{landing.rstrip('/')}/*/*.csv")
     )
-    path = F.col("_metadata.file_path")
-    return df.select(*TRIP_FIELDS, F.regexp_extract(path, r"([^/]+/[^/]+)$", 1).alias("source_file"))
+    return df.select(*TRIP_FIELDS, name_with_folder(F.col("_metadata.file_path")).alias("source_file"))
 
 
 def _query_id(spark: SparkSession, checkpoint: str) -> str:
