@@ -1,8 +1,16 @@
-"""Expressions that are worked out for every line must be cheap to run."""
+"""The JVM compiles no method above 8000 bytes of code; larger ones run many times slower."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
+from tripstar.operators.clean import clean_strict, clean_trips
+from tripstar.plans import catalog
 from tripstar.sources.trip_files import name_with_folder
+from tripstar.sources.tables import read_table
+
+COMPILED_UP_TO = 8000
 
 
 def test_file_names_are_cut_from_paths_without_a_pattern(spark):
@@ -10,3 +18,19 @@ def test_file_names_are_cut_from_paths_without_a_pattern(spark):
     named = paths.select(name_with_folder(F.col("path")))
     assert [r[0] for r in named.collect()] == ["2019/Ridership-2019-Q1.csv", "Ridership.csv"]
     assert "regexp" not in named._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+@pytest.mark.parametrize("name", ["event_day_lift"])
+def test_generated_code_can_be_compiled(spark, sf_small, capsys, name):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code is shown only for a final plan
+    try:
+        raw = read_table(spark, sf_small, "ridership")
+        rows = {"clean_trips": lambda: clean_trips(raw), "clean_strict": lambda: clean_strict(raw),
+                "event_day_lift": lambda: catalog.event_day_lift(spark, sf_small)}[name]()
+        capsys.readouterr()
+        rows.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= COMPILED_UP_TO

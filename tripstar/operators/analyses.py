@@ -107,10 +107,14 @@ def weekday_vs_weekend(star: Star, by_user_type: bool = False) -> DataFrame:
 
 
 def daily_counts(star: Star) -> DataFrame:
-    """Trip starts per calendar date (one row per date with trips)."""
+    """Trip starts per calendar date (one row per date with trips).
+
+    The date comes from one minute of each day. Taken from the grouping key, conditions on it would be worked out
+    for every trip before they are counted.
+    """
     return star.fact.groupBy((F.col("start_time_id") / 10000).cast("long").alias("day_key")).agg(
-        F.count(F.lit(1)).alias("trips")
-    ).select(key_date(F.col("day_key") * 10000).alias("day"), "trips")
+        F.count(F.lit(1)).alias("trips"), F.max("start_time_id").alias("minute")
+    ).select(key_date(F.col("minute")).alias("day"), "trips")
 
 
 def distinct_days(calendar: DataFrame, kind: str) -> DataFrame:
