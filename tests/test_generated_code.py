@@ -20,7 +20,7 @@ def test_file_names_are_cut_from_paths_without_a_pattern(spark):
     assert "regexp" not in named._jdf.queryExecution().optimizedPlan().toString().lower()
 
 
-@pytest.mark.parametrize("name", ["event_day_lift"])
+@pytest.mark.parametrize("name", ["clean_trips", "clean_strict", "event_day_lift"])
 def test_generated_code_can_be_compiled(spark, sf_small, capsys, name):
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code is shown only for a final plan
