@@ -1,6 +1,8 @@
 """Reports that count rows in several ways must not read or copy all rows once for each."""
 
 from tripstar.operators.dedupe import repeated_trip_ids
+from tripstar.operators.reconcile import reconcile_load
+from tripstar.sources.schemas import RAW_COLUMNS
 
 TYPED = "trip_id long, duration long, source_file string"
 
@@ -15,3 +17,12 @@ def test_only_rows_of_repeated_ids_are_copied_to_count_distinct_ones(spark):
     assert {tuple(r) for r in found.collect()} == {(1, 3, 2, 2), (None, 2, 1, 1)}
     copied = plan(found).split("Expand")
     assert len(copied) == 2 and "LeftSemi" in copied[1]
+
+
+def test_one_pass_counts_a_files_lines_and_rejected_lines(spark):
+    # Made-up lines; the second is wider than a trip id may be.
+    line = ["60", "7", "01/01/2024 10:00", "A", "8", "01/01/2024 10:01", "B", "1", "Casual", None, "2024/a.csv"]
+    raw = spark.createDataFrame([["1", *line], ["1" * 16, *line]], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    report = reconcile_load(raw, spark.createDataFrame([(1,)], "source_id long"))
+    assert [tuple(r) for r in report.collect()] == [("2024/a.csv", 2, 1, 0, 0, 1)]
+    assert plan(report).count("LogicalRDD") == 4  # lines, clean lines, versions and the fact

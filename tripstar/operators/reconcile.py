@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.operators.clean import clean_trips, split_rejects
+from tripstar.operators.clean import clean_trips, width_violation
 from tripstar.operators.dedupe import DEDUPE_ORDER
+from tripstar.sources.schemas import TRIP_FIELDS
 
 
 def reconcile_load(raw: DataFrame, fact: DataFrame) -> DataFrame:
@@ -16,8 +17,8 @@ def reconcile_load(raw: DataFrame, fact: DataFrame) -> DataFrame:
     first such file by name if several hold it. Superseded are all other clean
     lines: repeats and versions that lost.
     """
-    lines = raw.groupBy("source_file").agg(F.count("*").alias("lines"))
-    rejected = split_rejects(raw)[1].groupBy("source_file").agg(F.count("*").alias("rejected"))
+    too_wide = width_violation([f for f in TRIP_FIELDS if f in raw.columns]).isNotNull()
+    lines = raw.groupBy("source_file").agg(F.count("*").alias("lines"), F.count_if(too_wide).alias("rejected"))
     cleaned = clean_trips(raw)
     clean = cleaned.groupBy("source_file").agg(F.count("*").alias("clean"))
     versions = cleaned.groupBy("trip_id", *DEDUPE_ORDER).agg(F.min("source_file").alias("source_file"))
@@ -26,8 +27,7 @@ def reconcile_load(raw: DataFrame, fact: DataFrame) -> DataFrame:
         kept.join(fact.select(F.col("source_id").alias("trip_id")), "trip_id", "left_semi")
         .groupBy("kept.source_file").agg(F.count("*").alias("loaded"))
     )
-    found = lines.join(rejected, "source_file", "left").join(clean, "source_file", "left") \
-        .join(loaded, "source_file", "left").na.fill(0)
+    found = lines.join(clean, "source_file", "left").join(loaded, "source_file", "left").na.fill(0)
     return found.select(
         "source_file", "lines", "rejected", (F.col("lines") - F.col("rejected") - F.col("clean")).alias("dropped"),
         (F.col("clean") - F.col("loaded")).alias("superseded"), "loaded")
