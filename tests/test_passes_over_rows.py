@@ -1,7 +1,16 @@
 """Reports that count rows in several ways must not read or copy all rows once for each."""
 
-from tripstar.operators.dedupe import repeated_trip_ids
+from datetime import datetime
+
+import pytest
+
+from tripstar.operators.checks import constraint_report, is_unique
+from tripstar.operators.clean import clean_trips
+from tripstar.operators.dedupe import dedupe_trips, repeated_trip_ids
 from tripstar.operators.reconcile import reconcile_load
+from tripstar.plans import jobs
+from tripstar.plans.warehouse import Warehouse
+from tripstar.session import scratch_path
 from tripstar.sources.schemas import RAW_COLUMNS
 
 TYPED = "trip_id long, duration long, source_file string"
@@ -26,3 +35,57 @@ def test_one_pass_counts_a_files_lines_and_rejected_lines(spark):
     report = reconcile_load(raw, spark.createDataFrame([(1,)], "source_id long"))
     assert [tuple(r) for r in report.collect()] == [("2024/a.csv", 2, 1, 0, 0, 1)]
     assert plan(report).count("LogicalRDD") == 4  # lines, clean lines, versions and the fact
+
+
+def made_up_lines(spark):
+    """Made-up lines of three trips; the second trip comes in three versions, the third one twice the same."""
+    rows = [(1, 60, "01"), (2, 60, "01"), (2, 90, "02"), (2, 70, "02"), (3, 60, "03"), (3, 60, "03")]
+    lines = [[str(i), str(s), "7", f"{m}/05/2024 10:00", "A", "8", f"{m}/05/2024 10:01", "B", "1", "Casual", None, "2024/a.csv"]
+             for i, s, m in rows]
+    return spark.createDataFrame(lines, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+
+
+class Noting(Warehouse):
+    """Keeps the names of all staged copies."""
+
+    def stage(self, df, label):
+        self.labels = [*getattr(self, "labels", []), label]
+        return super().stage(df, label)
+
+
+@pytest.mark.parametrize("sent", [jobs.SENT_IDS, 0])
+def test_only_versions_of_repeated_trips_are_compared(spark, monkeypatch, sent):
+    monkeypatch.setattr(jobs, "SENT_IDS", sent)
+    wh, cleaned = Noting(spark, scratch_path(spark, "wh")), clean_trips(made_up_lines(spark))
+    trips = jobs._one_per_trip(wh, cleaned)
+    assert sorted(map(tuple, trips.collect())) == sorted(map(tuple, dedupe_trips(cleaned).select(*trips.columns).collect()))
+    assert wh.labels == ["repeated", "compared" if sent else "trips"]
+    if sent:
+        compared = spark.read.parquet(wh._staged["compared"][0])
+        assert {r.trip_id for r in compared.collect()} == {2, 3}
+
+
+def test_a_first_load_copies_its_trips_once_for_the_fact_and_the_change_log(spark):
+    wh = Noting(spark, scratch_path(spark, "wh"))
+    res = jobs.run_batch(wh, made_up_lines(spark), at=datetime(2024, 10, 1), batch_id="first")
+    assert res.inserted == 3 and "new_facts" in wh.labels and not {"classified", "change_set"} & {*wh.labels}
+    log = wh.read("change_log").drop("batch_id", "user_type_id")
+    assert {tuple(r) for r in log.collect()} == {
+        (1, 1, 60, 202401051000, 202401051001, 7, 8, 1, "Casual"), (2, 1, 90, 202402051000, 202402051001, 7, 8, 1, "Casual"),
+        (3, 1, 60, 202403051000, 202403051001, 7, 8, 1, "Casual")}
+
+
+def test_keys_are_found_unique_by_bit_masks(spark):
+    def unique(*ids):
+        return is_unique(spark.createDataFrame([(i,) for i in ids], "id long"), "id")
+
+    assert unique(*range(-70, 70), 10**10, 2**62) and unique()
+    assert not unique(5, 69, 5) and not unique(-1, -1) and not unique(1, None)
+
+
+def test_missing_references_are_counted_after_grouping(spark):
+    fact = spark.createDataFrame([(1, 7, 7), (2, 7, 9), (3, 9, 9), (4, None, 7)], "source_id long, start_station_id int, end_station_id int")
+    fact = fact.selectExpr("source_id AS fact_id", "*", *(f"0 AS {c}" for c in ("duration", "start_time_id", "end_time_id", "bike_id", "user_type_id")))
+    report = constraint_report({"fact_trip": fact}, {"dim_station": spark.createDataFrame([(7,), (7,), (8,)], "station_id int")})
+    assert {r.column_name: r.violations for r in report.filter("check = 'reference'").collect()} == {
+        "start_station_id": 2, "end_station_id": 2}
