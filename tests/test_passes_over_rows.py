@@ -1,6 +1,8 @@
 """Reports that count rows in several ways must not read or copy all rows once for each."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,7 @@ from tripstar.operators.reconcile import reconcile_load
 from tripstar.plans import jobs
 from tripstar.plans.warehouse import Warehouse
 from tripstar.session import scratch_path
+from tripstar.sources import export
 from tripstar.sources.schemas import RAW_COLUMNS
 
 TYPED = "trip_id long, duration long, source_file string"
@@ -89,3 +92,11 @@ def test_missing_references_are_counted_after_grouping(spark):
     report = constraint_report({"fact_trip": fact}, {"dim_station": spark.createDataFrame([(7,), (7,), (8,)], "station_id int")})
     assert {r.column_name: r.violations for r in report.filter("check = 'reference'").collect()} == {
         "start_station_id": 2, "end_station_id": 2}
+
+
+def test_each_month_is_exported_by_a_task_of_its_own(spark, tmp_path):
+    columns = "source_id long, duration long, start_time_id long, end_time_id long, start_station_id int, end_station_id int, bike_id int, user_type_id int"
+    fact = spark.range(1200).selectExpr("id % 12 + 1 AS start_month", "2024 AS start_year", *(f"cast(id AS {c.split()[1]}) AS {c.split()[0]}" for c in columns.split(", ")))
+    export.export_fact_monthly(fact, str(tmp_path / "trips"))
+    files = [re.match(r"part-(\d+)", p.name)[1] for p in Path(tmp_path / "trips").rglob("part-*.csv")]
+    assert len(files) == len(set(files)) == 12
