@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tripstar.operators.checks import constraint_report, is_unique
+from tripstar.operators.checks import constraint_report, is_unique, references_exist
 from tripstar.operators.clean import clean_trips
 from tripstar.operators.dedupe import dedupe_trips, repeated_trip_ids
 from tripstar.operators.reconcile import reconcile_load
@@ -100,3 +100,13 @@ def test_each_month_is_exported_by_a_task_of_its_own(spark, tmp_path):
     export.export_fact_monthly(fact, str(tmp_path / "trips"))
     files = [re.match(r"part-(\d+)", p.name)[1] for p in Path(tmp_path / "trips").rglob("part-*.csv")]
     assert len(files) == len(set(files)) == 12
+
+
+def test_references_are_compared_by_bit_masks(spark):
+    def exist(*minutes):
+        fact = spark.createDataFrame([(m,) for m in minutes], "start_time_id long")
+        known = spark.createDataFrame([(202401010959,), (202401011000,), (202401011001,)], "time_id long")
+        return references_exist(fact, {"dim_time": known})
+
+    assert exist() and exist(202401011000, 202401011000, 202401010959)
+    assert not exist(202401011000, 202401011002) and not exist(202501010000) and not exist(202401011000, None)
