@@ -1,7 +1,7 @@
 """Reports that count rows in several ways must not read or copy all rows once for each."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ import pytest
 from tripstar.operators.checks import constraint_report, is_unique, references_exist
 from tripstar.operators.clean import clean_trips
 from tripstar.operators.dedupe import dedupe_trips, repeated_trip_ids
+from tripstar.operators.dims import build_dim_time, load_dim_bike, load_dim_station
 from tripstar.operators.reconcile import reconcile_load
 from tripstar.plans import jobs
 from tripstar.plans.warehouse import Warehouse
@@ -110,3 +111,21 @@ def test_references_are_compared_by_bit_masks(spark):
 
     assert exist() and exist(202401011000, 202401011000, 202401010959)
     assert not exist(202401011000, 202401011002) and not exist(202501010000) and not exist(202401011000, None)
+
+
+def test_dimensions_choose_their_rows_without_sorting_all_trips(spark):
+    # Made-up trips: later in the year, the same minute with ids that differ in high or low bits, both ends at one station.
+    columns = "trip_id long, start_time timestamp_ntz, end_time timestamp_ntz, start_station_id int, start_station_name string, end_station_id int, end_station_name string, bike_id int, model string"
+    rows = [(9, datetime(2023, 12, 31, 23, 59), 1, "old", 2, "UNKNOWN", 5, "A"), (3, datetime(2024, 1, 1), 1, "new", 2, "two", 5, "B"),
+            (2**40, datetime(2024, 1, 1), 1, "newest", 3, "x", 5, "UNKNOWN"), (2**40 - 1, datetime(2024, 1, 1), 1, "z", 4, "NULL", -1, "C"),
+            (7, datetime(2024, 2, 1), 6, "a", 6, "b", 5, "UNKNOWN")]
+    trips = spark.createDataFrame([(i, t, t + timedelta(minutes=1), *rest) for i, t, *rest in rows], columns)
+    stations, bikes, minutes = load_dim_station(trips), load_dim_bike(trips), build_dim_time(trips)
+    assert {r.station_id: (r.station_name, r.name_seen, r.name_trip) for r in stations.collect()} == {
+        1: ("newest", datetime(2024, 1, 1), 2**40), 2: ("two", datetime(2024, 1, 1), 3), 3: ("x", datetime(2024, 1, 1), 2**40),
+        4: ("UNKNOWN", datetime(2024, 1, 1), 2**40 - 1), 6: ("b", datetime(2024, 2, 1), 7)}
+    assert {r.bike_id: (r.model, r.model_trip) for r in bikes.collect()} == {5: ("B", 3), -1: ("UNKNOWN", 2**40 - 1)}
+    assert {r.time_id for r in minutes.collect()} == {202312312359, 202401010000, 202401010001, 202402010000, 202402010001}
+    for first_grouped in (stations, bikes):
+        lowest = first_grouped._jdf.queryExecution().sparkPlan().toString().splitlines()
+        assert next(line for line in reversed(lowest) if "Aggregate" in line).strip(" :+-").startswith("HashAggregate")
