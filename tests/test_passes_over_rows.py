@@ -10,6 +10,7 @@ from tripstar.operators.checks import constraint_report, is_unique, references_e
 from tripstar.operators.clean import clean_trips
 from tripstar.operators.dedupe import dedupe_trips, repeated_trip_ids
 from tripstar.operators.dims import build_dim_time, load_dim_bike, load_dim_station
+from tripstar.operators.keys import assign_surrogate_keys
 from tripstar.operators.reconcile import reconcile_load
 from tripstar.plans import jobs
 from tripstar.plans.warehouse import Warehouse
@@ -129,3 +130,19 @@ def test_dimensions_choose_their_rows_without_sorting_all_trips(spark):
     for first_grouped in (stations, bikes):
         lowest = first_grouped._jdf.queryExecution().sparkPlan().toString().splitlines()
         assert next(line for line in reversed(lowest) if "Aggregate" in line).strip(" :+-").startswith("HashAggregate")
+
+
+def test_new_trips_are_numbered_without_moving_them(spark):
+    numbered = assign_surrogate_keys(spark.range(0, 1000, 1, 4), "fact_id", start_after=7)
+    assert "Exchange" not in numbered._jdf.queryExecution().sparkPlan().toString() and "Window" not in plan(numbered)
+    ids = [r.fact_id for r in numbered.collect()]
+    assert len(set(ids)) == 1000 and min(ids) == 8
+
+
+def test_ids_of_a_later_batch_follow_the_highest_one_given(spark):
+    wh, lines = Warehouse(spark, scratch_path(spark, "wh")), made_up_lines(spark).repartition(3)
+    jobs.run_batch(wh, lines.filter("trip_id != '3'"), at=datetime(2024, 10, 1), batch_id="first")
+    first = {r.fact_id for r in wh.read("fact_trip").collect()}
+    jobs.run_batch(wh, lines, at=datetime(2024, 10, 2), batch_id="second")
+    later = {r.fact_id for r in wh.read("fact_trip").collect()} - first
+    assert len(first) == 2 and len(later) == 1 and min(later) > max(first)
