@@ -146,3 +146,17 @@ def test_ids_of_a_later_batch_follow_the_highest_one_given(spark):
     jobs.run_batch(wh, lines, at=datetime(2024, 10, 2), batch_id="second")
     later = {r.fact_id for r in wh.read("fact_trip").collect()} - first
     assert len(first) == 2 and len(later) == 1 and min(later) > max(first)
+
+
+@pytest.mark.parametrize("sent", [jobs.SENT_IDS, 0])
+def test_a_merge_shuffles_only_fact_rows_that_the_batch_may_change(spark, monkeypatch, sent):
+    monkeypatch.setattr(jobs, "SENT_IDS", sent)
+    wh = Warehouse(spark, scratch_path(spark, "wh"))
+    wh.create_missing(datetime(2024, 10, 1))
+    fact = spark.range(2000).selectExpr("id AS source_id", "202401010000 AS start_time_id", "2024 AS start_year", "1 AS start_month")
+    fact.write.mode("overwrite").partitionBy("start_year", "start_month").parquet(wh.path("fact_trip"))
+    ids = spark.createDataFrame([(5,), (1999,), (7000,)], "trip_id long")
+    found = {r.source_id for r in jobs._stored_versions(wh, ids).collect()}
+    assert {5, 1999} <= found and len(found) < 20
+    kept = jobs._without(wh, wh.read("fact_trip"), ids.toDF("source_id"), "source_id")
+    assert sorted(r.source_id for r in kept.collect()) == [i for i in range(2000) if i not in (5, 1999)]
